@@ -10,11 +10,15 @@ and a lost executor only costs one round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footreach.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -30,7 +34,6 @@ def _large_star(e: DataFrame) -> DataFrame:
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
         .where(F.col("a") != F.col("b"))
-        .distinct()
     )
 
 
@@ -44,15 +47,17 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge (a, b) points from a leaf to a centre that has no parent itself."""
-    parents = e.select(F.col("b").alias("n")).distinct()
-    children = e.select(F.col("a").alias("n"))
-    stats = e.agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("a").alias("na"), F.sum(F.when(F.col("a") < F.col("b"), 1).otherwise(0)).alias("up")
-    ).first()
-    if stats["n"] != stats["na"] or (stats["up"] or 0) > 0:
-        return False
-    return parents.join(children, "n", "left_semi").limit(1).count() == 0
+    """True when every edge (a, b) points from a leaf to a centre that has no parent itself.
+
+    One job: per node, how many parents it has and whether it is also a parent.
+    """
+    as_child = e.select(F.col("a").alias("n"), F.lit(1).alias("_parents"), F.lit(0).alias("_is_parent"))
+    as_parent = e.select(F.col("b").alias("n"), F.lit(0).alias("_parents"), F.lit(1).alias("_is_parent"))
+    per_node = as_child.unionByName(as_parent).groupBy("n").agg(
+        F.sum("_parents").alias("p"), F.max("_is_parent").alias("c")
+    )
+    bad = per_node.where((F.col("p") > 1) | ((F.col("p") >= 1) & (F.col("c") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(
@@ -74,9 +79,10 @@ def connected_components(
         .distinct()
     )
     e = cut_lineage(e)
-    for _ in range(max_rounds):
+    for rounds in range(1, max_rounds + 1):
         e = cut_lineage(_small_star(_large_star(e)))
         if _is_star_forest(e):
+            log.info("connected_components: converged after %d rounds", rounds)
             break
     else:
         raise RuntimeError("connected_components: no convergence within the round limit")

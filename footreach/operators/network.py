@@ -48,17 +48,22 @@ def build_network(ex: Extract, profile: FootProfile = DEFAULT_PROFILE, albers: A
     carry = ["fwd", "bwd", "weight_per_m", "mode", "duration_s", "snappable", "highway"]
     ways = walkable_ways(ex.ways, profile).where(F.col("fwd") | F.col("bwd")).select("way_id", "node_ids", *carry)
     segs = way_segments(ways, ex.nodes, carry)
-    nodes = profile_nodes(ex.nodes, profile)
-    barriers = nodes.where("is_barrier").select("node_id", F.lit(True).alias("_bar"))
-    signals = nodes.where("has_signal").select("node_id", F.lit(True).alias("_sig"))
+    flags = profile_nodes(ex.nodes, profile).where(F.col("is_barrier") | F.col("has_signal"))
     for end in ("a", "b"):
-        segs = (
-            segs.join(barriers.withColumnRenamed("node_id", end).withColumnRenamed("_bar", f"{end}_barrier"), end, "left")
-            .join(signals.withColumnRenamed("node_id", end).withColumnRenamed("_sig", f"{end}_signal"), end, "left")
+        segs = segs.join(
+            flags.select(
+                F.col("node_id").alias(end),
+                F.col("is_barrier").alias(f"{end}_barrier"),
+                F.col("has_signal").alias(f"{end}_signal"),
+            ),
+            end,
+            "left",
         )
     # A ferry with a stated duration spends it in proportion to each segment's share of the way.
+    # Ferry lengths come from a separate plan over the (few) ferry ways only.
+    ferries = ways.where(F.col("duration_s").isNotNull()).select("way_id", "node_ids")
     ferry_len = (
-        segs.where(F.col("duration_s").isNotNull())
+        way_segments(ferries, ex.nodes)
         .groupBy("way_id")
         .agg(F.sum("length_m").alias("_way_len"), F.count(F.lit(1)).alias("_way_n"))
     )

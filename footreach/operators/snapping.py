@@ -2,7 +2,7 @@
 
 Points are rounded to five decimals (as they would be sent to a router) and
 projected to the plane. Round k indexes every snappable segment in each grid
-cell of side ``r_k = start_radius * 2**k`` that its bounding box covers, and
+cell of side ``r_k = start_radius * growth**k`` that its bounding box covers, and
 looks each point up in the 3 x 3 cells round its own. A point whose nearest
 candidate lies within ``r_k`` is final (every segment within ``r_k`` shares one
 of those cells); the rest go on to the next round. Ties break on
@@ -45,6 +45,7 @@ def snap_points(
     points: DataFrame,
     id_col: str,
     start_radius: float = 50.0,
+    growth: float = 4.0,
     max_rounds: int = 30,
     albers: AlbersParams = DEFAULT_ALBERS,
 ) -> DataFrame:
@@ -84,12 +85,12 @@ def snap_points(
             F.min(F.struct("_dmm", "way_id", "pos", *[c for c in keep if c not in ("way_id", "pos")])).alias("_b")
         )
         best = best.select(id_col, *[F.col(f"_b.{c}").alias(c) for c in keep])
-        hit = cut_lineage(best.where(F.col("plane_m") <= F.lit(r)))
+        hit = best.where(F.col("plane_m") <= F.lit(r))
         found.append(hit)
         pending = cut_lineage(pending.join(hit.select(id_col), id_col, "left_anti"))
         if pending.limit(1).count() == 0:
             break
-        r *= 2.0
+        r *= growth
     else:
         raise RuntimeError("snap_points: points left unresolved after the round limit")
     out = found[0]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from footreach.functions.geo import DEFAULT_ALBERS, AlbersParams, with_albers
 from footreach.operators import clustering, osm, responses, spatial
 from footreach.operators.cleaning import clean_points
-from footreach.operators.network import Network, build_network, network_components
+from footreach.operators.network import Network, build_network, edges_of, network_components
 from footreach.operators.profile import DEFAULT_PROFILE, FootProfile
 from footreach.operators.routing import route_distances as route_pairs
 from footreach.operators.snapping import snap_points as snap
@@ -27,8 +27,9 @@ from footreach.session import cut_lineage, fresh_output_path
 
 
 def materialise(net: Network) -> Network:
-    """Checkpoint both network tables so every later round reads them instead of rebuilding them."""
-    return Network(cut_lineage(net.segments), cut_lineage(net.edges))
+    """Write the segments once and derive the edges from the written table, so later rounds read both."""
+    segments = cut_lineage(net.segments)
+    return Network(segments, cut_lineage(edges_of(segments)))
 
 
 def walking_network(ex: osm.Extract, profile: FootProfile = DEFAULT_PROFILE, key: str = "highway") -> Network:

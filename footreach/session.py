@@ -42,6 +42,13 @@ def fresh_output_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and return it read back.
+
+    The plan is computed once (``Dataset.checkpoint`` would compute it twice
+    unless cached), the result survives the loss of any executor, and the
+    re-read gets column pruning and filter pushdown like any table.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/footreach-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
