@@ -20,6 +20,27 @@ from footreach.session import cut_lineage
 log = logging.getLogger(__name__)
 
 
+def chain_stars(segments: DataFrame, u: str, v: str, way: str = "way_id", pos: str = "pos") -> DataFrame:
+    """Edges (a, b) that join every vertex of each unbroken chain of a way's segments to the chain's smallest vertex.
+
+    Consecutive segments of a way share a vertex unless a node is missing or
+    has been split (a barrier copy), so each unbroken run is one connected
+    chain. Replacing the chain by a star keeps the components and cuts the
+    graph's diameter from segments to ways. One window, partitioned by way.
+    """
+    w = Window.partitionBy(way).orderBy(pos)
+    prev_pos, prev_v = F.lag(pos).over(w), F.lag(v).over(w)
+    starts = prev_pos.isNull() | (prev_pos != F.col(pos) - 1) | (prev_v != F.col(u))
+    pieces = segments.select(way, pos, u, v, starts.cast("int").alias("_start")).withColumn(
+        "_piece", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    m = F.min(F.least(F.col(u), F.col(v))).over(Window.partitionBy(way, "_piece"))
+    stars = pieces.select(F.col(u).alias("x"), F.col(v).alias("y"), m.alias("m"))
+    return stars.select(F.col("x").alias("a"), F.col("m").alias("b")).unionByName(
+        stars.select(F.col("y").alias("a"), F.col("m").alias("b"))
+    )
+
+
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v"))

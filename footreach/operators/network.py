@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footreach.functions.geo import DEFAULT_ALBERS, AlbersParams, albers_xy
 from footreach.functions.tags import has_tag
-from footreach.operators.components import connected_components
+from footreach.operators.components import chain_stars, connected_components
 from footreach.operators.osm import Extract, way_segments
 from footreach.operators.profile import DEFAULT_PROFILE, FootProfile, profile_nodes, walkable_ways
 
@@ -142,7 +142,7 @@ def edges_of(segments: DataFrame) -> DataFrame:
 def network_components(net: Network) -> DataFrame:
     """(vertex, component_id) of the walking network with direction ignored."""
     verts = net.segments.select(F.col("va").alias("vertex")).unionByName(net.segments.select(F.col("vb").alias("vertex")))
-    return connected_components(verts, net.segments.select("va", "vb"), "vertex", "va", "vb")
+    return connected_components(verts, chain_stars(net.segments, "va", "vb"), "vertex", "a", "b")
 
 
 def turn_penalties(net: Network, profile: FootProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -191,7 +191,7 @@ def highway_components(ex: Extract) -> DataFrame:
     """(node_id, component_id) of the undirected highway street graph; id is the smallest node."""
     segs = highway_graph(ex)
     verts = segs.select(F.col("a").alias("node_id")).unionByName(segs.select(F.col("b").alias("node_id")))
-    return connected_components(verts, segs.select("a", "b"), "node_id", "a", "b")
+    return connected_components(verts, chain_stars(segs, "a", "b"), "node_id", "a", "b")
 
 
 def component_sizes(ex: Extract) -> DataFrame:

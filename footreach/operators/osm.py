@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footreach.functions.geo import haversine_m
-from footreach.functions.polygon import point_in_edges, polygon_bbox, polygon_edges
+from footreach.operators.spatial import polygon_join
 
 
 class Extract(NamedTuple):
@@ -128,22 +128,13 @@ def degenerate_ways(ways: DataFrame) -> DataFrame:
     )
 
 
-def points_in_area(points: DataFrame, area: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Rows of ``points`` inside the single polygon of ``area`` (one row: ``rings``).
+def points_in_area(points: DataFrame, area: DataFrame, id_col: str = "node_id") -> DataFrame:
+    """Ids of ``points`` (``id_col``, ``lon``, ``lat``) inside the polygon(s) of ``area``.
 
-    The area row is broadcast (it is one row by construction) and a bounding-box
-    test runs before the exact even-odd test.
+    A grid-cell equi-join against the area's cells, then the exact even-odd
+    test; no nested-loop join.
     """
-    a = area.select(
-        polygon_edges(F.col("rings")).alias("_edges"),
-        *[c.alias(n) for c, n in zip(polygon_bbox(F.col("rings")), ["_x0", "_y0", "_x1", "_y1"])],
-    )
-    x, y = F.col(lon), F.col(lat)
-    return (
-        points.join(F.broadcast(a), x.between(F.col("_x0"), F.col("_x1")) & y.between(F.col("_y0"), F.col("_y1")))
-        .where(point_in_edges(x, y, F.col("_edges")))
-        .drop("_edges", "_x0", "_y0", "_x1", "_y1")
-    )
+    return polygon_join(area.select("area_id", "rings"), points, "area_id", id_col).select(id_col).distinct()
 
 
 def _member_refs(relations: DataFrame) -> DataFrame:
@@ -158,7 +149,7 @@ def crop_extract(ex: Extract, area: DataFrame) -> Extract:
     Every existing node of a kept way is kept even outside the area. Relations
     are kept for node or way members only.
     """
-    inside = points_in_area(ex.nodes.select("node_id", "lon", "lat"), area).select("node_id")
+    inside = points_in_area(ex.nodes.select("node_id", "lon", "lat"), area)
     refs = way_refs(ex.ways).select("way_id", "node_id")
     kept_way_ids = refs.join(inside, "node_id", "left_semi").select("way_id").distinct()
     way_node_ids = refs.join(kept_way_ids, "way_id", "left_semi").select("node_id")

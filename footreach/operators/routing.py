@@ -14,7 +14,7 @@ Work split:
   path that leaves the neighbourhood must first reach a vertex outside ``R``;
   the least label ``b`` of such a vertex bounds every such path from below.
   A house whose cost is at most ``b`` is exact. Houses above ``b`` (or not
-  reached while ``b`` is finite) go to the next round with ``2R``.
+  reached while ``b`` is finite) go to the next round with ``growth * R``.
 * Pairs whose stop and house lie in different components of the walking
   network are unreachable and never searched.
 
@@ -25,6 +25,7 @@ not by the size of the input, and the rounds stop once every pair is exact.
 from __future__ import annotations
 
 import heapq
+import logging
 import math
 
 import pandas as pd
@@ -35,13 +36,22 @@ from footreach.operators.network import Network
 from footreach.operators.profile import DEFAULT_PROFILE, FootProfile
 from footreach.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 ROUTE_SCHEMA = (
     "stop_id long, house_id long, weight_ms long, length_mm long, resolved boolean, path array<long>"
 )
 
 _STOP_COLS = ["way_id", "pos", "va", "vb", "fraction", "length_mm", "weight_ms", "fwd", "bwd", "x", "y", "ax", "ay", "bx", "by"]
 _HOUSE_COLS = _STOP_COLS + ["a_signal", "b_signal"]
-_EDGE_COLS = ["src", "dst", "src_node", "dst_node", "weight_ms", "length_mm", "src_signal", "src_x", "src_y", "dst_x", "dst_y"]
+_EDGE_COLS = ["src", "dst", "weight_ms", "length_mm", "src_signal"]
+_PATH_COLS = ["src_node", "dst_node"]
+_TARGET_COLS = [
+    "stop_id", "house_id",
+    "s_way_id", "s_pos", "s_va", "s_vb", "s_fraction", "s_length_mm", "s_weight_ms", "s_fwd", "s_bwd", "s_a_in", "s_b_in",
+    "h_way_id", "h_pos", "h_va", "h_vb", "h_fraction", "h_length_mm", "h_weight_ms", "h_fwd", "h_bwd",
+    "h_a_signal", "h_b_signal", "h_a_in", "h_b_in",
+]
 
 
 def _part(frac: float, total: int) -> int:
@@ -49,62 +59,68 @@ def _part(frac: float, total: int) -> int:
 
 
 def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, penalty_ms: int, with_paths: bool) -> pd.DataFrame:
-    """Bounded Dijkstra for one stop over its neighbourhood; one row per target house."""
-    t0 = targets.iloc[0]
-    sx, sy, r2 = float(t0["s_x"]), float(t0["s_y"]), float(t0["radius"]) ** 2
+    """Bounded Dijkstra for one stop over its neighbourhood; one row per target house.
 
-    pos: dict[int, tuple[float, float]] = {}
-    node_of: dict[int, int] = {}
+    ``edges`` holds the directed edges whose start lies inside the stop's
+    radius, with ``dst_in`` telling whether the end does too. ``targets`` holds
+    one row per house with both snapped segments and the inside flags of their
+    ends. A vertex outside the radius is labelled but never expanded; the least
+    such label bounds every path that leaves the neighbourhood.
+    """
+    src = edges["src"].to_numpy().tolist()
+    dst = edges["dst"].to_numpy().tolist()
+    w = edges["weight_ms"].to_numpy().tolist()
+    ln = edges["length_mm"].to_numpy().tolist()
+    sig = edges["src_signal"].to_numpy().tolist()
+    din = edges["dst_in"].to_numpy().tolist()
     adj: dict[int, list[tuple[int, int, int]]] = {}
+    outside: set[int] = set()
     signal: set[int] = set()
-    src = edges["src"].to_numpy()
-    dst = edges["dst"].to_numpy()
-    w = edges["weight_ms"].to_numpy()
-    ln = edges["length_mm"].to_numpy()
-    sig = edges["src_signal"].to_numpy()
-    sxs, sys_, dxs, dys = (edges[c].to_numpy() for c in ("src_x", "src_y", "dst_x", "dst_y"))
-    sn, dn = edges["src_node"].to_numpy(), edges["dst_node"].to_numpy()
-    for i in range(len(edges)):
-        u, v = int(src[i]), int(dst[i])
-        adj.setdefault(u, []).append((v, int(w[i]), int(ln[i])))
-        pos[u] = (float(sxs[i]), float(sys_[i]))
-        pos[v] = (float(dxs[i]), float(dys[i]))
-        node_of[u], node_of[v] = int(sn[i]), int(dn[i])
-        if sig[i]:
+    node_of: dict[int, int] = {}
+    for u, v, ew, el, sg, di in zip(src, dst, w, ln, sig, din):
+        adj.setdefault(u, []).append((v, ew, el))
+        if not di:
+            outside.add(v)
+        if sg:
             signal.add(u)
-
-    def inside(v: int) -> bool:
-        p = pos.get(v)
-        if p is None:
-            return True
-        return (p[0] - sx) ** 2 + (p[1] - sy) ** 2 <= r2
+    if with_paths:
+        for u, v, a, b in zip(src, dst, edges["src_node"].tolist(), edges["dst_node"].tolist()):
+            node_of[u], node_of[v] = a, b
+    inside_src = set(adj)
+    outside -= inside_src
+
+    T = {c: targets[c].to_numpy().tolist() for c in _TARGET_COLS}
+    for end in ("a", "b"):
+        for v, flag in zip(T[f"h_v{end}"], T[f"h_{end}_in"]):
+            if not flag and v not in inside_src:
+                outside.add(v)
+    s_va, s_vb = T["s_va"][0], T["s_vb"][0]
+    if not T["s_a_in"][0]:
+        outside.add(s_va)
+    if not T["s_b_in"][0]:
+        outside.add(s_vb)
+    f, W, L = T["s_fraction"][0], T["s_weight_ms"][0], T["s_length_mm"][0]
+    s_fwd, s_bwd = T["s_fwd"][0], T["s_bwd"][0]
+    s_way, s_pos = T["s_way_id"][0], T["s_pos"][0]
 
     # Seeds: both ends of the stop's segment, with the partial cost of reaching them.
-    for end, xcol, ycol in (("va", "s_ax", "s_ay"), ("vb", "s_bx", "s_by")):
-        pos.setdefault(int(t0[f"s_{end}"]), (float(t0[xcol]), float(t0[ycol])))
-    f, W, L = float(t0["s_fraction"]), int(t0["s_weight_ms"]), int(t0["s_length_mm"])
     seeds = []
     if f == 0.0:
-        seeds.append((0, 0, int(t0["s_va"])))
-    elif bool(t0["s_bwd"]):
-        seeds.append((_part(f, W), _part(f, L), int(t0["s_va"])))
+        seeds.append((0, 0, s_va))
+    elif s_bwd:
+        seeds.append((_part(f, W), _part(f, L), s_va))
     if f == 1.0:
-        seeds.append((0, 0, int(t0["s_vb"])))
-    elif bool(t0["s_fwd"]):
-        seeds.append((_part(1 - f, W), _part(1 - f, L), int(t0["s_vb"])))
-
-    needed: set[int] = set()
-    for _, row in targets.iterrows():
-        for end, xcol, ycol in (("va", "h_ax", "h_ay"), ("vb", "h_bx", "h_by")):
-            v = int(row[f"h_{end}"])
-            pos.setdefault(v, (float(row[xcol]), float(row[ycol])))
-            needed.add(v)
+        seeds.append((0, 0, s_vb))
+    elif s_fwd:
+        seeds.append((_part(1 - f, W), _part(1 - f, L), s_vb))
 
+    needed = set(T["h_va"]) | set(T["h_vb"])
+    inf = (math.inf, math.inf)
     best: dict[int, tuple[int, int]] = {}
     pred: dict[int, int] = {}
     heap: list[tuple[int, int, int]] = []
     for sw, sl, v in seeds:
-        if (sw, sl) < best.get(v, (math.inf, math.inf)):
+        if (sw, sl) < best.get(v, inf):
             best[v] = (sw, sl)
             heapq.heappush(heap, (sw, sl, v))
     settled: set[int] = set()
@@ -116,13 +132,13 @@ def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, penalty_ms: int, wit
         if v in settled or best.get(v) != (cw, cl):
             return
         settled.add(v)
-        if not inside(v):
+        if v in outside:
             bound = min(bound, cw)
             return
         pen = penalty_ms if (v in signal and cl > 0) else 0
         for u, ew, el in adj.get(v, ()):
             cand = (cw + pen + ew, cl + el)
-            if cand < best.get(u, (math.inf, math.inf)):
+            if cand < best.get(u, inf):
                 best[u] = cand
                 pred[u] = v
                 heapq.heappush(heap, (cand[0], cand[1], u))
@@ -130,63 +146,62 @@ def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, penalty_ms: int, wit
     while heap and not needed <= settled:
         pop_one()
 
-    def value(row) -> tuple[float, float, int | None, bool]:
-        g, hw, hl = float(row["h_fraction"]), int(row["h_weight_ms"]), int(row["h_length_mm"])
-        va, vb = int(row["h_va"]), int(row["h_vb"])
-        cands: list[tuple[float, float, int | None, bool]] = []
+    n = len(T["house_id"])
+
+    def value(i: int) -> tuple[float, float, int | None]:
+        g, hw, hl = T["h_fraction"][i], T["h_weight_ms"][i], T["h_length_mm"][i]
+        va, vb = T["h_va"][i], T["h_vb"][i]
+        cands: list[tuple[float, float, int | None]] = []
         if va in best:
             wa, la = best[va]
             if g == 0.0:
-                cands.append((wa, la, va, False))
-            elif bool(row["h_fwd"]):
-                pen = penalty_ms if (bool(row["h_a_signal"]) and la > 0) else 0
-                cands.append((wa + pen + _part(g, hw), la + _part(g, hl), va, False))
+                cands.append((wa, la, va))
+            elif T["h_fwd"][i]:
+                pen = penalty_ms if (T["h_a_signal"][i] and la > 0) else 0
+                cands.append((wa + pen + _part(g, hw), la + _part(g, hl), va))
         if vb in best:
             wb, lb = best[vb]
             if g == 1.0:
-                cands.append((wb, lb, vb, False))
-            elif bool(row["h_bwd"]):
-                pen = penalty_ms if (bool(row["h_b_signal"]) and lb > 0) else 0
-                cands.append((wb + pen + _part(1 - g, hw), lb + _part(1 - g, hl), vb, False))
-        if int(row["h_way_id"]) == int(t0["s_way_id"]) and int(row["h_pos"]) == int(t0["s_pos"]):
+                cands.append((wb, lb, vb))
+            elif T["h_bwd"][i]:
+                pen = penalty_ms if (T["h_b_signal"][i] and lb > 0) else 0
+                cands.append((wb + pen + _part(1 - g, hw), lb + _part(1 - g, hl), vb))
+        if T["h_way_id"][i] == s_way and T["h_pos"][i] == s_pos:
             d = g - f
-            if d == 0.0 or (d > 0 and bool(t0["s_fwd"])) or (d < 0 and bool(t0["s_bwd"])):
-                cands.append((_part(abs(d), hw), _part(abs(d), hl), None, True))
+            if d == 0.0 or (d > 0 and s_fwd) or (d < 0 and s_bwd):
+                cands.append((_part(abs(d), hw), _part(abs(d), hl), None))
         if not cands:
-            return (math.inf, math.inf, None, False)
+            return (math.inf, math.inf, None)
         return min(cands, key=lambda c: (c[0], c[1]))
 
-    vals = [value(row) for _, row in targets.iterrows()]
+    vals = [value(i) for i in range(n)]
     top = max((v[0] for v in vals), default=0)
-    # Keep settling until every target value is below the heap, so the bound is as high as it needs to be.
+    # Keep settling until the heap passes every target value, so the bound is as high as it needs to be.
     while heap and heap[0][0] < top:
         pop_one()
     if heap:
         bound = min(bound, heap[0][0])
-    vals = [value(row) for _, row in targets.iterrows()]
+    vals = [value(i) for i in range(n)]
 
-    out = {"stop_id": [], "house_id": [], "weight_ms": [], "length_mm": [], "resolved": [], "path": []}
-    for (_, row), (vw, vl, end, direct) in zip(targets.iterrows(), vals):
+    out: dict[str, list] = {"stop_id": [], "house_id": [], "weight_ms": [], "length_mm": [], "resolved": [], "path": []}
+    for i, (vw, vl, end) in enumerate(vals):
         reached = vw != math.inf
-        out["stop_id"].append(int(row["stop_id"]))
-        out["house_id"].append(int(row["house_id"]))
+        out["stop_id"].append(T["stop_id"][i])
+        out["house_id"].append(T["house_id"][i])
         out["weight_ms"].append(int(vw) if reached else None)
         out["length_mm"].append(int(vl) if reached else None)
         out["resolved"].append(bool(vw <= bound) if reached else bound == math.inf)
         path = None
         if with_paths and reached:
-            nodes = []
-            if direct or end is None:
-                nodes = []
-            else:
+            path = []
+            if end is not None:
                 v = end
                 while True:
-                    nodes.append(node_of.get(v, v))
+                    path.append(node_of.get(v, v))
                     if v not in pred:
                         break
                     v = pred[v]
-                nodes.reverse()
-            path = nodes
+                path.reverse()
         out["path"].append(path)
     return pd.DataFrame(out)
 
@@ -204,6 +219,7 @@ def route_distances(
     components: DataFrame | None = None,
     start_radius: float = 600.0,
     cell_size: float = 250.0,
+    growth: float = 4.0,
     max_rounds: int = 16,
     with_paths: bool = False,
 ) -> DataFrame:
@@ -235,7 +251,8 @@ def route_distances(
     ).drop("_far")
     pending = cut_lineage(t)
 
-    e = net.edges.select(*_EDGE_COLS).withColumns(
+    edge_cols = _EDGE_COLS + (_PATH_COLS if with_paths else [])
+    e = net.edges.select(*edge_cols, "src_x", "src_y", "dst_x", "dst_y").withColumns(
         {
             "_cx": F.floor(F.col("src_x") / F.lit(cell_size)).cast("long"),
             "_cy": F.floor(F.col("src_y") / F.lit(cell_size)).cast("long"),
@@ -249,7 +266,7 @@ def route_distances(
             return pd.DataFrame({k: [] for k in ["stop_id", "house_id", "weight_ms", "length_mm", "resolved", "path"]})
         return search_stop(edges_pdf, targets_pdf, penalty, with_paths)
 
-    for _ in range(max_rounds):
+    for rounds in range(1, max_rounds + 1):
         stops = pending.groupBy(F.col("stop_id").alias("hood_stop")).agg(
             F.first("s_x").alias("sx"), F.first("s_y").alias("sy"), F.first("radius").alias("r")
         )
@@ -264,16 +281,35 @@ def route_distances(
             "hood_stop", "sx", "sy", "r", "_cx",
             F.explode(F.sequence(F.col("_cy0") - F.col("_reach"), F.col("_cy0") + F.col("_reach"))).alias("_cy"),
         )
+        r2 = F.col("r") * F.col("r")
         d2 = F.pow(F.col("src_x") - F.col("sx"), 2) + F.pow(F.col("src_y") - F.col("sy"), 2)
-        hood = stop_cells.join(e, ["_cx", "_cy"]).where(d2 <= F.col("r") * F.col("r")).select("hood_stop", *_EDGE_COLS)
-        res = hood.groupBy("hood_stop").cogroup(pending.groupBy("stop_id")).applyInPandas(run, ROUTE_SCHEMA)
+        dst_in = (F.pow(F.col("dst_x") - F.col("sx"), 2) + F.pow(F.col("dst_y") - F.col("sy"), 2)) <= r2
+        hood = (
+            stop_cells.join(e, ["_cx", "_cy"])
+            .where(d2 <= r2)
+            .select("hood_stop", *edge_cols, dst_in.alias("dst_in"))
+        )
+
+        def within(x: str, y: str) -> F.Column:
+            return (F.pow(F.col(x) - F.col("s_x"), 2) + F.pow(F.col(y) - F.col("s_y"), 2)) <= F.col("radius") * F.col("radius")
+
+        targets = pending.select(
+            "*",
+            within("s_ax", "s_ay").alias("s_a_in"),
+            within("s_bx", "s_by").alias("s_b_in"),
+            within("h_ax", "h_ay").alias("h_a_in"),
+            within("h_bx", "h_by").alias("h_b_in"),
+        ).select(*_TARGET_COLS)
+        res = hood.groupBy("hood_stop").cogroup(targets.groupBy("stop_id")).applyInPandas(run, ROUTE_SCHEMA)
         res = cut_lineage(res)
         done.append(res.where("resolved").drop("resolved"))
         open_pairs = res.where(~F.col("resolved")).select("stop_id", "house_id")
-        if open_pairs.limit(1).count() == 0:
+        n_open = open_pairs.count()
+        log.info("route_distances: round %d left %d pairs open", rounds, n_open)
+        if n_open == 0:
             break
         pending = cut_lineage(
-            pending.join(open_pairs, ["stop_id", "house_id"], "left_semi").withColumn("radius", F.col("radius") * 2)
+            pending.join(open_pairs, ["stop_id", "house_id"], "left_semi").withColumn("radius", F.col("radius") * growth)
         )
     else:
         raise RuntimeError("route_distances: pairs left unresolved after the round limit")

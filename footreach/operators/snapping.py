@@ -1,11 +1,9 @@
 """Attach points to the nearest snappable walking segment.
 
 Points are rounded to five decimals (as they would be sent to a router) and
-projected to the plane. Round k indexes every snappable segment in each grid
-cell of side ``r_k = start_radius * growth**k`` that its bounding box covers, and
-looks each point up in the 3 x 3 cells round its own. A point whose nearest
-candidate lies within ``r_k`` is final (every segment within ``r_k`` shares one
-of those cells); the rest go on to the next round. Ties break on
+projected to the plane. Segments are indexed in every grid cell their
+bounding box covers, and each point looks in the 3 x 3 cells round its own:
+a segment within one cell side of the point always shares one of them. Ties break on
 (distance in mm, way_id, pos). The gap ``snap_m`` is measured by haversine
 from the rounded point to the snapped position.
 """
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 
 from footreach.functions.geo import DEFAULT_ALBERS, AlbersParams, albers_xy, haversine_m, round_half_away
 from footreach.operators.network import Network
-from footreach.operators.spatial import cell, neighbour_cells
 from footreach.session import cut_lineage
 
 # Segment columns a snapped point carries, for routing from or to it.
@@ -27,80 +24,111 @@ SNAP_SEGMENT_COLS = [
 ]
 
 
-def _index_segments(segs: DataFrame, size: float) -> DataFrame:
-    x0 = cell(F.least("ax", "bx"), size)
-    x1 = cell(F.greatest("ax", "bx"), size)
-    y0 = cell(F.least("ay", "by"), size)
-    y1 = cell(F.greatest("ay", "by"), size)
-    cells = F.flatten(
+def _segment_cells(size: F.Column | float) -> F.Column:
+    sz = F.lit(float(size)) if isinstance(size, (int, float)) else size
+    x0 = F.floor(F.least("ax", "bx") / sz).cast("long")
+    x1 = F.floor(F.greatest("ax", "bx") / sz).cast("long")
+    y0 = F.floor(F.least("ay", "by") / sz).cast("long")
+    y1 = F.floor(F.greatest("ay", "by") / sz).cast("long")
+    return F.flatten(
         F.transform(F.sequence(x0, x1), lambda cx: F.transform(F.sequence(y0, y1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))))
     )
-    return segs.select("*", F.explode(cells).alias("_c")).select(
-        "*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")
-    ).drop("_c")
+
+
+def _point_cells(size: F.Column | float) -> F.Column:
+    sz = F.lit(float(size)) if isinstance(size, (int, float)) else size
+    cx, cy = F.floor(F.col("px") / sz).cast("long"), F.floor(F.col("py") / sz).cast("long")
+    offs = F.sequence(F.lit(-1), F.lit(1))
+    return F.flatten(F.transform(offs, lambda dx: F.transform(offs, lambda dy: F.struct((cx + dx).alias("cx"), (cy + dy).alias("cy")))))
+
+
+_KEEP = ["plon", "plat", "px", "py", "plane_m", "fraction", *SNAP_SEGMENT_COLS, "a_lon", "a_lat", "b_lon", "b_lat"]
+
+
+def _nearest(cand: DataFrame, keys: list[str]) -> DataFrame:
+    """Per point, the closest candidate segment; ties on (distance in mm, way_id, pos)."""
+    vx, vy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+    l2 = vx * vx + vy * vy
+    t = F.when(
+        l2 > 0,
+        F.least(F.greatest(((F.col("px") - F.col("ax")) * vx + (F.col("py") - F.col("ay")) * vy) / l2, F.lit(0.0)), F.lit(1.0)),
+    ).otherwise(F.lit(0.0))
+    cand = cand.withColumn("fraction", t)
+    qx = F.col("ax") + F.col("fraction") * vx
+    qy = F.col("ay") + F.col("fraction") * vy
+    d = F.sqrt(F.pow(F.col("px") - qx, 2) + F.pow(F.col("py") - qy, 2))
+    cand = cand.withColumn("plane_m", d).withColumn("_dmm", F.floor(d * 1000 + 0.5).cast("long"))
+    best = cand.groupBy(*keys).agg(
+        F.min(F.struct("_dmm", "way_id", "pos", *[c for c in _KEEP if c not in ("way_id", "pos")])).alias("_b")
+    )
+    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in _KEEP])
 
 
 def snap_points(
     net: Network,
     points: DataFrame,
-    id_col: str,
-    start_radius: float = 50.0,
+    id_col: str | list[str],
+    start_radius: float = 100.0,
     growth: float = 4.0,
-    max_rounds: int = 30,
     albers: AlbersParams = DEFAULT_ALBERS,
 ) -> DataFrame:
     """(id, snapped segment, ``fraction``, ``snap_m``, point ``lon``/``lat``/``x``/``y``) per point.
 
-    ``points`` needs ``id_col``, ``lon``, ``lat`` with usable values. Points
-    that no segment can take (no snappable segment at all) are left out.
+    ``points`` needs the key column(s) ``id_col``, ``lon``, ``lat`` with usable
+    values. Points that no segment can take (no snappable segment at all) are
+    left out.
+
+    Round 1 looks in the 3 x 3 cells of side ``start_radius`` round each
+    point; a point whose best segment lies within that radius is final. The
+    rest are finished in one more join: the distance to the far corner of the
+    segments' bounding box bounds a point's nearest-segment distance, so it
+    searches cells of side ``start_radius * growth**L``, the first level at
+    least that bound, against segments indexed at every level in use.
     """
+    keys = [id_col] if isinstance(id_col, str) else list(id_col)
     segs = net.segments.where("snappable").select(*SNAP_SEGMENT_COLS, "a_lon", "a_lat", "b_lon", "b_lat")
-    if segs.limit(1).count() == 0:
-        return points.limit(0).select(id_col)
+    box = segs.agg(
+        F.min(F.least("ax", "bx")), F.min(F.least("ay", "by")), F.max(F.greatest("ax", "bx")), F.max(F.greatest("ay", "by")),
+        F.count(F.lit(1)),
+    ).first()
+    if box is None or box[4] == 0:
+        return points.limit(0).select(*keys)
+    x0, y0, x1, y1 = (float(v) for v in box[:4])
     qlon, qlat = round_half_away(F.col("lon")), round_half_away(F.col("lat"))
     px, py = albers_xy(F.col("plon"), F.col("plat"), albers)
-    pending = points.select(F.col(id_col), qlon.alias("plon"), qlat.alias("plat")).select(
-        "*", px.alias("px"), py.alias("py")
-    )
-    found: list[DataFrame] = []
+    pts = points.select(*keys, qlon.alias("plon"), qlat.alias("plat")).select("*", px.alias("px"), py.alias("py"))
+
     r = float(start_radius)
-    for _ in range(max_rounds):
-        idx = _index_segments(segs, r)
-        look = pending.select("*", F.explode(neighbour_cells(F.col("px"), F.col("py"), r)).alias("_c")).select(
+    idx = segs.select("*", F.explode(_segment_cells(r)).alias("_c")).select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")).drop("_c")
+    look = pts.select("*", F.explode(_point_cells(r)).alias("_c")).select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")).drop("_c")
+    first = _nearest(look.join(idx, ["_cx", "_cy"]), keys)
+    hit = cut_lineage(first.where(F.col("plane_m") <= F.lit(r)))
+    pending = pts.join(hit.select(*keys), keys, "left_anti")
+    far = F.sqrt(
+        F.pow(F.greatest(F.abs(F.col("px") - F.lit(x0)), F.abs(F.col("px") - F.lit(x1))), 2)
+        + F.pow(F.greatest(F.abs(F.col("py") - F.lit(y0)), F.abs(F.col("py") - F.lit(y1))), 2)
+    )
+    level = F.greatest(F.lit(1), F.ceil(F.log(float(growth), F.greatest(far, F.lit(r)) / F.lit(r)))).cast("int")
+    pending = cut_lineage(pending.withColumn("_lvl", level))
+    levels = sorted(row[0] for row in pending.select("_lvl").distinct().collect())
+    out = hit
+    if levels:
+        size = F.lit(r) * F.pow(F.lit(growth), F.col("_lvl"))
+        idx_l = (
+            segs.withColumn("_lvl", F.explode(F.array(*[F.lit(v) for v in levels])))
+            .select("*", F.explode(_segment_cells(size)).alias("_c"))
+            .select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy"))
+            .drop("_c")
+        )
+        look_l = pending.select("*", F.explode(_point_cells(size)).alias("_c")).select(
             "*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")
         ).drop("_c")
-        vx, vy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
-        l2 = vx * vx + vy * vy
-        t = F.when(
-            l2 > 0,
-            F.least(F.greatest(((F.col("px") - F.col("ax")) * vx + (F.col("py") - F.col("ay")) * vy) / l2, F.lit(0.0)), F.lit(1.0)),
-        ).otherwise(F.lit(0.0))
-        cand = look.join(idx, ["_cx", "_cy"]).withColumn("fraction", t)
-        qx = F.col("ax") + F.col("fraction") * vx
-        qy = F.col("ay") + F.col("fraction") * vy
-        d = F.sqrt(F.pow(F.col("px") - qx, 2) + F.pow(F.col("py") - qy, 2))
-        cand = cand.withColumn("plane_m", d).withColumn("_dmm", F.floor(d * 1000 + 0.5).cast("long"))
-        keep = ["plon", "plat", "px", "py", "plane_m", "fraction", *SNAP_SEGMENT_COLS, "a_lon", "a_lat", "b_lon", "b_lat"]
-        best = cand.groupBy(id_col).agg(
-            F.min(F.struct("_dmm", "way_id", "pos", *[c for c in keep if c not in ("way_id", "pos")])).alias("_b")
-        )
-        best = best.select(id_col, *[F.col(f"_b.{c}").alias(c) for c in keep])
-        hit = best.where(F.col("plane_m") <= F.lit(r))
-        found.append(hit)
-        pending = cut_lineage(pending.join(hit.select(id_col), id_col, "left_anti"))
-        if pending.limit(1).count() == 0:
-            break
-        r *= growth
-    else:
-        raise RuntimeError("snap_points: points left unresolved after the round limit")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(_nearest(look_l.join(idx_l, ["_lvl", "_cx", "_cy"]), keys))
     f_ = F.col("fraction")
     slon = F.col("a_lon") + f_ * (F.col("b_lon") - F.col("a_lon"))
     slat = F.col("a_lat") + f_ * (F.col("b_lat") - F.col("a_lat"))
     return out.select(
-        id_col,
+        *keys,
         *SNAP_SEGMENT_COLS,
         "fraction",
         haversine_m(F.col("plon"), F.col("plat"), slon, slat).alias("snap_m"),

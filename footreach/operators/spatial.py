@@ -129,39 +129,64 @@ def nearest_neighbour(
     target_id: str = "stop_id",
     start_radius: float = 500.0,
     growth: float = 4.0,
-    max_rounds: int = 40,
 ) -> DataFrame:
     """For each point, the nearest target in the plane at any distance (ties: smallest id).
 
-    Round k searches the 3 x 3 cells of side ``start_radius * growth**k``. A point
-    whose best candidate lies within that radius is final, because every
-    target within the radius shares one of those cells; the others go on to the
-    next round. Points get a null target only when there are no targets.
-    Each round's leftovers are checkpointed so later rounds do not recompute
-    earlier ones; a round's finds are a join against those checkpointed leftovers.
+    Round 1 searches the 3 x 3 cells of side ``start_radius`` round each point;
+    a point whose best candidate lies within that radius is final, because
+    every target within the radius shares one of those cells.
+
+    Round 2 handles the rest at once. The distance from a point to the far
+    corner of the targets' bounding box bounds its nearest distance, so the
+    point searches cells of side ``start_radius * growth**L``, the first level
+    at least that bound. Targets are indexed at every level in use (a handful)
+    and joined on (level, cell); the best candidate found is then exact.
+    Points get a null target only when there are no targets.
     """
-    spark = points.sparkSession
-    if targets.limit(1).count() == 0:
+    box = targets.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y"), F.count(F.lit(1))).first()
+    if box is None or box[4] == 0:
         return points.select(
             point_id, F.lit(None).cast("long").alias(target_id), F.lit(None).cast("double").alias("dist_m")
         )
-    pending = points.select(point_id, "x", "y")
-    done: list[DataFrame] = []
-    radius = float(start_radius)
-    for _ in range(max_rounds):
-        pairs = radius_join(targets.select(target_id, "x", "y"), pending, radius, target_id, point_id)
-        best = pairs.groupBy(point_id).agg(F.min(F.struct("dist_m", target_id)).alias("_b"))
-        found = best.where(F.col("_b.dist_m") <= F.lit(radius)).select(
-            point_id, F.col(f"_b.{target_id}").alias(target_id), F.col("_b.dist_m").alias("dist_m")
+    x0, y0, x1, y1 = (float(v) for v in box[:4])
+    t = targets.select(target_id, "x", "y")
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(point_id).agg(F.min(F.struct("dist_m", target_id)).alias("_b")).select(
+            point_id, F.col(f"_b.{target_id}").alias(target_id), F.col("_b.dist_m").alias("dist_m"), F.col("_b.dist_m").alias("_d")
+        )
+
+    first = best_of(radius_join(t, points.select(point_id, "x", "y"), start_radius, target_id, point_id))
+    found = first.where(F.col("_d") <= F.lit(float(start_radius))).drop("_d")
+    pending = cut_lineage(points.select(point_id, "x", "y").join(found.select(point_id), point_id, "left_anti"))
+    far = F.sqrt(
+        F.pow(F.greatest(F.abs(F.col("x") - F.lit(x0)), F.abs(F.col("x") - F.lit(x1))), 2)
+        + F.pow(F.greatest(F.abs(F.col("y") - F.lit(y0)), F.abs(F.col("y") - F.lit(y1))), 2)
+    )
+    level = F.greatest(
+        F.lit(1), F.ceil(F.log(float(growth), F.greatest(far, F.lit(start_radius)) / F.lit(float(start_radius))))
+    ).cast("int")
+    pending = pending.withColumn("_lvl", level)
+    levels = sorted(r[0] for r in pending.select("_lvl").distinct().collect())
+    if not levels:
+        return found
+    size = F.lit(float(start_radius)) * F.pow(F.lit(growth), F.col("_lvl"))
+    cell_x, cell_y = F.floor(F.col("x") / size).cast("long"), F.floor(F.col("y") / size).cast("long")
+    offs = F.sequence(F.lit(-1), F.lit(1))
+    t_lv = (
+        t.withColumn("_lvl", F.explode(F.array(*[F.lit(v) for v in levels])))
+        .select(
+            target_id,
+            F.col("x").alias("_tx"),
+            F.col("y").alias("_ty"),
+            "_lvl",
+            F.explode(
+                F.flatten(F.transform(offs, lambda dx: F.transform(offs, lambda dy: F.struct((cell_x + dx).alias("cx"), (cell_y + dy).alias("cy")))))
+            ).alias("_c"),
         )
-        done.append(found)
-        pending = cut_lineage(pending.join(found.select(point_id), point_id, "left_anti"))
-        if pending.limit(1).count() == 0:
-            break
-        radius *= growth
-    else:
-        raise RuntimeError("nearest_neighbour: points left unresolved after the round limit")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+        .select(target_id, "_tx", "_ty", "_lvl", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy"))
+    )
+    p_lv = pending.select(point_id, "x", "y", "_lvl", cell_x.alias("_cx"), cell_y.alias("_cy"))
+    d = F.sqrt(F.pow(F.col("x") - F.col("_tx"), 2) + F.pow(F.col("y") - F.col("_ty"), 2))
+    second = best_of(p_lv.join(t_lv, ["_lvl", "_cx", "_cy"]).select(point_id, target_id, d.alias("dist_m"))).drop("_d")
+    return found.unionByName(second)

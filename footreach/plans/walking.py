@@ -71,8 +71,18 @@ def routed_pairs(
     s = clean_points(stops).select("stop_id", "lon", "lat")
     pairs = cut_lineage(candidate_pairs(with_albers(s, p=albers), with_albers(h, p=albers), rule, max_dist, max_cells))
     comps = cut_lineage(network_components(net))
-    hs = cut_lineage(snap(net, h.join(pairs.select("house_id").distinct(), "house_id", "left_semi"), "house_id", albers=albers))
-    ss = cut_lineage(snap(net, s.join(pairs.select("stop_id").distinct(), "stop_id", "left_semi"), "stop_id", albers=albers))
+    ends = (
+        h.join(pairs.select("house_id").distinct(), "house_id", "left_semi")
+        .select(F.lit("house").alias("kind"), F.col("house_id").alias("id"), "lon", "lat")
+        .unionByName(
+            s.join(pairs.select("stop_id").distinct(), "stop_id", "left_semi").select(
+                F.lit("stop").alias("kind"), F.col("stop_id").alias("id"), "lon", "lat"
+            )
+        )
+    )
+    snapped = cut_lineage(snap(net, ends, ["kind", "id"], albers=albers))
+    hs = snapped.where(F.col("kind") == "house").withColumnRenamed("id", "house_id").drop("kind")
+    ss = snapped.where(F.col("kind") == "stop").withColumnRenamed("id", "stop_id").drop("kind")
     routes = route_pairs(net, ss, hs, pairs, profile, comps, with_paths=with_paths)
     out = (
         pairs.join(routes, ["stop_id", "house_id"], "left")
@@ -129,10 +139,14 @@ def build_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 def snap_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each usable house and stop attached to its nearest snappable walking segment."""
     net = walking_network(common.extract(spark, base_dir))
-    h = snap(net, clean_points(common.houses(spark, base_dir)).select(F.col("house_id").alias("id"), "lon", "lat"), "id")
-    s = snap(net, clean_points(common.stops(spark, base_dir)).select(F.col("stop_id").alias("id"), "lon", "lat"), "id")
-    cols = ["id", "way_id", "pos", "fraction", "snap_m"]
-    return h.select(F.lit("house").alias("kind"), *cols).unionByName(s.select(F.lit("stop").alias("kind"), *cols))
+    pts = (
+        clean_points(common.houses(spark, base_dir))
+        .select(F.lit("house").alias("kind"), F.col("house_id").alias("id"), "lon", "lat")
+        .unionByName(
+            clean_points(common.stops(spark, base_dir)).select(F.lit("stop").alias("kind"), F.col("stop_id").alias("id"), "lon", "lat")
+        )
+    )
+    return snap(net, pts, ["kind", "id"]).select("kind", "id", "way_id", "pos", "fraction", "snap_m")
 
 
 def route_distances(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
