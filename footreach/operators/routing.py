@@ -15,6 +15,10 @@ Work split:
   the least label ``b`` of such a vertex bounds every such path from below.
   A house whose cost is at most ``b`` is exact. Houses above ``b`` (or not
   reached while ``b`` is finite) go to the next round with ``growth * R``.
+* A house the search never reached is settled without widening when the
+  vertices that can reach it form a closed set inside the neighbourhood that
+  holds no seed of the stop (a backward search over the edges that start or
+  end inside): then no route exists at any radius.
 * Pairs whose stop and house lie in different components of the walking
   network are unreachable and never searched.
 
@@ -73,11 +77,19 @@ def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, penalty_ms: int, wit
     ln = edges["length_mm"].to_numpy().tolist()
     sig = edges["src_signal"].to_numpy().tolist()
     din = edges["dst_in"].to_numpy().tolist()
+    sin = edges["src_in"].to_numpy().tolist()
     adj: dict[int, list[tuple[int, int, int]]] = {}
+    radj: dict[int, list[int]] = {}
     outside: set[int] = set()
+    fed_from_outside: set[int] = set()
     signal: set[int] = set()
     node_of: dict[int, int] = {}
-    for u, v, ew, el, sg, di in zip(src, dst, w, ln, sig, din):
+    for u, v, ew, el, sg, di, si in zip(src, dst, w, ln, sig, din, sin):
+        radj.setdefault(v, []).append(u)
+        if not si:
+            outside.add(u)
+            fed_from_outside.add(v)
+            continue
         adj.setdefault(u, []).append((v, ew, el))
         if not di:
             outside.add(v)
@@ -182,6 +194,30 @@ def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, penalty_ms: int, wit
     if heap:
         bound = min(bound, heap[0][0])
     vals = [value(i) for i in range(n)]
+    seed_vertices = {v for _, _, v in seeds}
+
+    def provably_unreachable(i: int) -> bool:
+        """True when the vertices that can reach the house's usable segment ends form a closed
+        set inside the neighbourhood that holds no seed: then no path exists at any radius."""
+        g = T["h_fraction"][i]
+        starts = []
+        if g == 0.0 or T["h_fwd"][i]:
+            starts.append(T["h_va"][i])
+        if g == 1.0 or T["h_bwd"][i]:
+            starts.append(T["h_vb"][i])
+        if T["h_way_id"][i] == s_way and T["h_pos"][i] == s_pos:
+            return False
+        seen = set(starts)
+        stack = list(starts)
+        while stack:
+            v = stack.pop()
+            if v in seed_vertices or v in outside or v in fed_from_outside:
+                return False
+            for u in radj.get(v, ()):
+                if u not in seen:
+                    seen.add(u)
+                    stack.append(u)
+        return True
 
     out: dict[str, list] = {"stop_id": [], "house_id": [], "weight_ms": [], "length_mm": [], "resolved": [], "path": []}
     for i, (vw, vl, end) in enumerate(vals):
@@ -190,7 +226,9 @@ def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, penalty_ms: int, wit
         out["house_id"].append(T["house_id"][i])
         out["weight_ms"].append(int(vw) if reached else None)
         out["length_mm"].append(int(vl) if reached else None)
-        out["resolved"].append(bool(vw <= bound) if reached else bound == math.inf)
+        out["resolved"].append(
+            bool(vw <= bound) if reached else (bound == math.inf or provably_unreachable(i))
+        )
         path = None
         if with_paths and reached:
             path = []
@@ -252,11 +290,18 @@ def route_distances(
     pending = cut_lineage(t)
 
     edge_cols = _EDGE_COLS + (_PATH_COLS if with_paths else [])
-    e = net.edges.select(*edge_cols, "src_x", "src_y", "dst_x", "dst_y").withColumns(
-        {
-            "_cx": F.floor(F.col("src_x") / F.lit(cell_size)).cast("long"),
-            "_cy": F.floor(F.col("src_y") / F.lit(cell_size)).cast("long"),
-        }
+    def edge_cell(x: str, y: str) -> F.Column:
+        return F.struct(
+            F.floor(F.col(x) / F.lit(cell_size)).cast("long").alias("cx"),
+            F.floor(F.col(y) / F.lit(cell_size)).cast("long").alias("cy"),
+        )
+
+    # Edges are found from the cell of either end, so edges entering the disk come too.
+    e = (
+        net.edges.select(*edge_cols, "src_x", "src_y", "dst_x", "dst_y")
+        .withColumn("_c", F.explode(F.array_distinct(F.array(edge_cell("src_x", "src_y"), edge_cell("dst_x", "dst_y")))))
+        .withColumns({"_cx": F.col("_c.cx"), "_cy": F.col("_c.cy")})
+        .drop("_c")
     )
     penalty = int(profile.traffic_light_penalty_ms)
     done: list[DataFrame] = []
@@ -286,8 +331,9 @@ def route_distances(
         dst_in = (F.pow(F.col("dst_x") - F.col("sx"), 2) + F.pow(F.col("dst_y") - F.col("sy"), 2)) <= r2
         hood = (
             stop_cells.join(e, ["_cx", "_cy"])
-            .where(d2 <= r2)
-            .select("hood_stop", *edge_cols, dst_in.alias("dst_in"))
+            .withColumns({"src_in": d2 <= r2, "dst_in": dst_in})
+            .where(F.col("src_in") | F.col("dst_in"))
+            .select("hood_stop", *edge_cols, "src_in", "dst_in")
         )
 
         def within(x: str, y: str) -> F.Column:

@@ -153,3 +153,40 @@ def test_response_reasons_on_made_up_rows(spark):
     )
     got = {r["request_id"]: r["reason"] for r in validate_responses(df).collect()}
     assert got == {1: "no_response", 2: "http_error", 3: "bad_json", 4: "bad_code", 5: "bad_shape", 6: None}
+
+
+def test_search_proves_unreachable_pocket_and_defers_the_rest():
+    import pandas as pd
+
+    from footreach.operators.routing import search_stop
+
+    # Made-up neighbourhood: a two-way street 1-2 leaving the radius at 3, a one-way
+    # pocket 4->5 nothing enters, and vertex 6 entered only from outside.
+    edges = pd.DataFrame(
+        [
+            (1, 2, 72000, 100000, False, True, True),
+            (2, 1, 72000, 100000, False, True, True),
+            (2, 3, 72000, 100000, False, True, False),
+            (3, 2, 72000, 100000, False, False, True),
+            (4, 5, 7200, 10000, False, True, True),
+            (3, 6, 7200, 10000, False, False, True),
+            (6, 7, 7200, 10000, False, True, True),
+        ],
+        columns=["src", "dst", "weight_ms", "length_mm", "src_signal", "src_in", "dst_in"],
+    )
+    base = dict(
+        stop_id=1, s_way_id=1, s_pos=0, s_va=1, s_vb=2, s_fraction=0.5, s_length_mm=100000, s_weight_ms=72000,
+        s_fwd=True, s_bwd=True, s_a_in=True, s_b_in=True, h_pos=0, h_fraction=0.5, h_length_mm=10000,
+        h_weight_ms=7200, h_fwd=True, h_bwd=False, h_a_signal=False, h_b_signal=False, h_a_in=True, h_b_in=True,
+    )
+    targets = pd.DataFrame(
+        [
+            {**base, "house_id": 10, "h_way_id": 2, "h_va": 4, "h_vb": 5},
+            {**base, "house_id": 11, "h_way_id": 3, "h_va": 6, "h_vb": 7},
+            {**base, "house_id": 12, "h_way_id": 1, "h_va": 1, "h_vb": 2, "h_fraction": 0.75, "h_length_mm": 100000, "h_weight_ms": 72000},
+        ]
+    )
+    out = search_stop(edges, targets, 2000, False).set_index("house_id")
+    assert out.loc[10, "resolved"] and pd.isna(out.loc[10, "weight_ms"])
+    assert not out.loc[11, "resolved"]
+    assert out.loc[12, "resolved"] and out.loc[12, "length_mm"] == 25000
