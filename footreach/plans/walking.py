@@ -259,3 +259,15 @@ def save_network_job(spark: SparkSession, base_dir: str, area_id: str = "lshape_
     return walking_distance(houses, common.stops(spark, base_dir), net, "radius", max_dist).select(
         F.lit(area_id).alias("area_id"), "house_id", "min_distance"
     )
+
+
+def walking_catchment(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
+    """Per stop: the houses for which it is the walking-nearest candidate stop, their count and mean walk.
+
+    Ties between stops go to the smaller stop id; stops that serve no house
+    get 0 and a null mean.
+    """
+    net = walking_network(common.extract(spark, base_dir))
+    stops = common.stops(spark, base_dir)
+    d = cut_lineage(routed_pairs(common.houses(spark, base_dir), stops, net, "radius", max_dist))
+    return responses.stop_catchment(responses.nearest_stop_per_house(d), stops)

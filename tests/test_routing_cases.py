@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from footreach.operators.osm import Extract
 from footreach.operators.profile import FootProfile
-from footreach.plans.walking import build_network, materialise, walking_distance, walking_distance_compact_of
+from footreach.plans.walking import (
+    build_network,
+    materialise,
+    walking_catchment,
+    walking_distance,
+    walking_distance_compact_of,
+    walking_distance_radius,
+)
 from footreach.sources import schemas
 
 M_PER_DEG = 6371008.8 * math.pi / 180
@@ -187,3 +194,13 @@ def test_every_house_row_is_kept(spark):
     got = {r["house_id"]: r["min_distance"] for r in out.collect()}
     assert set(got) == {1, 2, 99} and math.isinf(got[99]) and abs(got[1] - 10) < 0.8
     assert out.where(F.col("min_distance").isNull()).count() == 0
+
+
+def test_walking_catchment_accounts_for_every_reached_house(spark, data_dir):
+    base = str(data_dir / "sf0.001")
+    catch = walking_catchment(spark, base).collect()
+    result = walking_distance_radius(spark, base).collect()
+    reached = [r["min_distance"] for r in result if not math.isinf(r["min_distance"])]
+    assert sum(r["n_houses"] for r in catch) == len(reached)
+    total = sum(r["n_houses"] * r["mean_distance"] for r in catch if r["n_houses"])
+    assert abs(total - sum(reached)) < 1e-6 * max(1.0, sum(reached))
