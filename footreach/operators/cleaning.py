@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footreach.functions.geo import invalid_point_reason
@@ -28,16 +28,15 @@ def clean_points(df: DataFrame) -> DataFrame:
 def duplicate_houses(houses: DataFrame) -> DataFrame:
     """Buildings registered more than once: houses sharing a non-null ``osm_way_id``.
 
-    One row per such house with ``canonical_id``, the smallest ``house_id`` of its
-    group. The window shuffles by ``osm_way_id`` only; groups are as large as
-    the number of registrations of one outline.
+    One row per such house with ``canonical_id``, the smallest ``house_id`` of
+    its group. Group sizes come from a partial aggregate (an outline registered
+    very many times collapses map-side) joined back on ``osm_way_id``.
     """
-    w = Window.partitionBy("osm_way_id")
-    return (
-        houses.where(F.col("osm_way_id").isNotNull())
-        .select("house_id", "osm_way_id")
-        .withColumn("_n", F.count(F.lit(1)).over(w))
-        .withColumn("canonical_id", F.min("house_id").over(w))
+    keyed = houses.where(F.col("osm_way_id").isNotNull()).select("house_id", "osm_way_id")
+    groups = (
+        keyed.groupBy("osm_way_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("house_id").alias("canonical_id"))
         .where(F.col("_n") >= 2)
         .drop("_n")
     )
+    return keyed.join(groups, "osm_way_id").select("house_id", "osm_way_id", "canonical_id")

@@ -2,9 +2,10 @@
 
 Alternating large-star and small-star steps (Kiveris et al., *Connected
 Components in MapReduce and Beyond*, SoCC 2014) turn the edge set into a forest
-of stars whose centres are the smallest ids of their components. Each step is
-one window (shuffle by node) and one distinct; no component is ever gathered
-into one task. The edge set is checkpointed every round so lineage stays short
+of stars whose centres are the smallest ids of their components. Each step's
+per-node minimum is a partial aggregate joined back on the node, so a centre
+of very high degree is combined map-side and its join can be split by AQE;
+no component is ever gathered into one task. The edge set is checkpointed every round so lineage stays short
 and a lost executor only costs one round.
 """
 
@@ -41,6 +42,45 @@ def chain_stars(segments: DataFrame, u: str, v: str, way: str = "way_id", pos: s
     )
 
 
+def _tile_union_find(pdf):
+    """Components of one tile's edges: every vertex paired with its local component's smallest vertex."""
+    import pandas as pd
+
+    parent: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        root = x
+        while parent.get(root, root) != root:
+            root = parent[root]
+        while parent.get(x, x) != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for a, b in zip(pdf["a"].tolist(), pdf["b"].tolist()):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+        else:
+            parent.setdefault(a, a)
+    verts = list(parent)
+    return pd.DataFrame({"a": verts, "b": [find(v) for v in verts]})
+
+
+def tile_stars(edges: DataFrame, tile: F.Column, a: str = "a", b: str = "b") -> DataFrame:
+    """Edges (a, b) joining each vertex to the smallest vertex of its component within one spatial tile.
+
+    Edges are grouped by ``tile`` (a grid cell of one end); each group is one
+    tile's edges, bounded by map density, and union-find runs on it. Local
+    components are parts of global ones, so the components do not change,
+    while the rounds left to the global steps only have to join tiles.
+    """
+    return (
+        edges.select(tile.alias("_tile"), F.col(a).alias("a"), F.col(b).alias("b"))
+        .groupBy("_tile")
+        .applyInPandas(_tile_union_find, "a long, b long")
+    )
+
+
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -49,20 +89,20 @@ def _both_ways(e: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     d = _both_ways(e)
-    m = F.least(F.col("u"), F.min("v").over(Window.partitionBy("u")))
+    m = d.groupBy("u").agg(F.min("v").alias("_mv"))
     return (
-        d.withColumn("m", m)
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
+        d.where(F.col("v") > F.col("u"))
+        .join(m, "u")
+        .select(F.col("v").alias("a"), F.least(F.col("u"), F.col("_mv")).alias("b"))
         .where(F.col("a") != F.col("b"))
     )
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     d = _both_ways(e).where(F.col("v") < F.col("u"))
-    d = d.withColumn("m", F.min("v").over(Window.partitionBy("u")))
-    out = d.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        d.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    m = d.groupBy("u").agg(F.min("v").alias("m"))
+    out = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
+        m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     )
     return out.where(F.col("a") != F.col("b")).distinct()
 

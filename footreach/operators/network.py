@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from footreach.functions.geo import DEFAULT_ALBERS, AlbersParams, albers_xy
 from footreach.functions.tags import has_tag
-from footreach.operators.components import chain_stars, connected_components
+from footreach.operators.components import connected_components, tile_stars
 from footreach.operators.osm import Extract, way_segments
 from footreach.operators.profile import DEFAULT_PROFILE, FootProfile, profile_nodes, walkable_ways
+from footreach.session import cut_lineage
 
 # Bits reserved for the segment position and end in a barrier copy's vertex id.
 _COPY_SHIFT = 1 << 21
@@ -142,7 +143,8 @@ def edges_of(segments: DataFrame) -> DataFrame:
 def network_components(net: Network) -> DataFrame:
     """(vertex, component_id) of the walking network with direction ignored."""
     verts = net.segments.select(F.col("va").alias("vertex")).unionByName(net.segments.select(F.col("vb").alias("vertex")))
-    return connected_components(verts, chain_stars(net.segments, "va", "vb"), "vertex", "a", "b")
+    tile = F.struct(F.floor(F.col("ax") / 1000.0).cast("long"), F.floor(F.col("ay") / 1000.0).cast("long"))
+    return connected_components(verts, tile_stars(net.segments, tile, "va", "vb"), "vertex", "a", "b")
 
 
 def turn_penalties(net: Network, profile: FootProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -187,17 +189,21 @@ def highway_graph(ex: Extract) -> DataFrame:
     return way_segments(ways, ex.nodes)
 
 
+def _highway_components_of(segs: DataFrame) -> DataFrame:
+    verts = segs.select(F.col("a").alias("node_id")).unionByName(segs.select(F.col("b").alias("node_id")))
+    tile = F.struct(F.floor(F.col("a_lon") / 0.01).cast("long"), F.floor(F.col("a_lat") / 0.01).cast("long"))
+    return connected_components(verts, tile_stars(segs, tile, "a", "b"), "node_id", "a", "b")
+
+
 def highway_components(ex: Extract) -> DataFrame:
     """(node_id, component_id) of the undirected highway street graph; id is the smallest node."""
-    segs = highway_graph(ex)
-    verts = segs.select(F.col("a").alias("node_id")).unionByName(segs.select(F.col("b").alias("node_id")))
-    return connected_components(verts, chain_stars(segs, "a", "b"), "node_id", "a", "b")
+    return _highway_components_of(cut_lineage(highway_graph(ex)))
 
 
 def component_sizes(ex: Extract) -> DataFrame:
     """Per highway component: nodes, segments and summed segment length."""
-    segs = highway_graph(ex)
-    comps = highway_components(ex)
+    segs = cut_lineage(highway_graph(ex))
+    comps = cut_lineage(_highway_components_of(segs))
     n_nodes = comps.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_nodes"))
     seg_stats = (
         segs.join(comps.withColumnRenamed("node_id", "a"), "a")
