@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footreach.functions.geo import DEFAULT_ALBERS, albers_lonlat, circle_ring, round_half_away, with_albers
+from footreach.functions.geo import DEFAULT_ALBERS, albers_lonlat, circle_ring, round_half_away
 from footreach.functions.polygon import ring_signed_area
 from footreach.operators import cleaning, spatial
 from footreach.plans import common
