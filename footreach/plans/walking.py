@@ -23,7 +23,7 @@ from footreach.operators.profile import DEFAULT_PROFILE, FootProfile
 from footreach.operators.routing import route_distances as route_pairs
 from footreach.operators.snapping import snap_points as snap
 from footreach.plans import common
-from footreach.session import cut_lineage, fresh_output_path
+from footreach.session import cut_lineage, fresh_output_path, run_concurrently
 
 
 def materialise(net: Network) -> Network:
@@ -70,7 +70,6 @@ def routed_pairs(
     h = clean_points(houses).select("house_id", "lon", "lat")
     s = clean_points(stops).select("stop_id", "lon", "lat")
     pairs = cut_lineage(candidate_pairs(with_albers(s, p=albers), with_albers(h, p=albers), rule, max_dist, max_cells))
-    comps = cut_lineage(network_components(net))
     ends = (
         h.join(pairs.select("house_id").distinct(), "house_id", "left_semi")
         .select(F.lit("house").alias("kind"), F.col("house_id").alias("id"), "lon", "lat")
@@ -80,7 +79,11 @@ def routed_pairs(
             )
         )
     )
-    snapped = cut_lineage(snap(net, ends, ["kind", "id"], albers=albers))
+    # Components and snapping depend only on the written network: submit them as concurrent jobs.
+    comps, snapped = run_concurrently(
+        lambda: cut_lineage(network_components(net)),
+        lambda: cut_lineage(snap(net, ends, ["kind", "id"], albers=albers)),
+    )
     hs = snapped.where(F.col("kind") == "house").withColumnRenamed("id", "house_id").drop("kind")
     ss = snapped.where(F.col("kind") == "stop").withColumnRenamed("id", "stop_id").drop("kind")
     routes = route_pairs(net, ss, hs, pairs, profile, comps, with_paths=with_paths)

@@ -52,3 +52,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/footreach-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(*jobs):
+    """Run independent Spark jobs from separate driver threads and return their results in order.
+
+    Uses PySpark's ``InheritableThread`` so each thread carries the caller's
+    job-local properties and releases its JVM thread when done. The first
+    exception raised by a job is re-raised here.
+    """
+    from pyspark import InheritableThread
+
+    results: list = [None] * len(jobs)
+    errors: list = [None] * len(jobs)
+
+    def runner(i, fn):
+        try:
+            results[i] = fn()
+        except BaseException as exc:
+            errors[i] = exc
+
+    threads = [InheritableThread(target=runner, args=(i, fn)) for i, fn in enumerate(jobs)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    for exc in errors:
+        if exc is not None:
+            raise exc
+    return results
