@@ -204,3 +204,23 @@ def test_walking_catchment_accounts_for_every_reached_house(spark, data_dir):
     assert sum(r["n_houses"] for r in catch) == len(reached)
     total = sum(r["n_houses"] * r["mean_distance"] for r in catch if r["n_houses"])
     assert abs(total - sum(reached)) < 1e-6 * max(1.0, sum(reached))
+
+
+def test_zero_length_segment_and_repeated_node(spark):
+    m = Map()
+    a, b = m.node(0, 0), m.node(100, 0)
+    twin = 5000  # a second node at (100, 0), joined to b by a zero-length segment
+    m.nodes[(100.0, 0.0001)] = twin
+    c = m.node(200, 0)
+    m.ways.append((900, [a, b, b, twin, c], {"highway": "footway"}))
+    out = run(spark, m, [(0, 0)], [(200, 0)])
+    approx(out, [200.0])
+
+
+def test_way_with_missing_node_is_cut_there(spark):
+    m = Map()
+    m.way([(0, 0), (0, 50)])
+    a, b, c = m.node(0, 0), m.node(100, 0), m.node(200, 0)
+    m.ways.append((901, [a, 424242, b, c], {"highway": "footway"}))  # 424242 is not in the extract
+    approx(run(spark, m, [(0, 0)], [(200, 0)]), [math.inf])
+    approx(run(spark, m, [(100, 0)], [(200, 0)]), [100.0])
