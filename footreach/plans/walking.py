@@ -274,3 +274,38 @@ def walking_catchment(spark: SparkSession, base_dir: str, max_dist: float = 500.
     stops = common.stops(spark, base_dir)
     d = cut_lineage(routed_pairs(common.houses(spark, base_dir), stops, net, "radius", max_dist))
     return responses.stop_catchment(responses.nearest_stop_per_house(d), stops)
+
+
+def walk_time_bands(
+    spark: SparkSession, base_dir: str, max_dist: float = 500.0, profile: FootProfile = DEFAULT_PROFILE
+) -> DataFrame:
+    """Per crop area: houses by walking time to their quickest candidate stop, in 5-minute bands.
+
+    Time is the route's cost (travel time plus signal waits) plus both snap
+    gaps walked at the profile's walking speed. A house inside several areas
+    counts in each; ``n_none`` counts houses with no candidate stop or no route.
+    """
+    net = walking_network(common.extract(spark, base_dir), profile)
+    houses = common.houses(spark, base_dir)
+    d = cut_lineage(routed_pairs(houses, common.stops(spark, base_dir), net, "radius", max_dist, profile))
+    per_m = 3.6 / profile.walking_speed
+    t = F.col("duration_s") + (F.col("stop_snap_m") + F.col("house_snap_m")) * F.lit(per_m)
+    best = d.where(F.col("duration_s").isNotNull()).groupBy("house_id").agg(F.min(t).alias("_s"))
+    areas = common.areas(spark, base_dir).select("area_id", "rings")
+    inside = spatial.polygon_join(areas, clean_points(houses).select("house_id", "lon", "lat"))
+    minutes = F.col("_s") / F.lit(60.0)
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    stats = inside.join(best, "house_id", "left").groupBy("area_id").agg(
+        count_if(minutes < 5).alias("n_0_5"),
+        count_if((minutes >= 5) & (minutes < 10)).alias("n_5_10"),
+        count_if((minutes >= 10) & (minutes < 15)).alias("n_10_15"),
+        count_if(minutes >= 15).alias("n_15_plus"),
+        count_if(F.col("_s").isNull()).alias("n_none"),
+    )
+    cols = ["n_0_5", "n_5_10", "n_10_15", "n_15_plus", "n_none"]
+    return areas.select("area_id").join(stats, "area_id", "left").select(
+        "area_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
+    )

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from footreach.operators.osm import Extract
 from footreach.operators.profile import FootProfile
+from footreach.plans.registers import polygon_join
 from footreach.plans.walking import (
     build_network,
     materialise,
+    walk_time_bands,
     walking_catchment,
     walking_distance,
     walking_distance_compact_of,
@@ -224,3 +226,13 @@ def test_way_with_missing_node_is_cut_there(spark):
     m.ways.append((901, [a, 424242, b, c], {"highway": "footway"}))  # 424242 is not in the extract
     approx(run(spark, m, [(0, 0)], [(200, 0)]), [math.inf])
     approx(run(spark, m, [(100, 0)], [(200, 0)]), [100.0])
+
+
+def test_walk_time_bands_count_every_house_inside_each_area(spark, data_dir):
+    base = str(data_dir / "sf0.001")
+    bands = {r["area_id"]: r for r in walk_time_bands(spark, base).collect()}
+    inside = polygon_join(spark, base).groupBy("area_id").count().collect()
+    per_area = {r["area_id"]: r["count"] for r in inside}
+    for area, r in bands.items():
+        total = r["n_0_5"] + r["n_5_10"] + r["n_10_15"] + r["n_15_plus"] + r["n_none"]
+        assert total == per_area.get(area, 0)
