@@ -21,7 +21,7 @@ from footreach.sources import read_table, write_lines_geojson
 from footreach.sources import schemas
 
 
-def test_projection_reference_values(spark):
+def test_projection_known_values(spark):
     rows = [(105.0, 0.0, 18500000.000, 0.000), (105.0, 52.0, 18500000.000, 5207909.784),
             (83.0, 55.0, 17121823.870, 5767614.683), (-175.0, 66.0, 21364995.449, 8685119.772)]
     df = spark.createDataFrame(rows, "lon double, lat double, ex double, ey double")
@@ -125,6 +125,7 @@ def test_geojson_lines_round_trip(spark):
 
 
 def test_reader_fixes_required_types_and_rejects_missing(spark):
+    # Made-up register rows with a mistyped id and coordinate column.
     path = tempfile.mkdtemp(prefix="footreach-read-") + "/houses"
     spark.createDataFrame([(1, "80.1", 53.5, "x")], "house_id int, lon string, lat double, note string").write.parquet(path)
     df = read_table(spark, path, schemas.HOUSES)

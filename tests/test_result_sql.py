@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from footreach.plans import clusters, extract, profile, reference_sql, reference_sql_names, registers, responses, walking
+from footreach.plans import clusters, extract, profile, result_sql, result_sql_names, registers, responses, walking
 from footreach.streaming import responses_stream
 from tests.helpers import diff, duck_over
 
@@ -20,10 +20,10 @@ def job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", result_sql_names())
 def test_job_matches_sql(spark, data_dir, folder, name):
     base = str(data_dir / folder)
     df = job(name)(spark, base)
     rows = df.collect()
-    duck = duck_over(base).execute(reference_sql(name)).fetchall()
+    duck = duck_over(base).execute(result_sql(name)).fetchall()
     assert diff(rows, duck, df.columns) is None, diff(rows, duck, df.columns)
