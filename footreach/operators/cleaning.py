@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footreach.functions.geo import invalid_point_reason
+from footreach.functions.geo import invalid_point_reason, valid_point
 
 
 def split_points(df: DataFrame, lon: str = "lon", lat: str = "lat") -> tuple[DataFrame, DataFrame]:
     """Split a point table into (usable rows, quarantined rows with a ``reason``).
 
-    Both frames come from one narrow projection of the input, so the split costs
-    no shuffle. Usable rows keep every column unchanged.
+    Both are narrow filters of the input, so the split costs no shuffle. The
+    usable side is a plain conjunction (not null, in range), which the Parquet
+    scan can take as pushed filters. Usable rows keep every column unchanged.
     """
-    tagged = df.withColumn("_reason", invalid_point_reason(F.col(lon), F.col(lat)))
-    valid = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    valid = df.where(valid_point(F.col(lon), F.col(lat)))
+    bad = (
+        df.withColumn("reason", invalid_point_reason(F.col(lon), F.col(lat)))
+        .where(F.col("reason").isNotNull())
+    )
     return valid, bad
 
 

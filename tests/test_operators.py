@@ -191,3 +191,40 @@ def test_search_proves_unreachable_pocket_and_defers_the_rest():
     assert out.loc[10, "resolved"] and pd.isna(out.loc[10, "weight_ms"])
     assert not out.loc[11, "resolved"]
     assert out.loc[12, "resolved"] and out.loc[12, "length_mm"] == 25000
+
+
+def test_approximate_summaries_within_their_error_bounds(spark, data_dir):
+    from footreach.plans import responses as jobs
+
+    base = str(data_dir / "sf0.01")
+    exact = sorted(
+        r["min_distance"]
+        for r in jobs.distance_from_responses(spark, base).collect()
+        if not math.isinf(r["min_distance"])
+    )
+    q = jobs.approx_distance_quantiles(spark, base).collect()[0]
+    n = len(exact)
+    assert q["n"] == n
+    for p, v in ((0.5, q["q50"]), (0.9, q["q90"]), (0.99, q["q99"])):
+        lo = sum(1 for x in exact if x < v)
+        hi = sum(1 for x in exact if x <= v)
+        assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+    pairs = jobs.pair_distances(spark, base)
+    houses = pairs.where(F.col("distance").isNotNull()).select("house_id").distinct().count()
+    stops = pairs.select("stop_id").distinct().count()
+    est = jobs.approx_reach_counts(spark, base).collect()[0]
+    assert abs(est["houses_reached"] - houses) <= 0.05 * houses
+    assert abs(est["stops_used"] - stops) <= 0.05 * stops
+
+
+def test_route_paths_follow_edges(spark, data_dir):
+    from footreach.plans.walking import build_edges, route_paths
+
+    base = str(data_dir / "sf0.001")
+    edges = {(r["src_node"], r["dst_node"]) for r in build_edges(spark, base).collect()}
+    paths = route_paths(spark, base).collect()
+    assert paths
+    for r in paths:
+        p = r["path"] or []
+        assert all((a, b) in edges for a, b in zip(p, p[1:]))
+        assert r["route_m"] >= 0 and r["distance"] >= r["route_m"]
