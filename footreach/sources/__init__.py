@@ -3,6 +3,7 @@
 from footreach.sources.readers import (
     conform,
     read_areas,
+    read_features,
     read_houses,
     read_osm,
     read_responses,
@@ -15,6 +16,7 @@ from footreach.sources.writers import write_features, write_lines_geojson, write
 __all__ = [
     "conform",
     "read_areas",
+    "read_features",
     "read_houses",
     "read_osm",
     "read_responses",

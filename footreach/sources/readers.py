@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footreach.sources import schemas
+from footreach.sources.geopackage import GeoPackagePoints
 
 
 def conform(df: DataFrame, required: T.StructType, name: str = "table") -> DataFrame:
@@ -68,3 +69,32 @@ def read_osm(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame,
         read_table(spark, table_path(base_dir, "osm_ways"), schemas.OSM_WAYS),
         read_table(spark, table_path(base_dir, "osm_relations"), schemas.OSM_RELATIONS),
     )
+
+
+def read_features(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    required: T.StructType | None = None,
+    table: str | None = None,
+    partitions: int = 8,
+) -> DataFrame:
+    """Read a point feature table (houses, stops) from Parquet, JSON, ORC or a GeoPackage table.
+
+    For ``fmt="geopackage"`` the table is read by the partitioned GeoPackage
+    source (rowid ranges decoded on the executors); ``table`` names it.
+    """
+    if fmt == "geopackage":
+        spark.dataSource.register(GeoPackagePoints)
+        df = (
+            spark.read.format("geopackage")
+            .option("table", table or "")
+            .option("partitions", str(partitions))
+            .load(path)
+        )
+    else:
+        reader = spark.read.format(fmt)
+        if fmt == "json" and required is not None:
+            reader = reader.schema(required)
+        df = reader.load(path)
+    return conform(df, required, path) if required is not None else df
