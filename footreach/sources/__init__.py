@@ -3,6 +3,7 @@
 from footreach.sources.readers import (
     conform,
     read_areas,
+    read_areas_geojson,
     read_features,
     read_houses,
     read_osm,
@@ -16,6 +17,7 @@ from footreach.sources.writers import write_features, write_lines_geojson, write
 __all__ = [
     "conform",
     "read_areas",
+    "read_areas_geojson",
     "read_features",
     "read_houses",
     "read_osm",

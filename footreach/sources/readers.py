@@ -98,3 +98,57 @@ def read_features(
             reader = reader.schema(required)
         df = reader.load(path)
     return conform(df, required, path) if required is not None else df
+
+
+# GeoJSON FeatureCollection of crop areas; coordinates are read as nested double arrays.
+_GEOJSON_AREAS = T.StructType(
+    [
+        T.StructField(
+            "features",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("id", T.StringType()),
+                        T.StructField(
+                            "properties",
+                            T.StructType([T.StructField("area_id", T.StringType()), T.StructField("name", T.StringType())]),
+                        ),
+                        T.StructField(
+                            "geometry",
+                            T.StructType(
+                                [
+                                    T.StructField("type", T.StringType()),
+                                    # Polygon: rings of points; MultiPolygon: polygons of rings. Read both as
+                                    # strings first and parse by type, since their nesting depths differ.
+                                    T.StructField("coordinates", T.StringType()),
+                                ]
+                            ),
+                        ),
+                    ]
+                )
+            ),
+        )
+    ]
+)
+
+
+def read_areas_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Crop areas from GeoJSON FeatureCollection files: one row per feature, ``area_id``, ``name``, ``rings``.
+
+    A MultiPolygon's polygons are flattened into one ring list, so even-odd
+    containment over all rings keeps every piece and every hole.
+    """
+    raw = spark.read.schema(_GEOJSON_AREAS).option("multiLine", True).json(path)
+    f = raw.select(F.explode("features").alias("f"))
+    coords = F.col("f.geometry.coordinates")
+    poly = F.from_json(coords, "array<array<array<double>>>")
+    multi = F.from_json(coords, "array<array<array<array<double>>>>")
+    rings = F.when(F.col("f.geometry.type") == "MultiPolygon", F.flatten(multi)).otherwise(poly)
+    as_points = F.transform(
+        rings, lambda ring: F.transform(ring, lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat")))
+    )
+    return f.select(
+        F.coalesce(F.col("f.properties.area_id"), F.col("f.id")).alias("area_id"),
+        F.col("f.properties.name").alias("name"),
+        as_points.alias("rings"),
+    )

@@ -228,3 +228,25 @@ def test_route_paths_follow_edges(spark, data_dir):
         p = r["path"] or []
         assert all((a, b) in edges for a, b in zip(p, p[1:]))
         assert r["route_m"] >= 0 and r["distance"] >= r["route_m"]
+
+
+def test_areas_geojson_round_trip(spark, data_dir):
+    from footreach.sources import read_areas, read_areas_geojson
+
+    areas = read_areas(spark, str(data_dir / "sf0.001" / "areas.parquet")).collect()
+    features = []
+    for r in areas:
+        rings = [[[p["lon"], p["lat"]] for p in ring] for ring in r["rings"]]
+        geometry = {"type": "Polygon", "coordinates": rings}
+        if len(rings) == 2 and r["area_id"].startswith("two_parts"):
+            geometry = {"type": "MultiPolygon", "coordinates": [[rings[0]], [rings[1]]]}
+        features.append({"type": "Feature", "properties": {"area_id": r["area_id"], "name": r["name"]}, "geometry": geometry})
+    path = tempfile.mkdtemp(prefix="footreach-geojson-") + "/areas.geojson"
+    with open(path, "w") as fh:
+        json.dump({"type": "FeatureCollection", "features": features}, fh, indent=1)
+    back = {r["area_id"]: r for r in read_areas_geojson(spark, path).collect()}
+    assert set(back) == {r["area_id"] for r in areas}
+    for r in areas:
+        got = [[(p["lon"], p["lat"]) for p in ring] for ring in back[r["area_id"]]["rings"]]
+        want = [[(p["lon"], p["lat"]) for p in ring] for ring in r["rings"]]
+        assert got == want and back[r["area_id"]]["name"] == r["name"]
