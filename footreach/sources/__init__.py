@@ -12,9 +12,11 @@ from footreach.sources.readers import (
     read_table,
     table_path,
 )
+from footreach.sources.geopackage import GeoPackagePoints, write_geopackage
 from footreach.sources.writers import write_features, write_lines_geojson, write_table
 
 __all__ = [
+    "GeoPackagePoints",
     "conform",
     "read_areas",
     "read_areas_geojson",
@@ -26,6 +28,7 @@ __all__ = [
     "read_table",
     "table_path",
     "write_features",
+    "write_geopackage",
     "write_lines_geojson",
     "write_table",
 ]

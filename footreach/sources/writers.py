@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footreach.sources.geopackage import write_geopackage
+
 
 def write_table(
     df: DataFrame,
@@ -22,8 +24,16 @@ def write_table(
     w.save(path)
 
 
-def write_features(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
-    """Write a feature table (houses, stops, results): Parquet by default, JSON lines on request."""
+def write_features(
+    df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", table: str = "features"
+) -> None:
+    """Write a feature table (houses, stops, results): Parquet by default, JSON lines or GeoPackage on request.
+
+    GeoPackage output is one file per task under ``path`` (see ``write_geopackage``).
+    """
+    if fmt == "geopackage":
+        write_geopackage(df, path, table).write.format("noop").mode("overwrite").save()
+        return
     write_table(df, path, mode=mode, fmt=fmt)
 
 
