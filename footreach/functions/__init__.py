@@ -9,6 +9,7 @@ from footreach.functions.geo import (
     circle_ring,
     haversine_m,
     invalid_point_reason,
+    normalize_crs,
     round_half_away,
     valid_point,
     with_albers,
@@ -35,6 +36,7 @@ __all__ = [
     "haversine_m",
     "invalid_point_reason",
     "literal_map",
+    "normalize_crs",
     "point_in_edges",
     "polygon_bbox",
     "polygon_edges",

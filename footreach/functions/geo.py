@@ -185,3 +185,24 @@ def with_albers(df, lon: str = "lon", lat: str = "lat", p: AlbersParams = DEFAUL
     """Add plane coordinates ``x``, ``y`` to a frame with ``lon``/``lat``."""
     cx, cy = albers_xy(F.col(lon), F.col(lat), p)
     return df.withColumns({x: cx, y: cy})
+
+
+def normalize_crs(df, crs: str | None = None, p: AlbersParams = DEFAULT_ALBERS):
+    """Bring a point table into the working coordinates: ``lon``/``lat`` (WGS84) and plane ``x``/``y``.
+
+    ``crs`` None, ``"EPSG:4326"`` or ``"WGS84"``: ``lon``/``lat`` are given
+    (a missing CRS means WGS84) and ``x``/``y`` are added by the Albers
+    projection. ``"albers"``: ``x``/``y`` are given in that plane and
+    ``lon``/``lat`` are added by the inverse. ``"planar"``: ``x``/``y`` are
+    metres on a local plane, kept as they are, with null ``lon``/``lat``.
+    Any other CRS is refused rather than guessed.
+    """
+    key = (crs or "EPSG:4326").strip().upper()
+    if key in ("EPSG:4326", "WGS84", "WGS 84", "OGC:CRS84"):
+        return with_albers(df, p=p)
+    if key == "ALBERS":
+        lon, lat = albers_lonlat(F.col("x"), F.col("y"), p)
+        return df.withColumns({"lon": lon, "lat": lat})
+    if key == "PLANAR":
+        return df.withColumns({"lon": F.lit(None).cast("double"), "lat": F.lit(None).cast("double")})
+    raise ValueError(f"unsupported coordinate reference system {crs!r}")

@@ -230,3 +230,17 @@ def reach_counts(pairs: DataFrame) -> DataFrame:
         F.approx_count_distinct(F.when(F.col("distance").isNotNull(), F.col("house_id")), 0.01).alias("houses_reached"),
         F.approx_count_distinct("stop_id", 0.01).alias("stops_used"),
     )
+
+
+def merge_partials(*mins: DataFrame) -> DataFrame:
+    """Merge per-house minima computed on separate parts (batches, areas, runs) into one minimum per house.
+
+    The minimum of the parts' minima is the minimum over all their rows, so
+    parts may be merged in any grouping and order.
+    """
+    if not mins:
+        raise ValueError("merge_partials needs at least one part")
+    out = mins[0].select("house_id", "distance")
+    for m in mins[1:]:
+        out = out.unionByName(m.select("house_id", "distance"))
+    return min_per_house(out)

@@ -250,3 +250,29 @@ def test_areas_geojson_round_trip(spark, data_dir):
         got = [[(p["lon"], p["lat"]) for p in ring] for ring in back[r["area_id"]]["rings"]]
         want = [[(p["lon"], p["lat"]) for p in ring] for ring in r["rings"]]
         assert got == want and back[r["area_id"]]["name"] == r["name"]
+
+
+def test_normalize_crs_round_trips_and_refuses_unknown(spark):
+    from footreach.functions import normalize_crs
+
+    pts = spark.createDataFrame([(1, 83.0, 55.0), (2, 80.1234567, 53.5)], "id long, lon double, lat double")
+    xy = normalize_crs(pts)
+    back = normalize_crs(xy.select("id", "x", "y"), "albers").collect()
+    want = {r["id"]: r for r in pts.collect()}
+    for r in back:
+        assert abs(r["lon"] - want[r["id"]]["lon"]) < 1e-7 and abs(r["lat"] - want[r["id"]]["lat"]) < 1e-7
+    planar = normalize_crs(spark.createDataFrame([(1, 10.0, 20.0)], "id long, x double, y double"), "planar").collect()[0]
+    assert (planar["x"], planar["y"], planar["lon"]) == (10.0, 20.0, None)
+    with pytest.raises(ValueError):
+        normalize_crs(pts, "EPSG:3857")
+
+
+def test_merge_partials_equals_overall_minimum(spark, data_dir):
+    from footreach.operators.responses import merge_partials, min_per_house
+    from footreach.plans import responses as jobs
+
+    pairs = jobs.pair_distances(spark, str(data_dir / "sf0.01"))
+    parts = [min_per_house(pairs.where(F.col("batch_id") % 3 == k)) for k in range(3)]
+    merged = {r["house_id"]: r["distance"] for r in merge_partials(*parts).collect()}
+    whole = {r["house_id"]: r["distance"] for r in min_per_house(pairs).collect()}
+    assert merged == whole
