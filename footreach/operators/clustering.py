@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footreach.operators.components import connected_components
+from footreach.operators.components import connected_components, tile_stars
 from footreach.operators.spatial import radius_join, self_radius_pairs
 
 RANK_BUCKET = 4096
@@ -21,8 +21,13 @@ RANK_BUCKET = 4096
 
 def cluster_stops(stops_xy: DataFrame, max_dist: float = 500.0) -> DataFrame:
     """(stop_id, cluster_id): components of the link 'plane distance <= 2/3 * max_dist'."""
-    links = self_radius_pairs(stops_xy, 2.0 * max_dist / 3.0)
-    comps = connected_components(stops_xy.select(F.col("stop_id").alias("node_id")), links, "node_id", "a", "b")
+    links = self_radius_pairs(stops_xy, 2.0 * max_dist / 3.0).join(
+        stops_xy.select(F.col("stop_id").alias("a"), F.col("x").alias("_ax"), F.col("y").alias("_ay")), "a"
+    )
+    tile = F.struct(F.floor(F.col("_ax") / 2000.0).cast("long"), F.floor(F.col("_ay") / 2000.0).cast("long"))
+    comps = connected_components(
+        stops_xy.select(F.col("stop_id").alias("node_id")), tile_stars(links, tile), "node_id", "a", "b"
+    )
     return comps.select(F.col("node_id").alias("stop_id"), F.col("component_id").alias("cluster_id"))
 
 
