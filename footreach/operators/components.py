@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,8 +45,6 @@ def chain_stars(segments: DataFrame, u: str, v: str, way: str = "way_id", pos: s
 
 def _tile_union_find(pdf):
     """Components of one tile's edges: every vertex paired with its local component's smallest vertex."""
-    import pandas as pd
-
     parent: dict[int, int] = {}
 
     def find(x: int) -> int:

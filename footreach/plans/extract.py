@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footreach.operators import network, osm
 from footreach.plans import common
+from footreach.session import fresh_output_path
 
 DEFAULT_AREA = "lshape_003"
 
@@ -45,6 +46,7 @@ def filter_osm_by_tag(spark: SparkSession, base_dir: str, key: str = "highway")
 
 
 def cropped_filtered_extract(spark: SparkSession, base_dir: str, area_id: str = DEFAULT_AREA) -> osm.Extract:
+    """The current extract cut to one area, then reduced to highway objects and what they refer to."""
     ex = common.extract(spark, base_dir)
     return osm.filter_extract_by_tag(osm.crop_extract(ex, _area(spark, base_dir, area_id)), "highway")
 
@@ -62,8 +64,6 @@ def write_extract(ex: osm.Extract, path: str, area_id: str) -> None:
 
 def crop_and_filter_extract(spark: SparkSession, base_dir: str, area_id: str = DEFAULT_AREA) -> DataFrame:
     """The map preparation job: crop to an area, keep highway objects, write the smaller extract."""
-    from footreach.session import fresh_output_path
-
     path = fresh_output_path(spark, "extracts")
     write_extract(cropped_filtered_extract(spark, base_dir, area_id), path, area_id)
     return spark.read.parquet(path).where(F.col("area_id") == area_id).select("kind", "id", "tags")
