@@ -276,3 +276,18 @@ def test_merge_partials_equals_overall_minimum(spark, data_dir):
     merged = {r["house_id"]: r["distance"] for r in merge_partials(*parts).collect()}
     whole = {r["house_id"]: r["distance"] for r in min_per_house(pairs).collect()}
     assert merged == whole
+
+
+def test_networks_by_area_match_one_area_at_a_time(spark, data_dir):
+    from footreach.operators.network import build_network
+    from footreach.plans.extract import cropped_filtered_extract
+
+    base = str(data_dir / "sf0.01")
+    areas = common.areas(spark, base).select("area_id", "rings")
+    together = networks_by_area(common.extract(spark, base), areas)
+    cols = ["way_id", "pos", "va", "vb", "length_mm", "fwd", "bwd"]
+    for area in ["lshape_003", "holed_008", "two_parts", "open_ring"]:
+        alone = build_network(cropped_filtered_extract(spark, base, area))
+        want = sorted(tuple(r) for r in alone.segments.select(*cols).collect())
+        got = sorted(tuple(r) for r in together.segments.where(F.col("area_id") == area).select(*cols).collect())
+        assert got == want, area
