@@ -291,3 +291,23 @@ def test_networks_by_area_match_one_area_at_a_time(spark, data_dir):
         want = sorted(tuple(r) for r in alone.segments.select(*cols).collect())
         got = sorted(tuple(r) for r in together.segments.where(F.col("area_id") == area).select(*cols).collect())
         assert got == want, area
+
+
+def test_turn_penalties_pair_every_in_edge_with_every_out_edge(spark, data_dir):
+    from collections import Counter
+
+    from footreach.operators.network import turn_penalties
+
+    base = str(data_dir / "sf0.001")
+    net = walking_network(common.extract(spark, base))
+    edges = net.edges.select("src", "dst", "way_id", "pos", "forward", "src_signal").collect()
+    indeg = Counter(e["dst"] for e in edges)
+    outdeg = Counter(e["src"] for e in edges)
+    signal = {e["src"] for e in edges if e["src_signal"]}
+    turns = turn_penalties(net).collect()
+    assert len(turns) == sum(indeg[v] * outdeg[v] for v in indeg)
+    for t in turns:
+        f, g = t["from_edge"], t["to_edge"]
+        u_turn = (f["way_id"], f["pos"]) == (g["way_id"], g["pos"]) and f["forward"] != g["forward"]
+        assert t["is_u_turn"] == u_turn
+        assert t["penalty_ms"] == (2000 if (t["via"] in signal or u_turn) else 0)
