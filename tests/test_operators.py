@@ -348,3 +348,19 @@ def test_routes_with_neighbourhoods_equal_whole_graph_search(spark, data_dir, fo
     assert got.keys() == whole.keys()
     for k, v in whole.items():
         assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-9, (k, got[k], v)
+
+
+def test_apply_profile_swaps_rules_as_a_unit(spark, data_dir):
+    from footreach.operators.profile import FootProfile
+    from footreach.plans.profile import apply_profile
+
+    base = str(data_dir / "sf0.01")
+    ways = {r["way_id"]: r["tags"] for r in common.extract(spark, base).ways.select("way_id", "tags").collect()}
+    default = {r["way_id"]: r for r in apply_profile(spark, base, FootProfile()).collect()}
+    variant = {r["way_id"]: r for r in apply_profile(spark, base).collect()}
+    cycleways = {w for w, t in ways.items() if t.get("highway") == "cycleway" and not any(k in t for k in ("foot", "access"))}
+    assert cycleways and cycleways.isdisjoint(default) and cycleways <= set(variant)
+    for w in cycleways:
+        assert variant[w]["rated"] and variant[w]["weight_per_m"] == 2.0
+    for w, r in default.items():
+        assert not r["rated"] and abs(r["weight_per_m"] - 3.6 / r["speed_kmh"]) < 1e-12
