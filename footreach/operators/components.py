@@ -1,83 +1,77 @@
-"""Connected components of a large undirected graph with DataFrame operations.
-
-Alternating large-star and small-star steps (Kiveris et al., *Connected
-Components in MapReduce and Beyond*, SoCC 2014) turn the edge set into a forest
-of stars whose centres are the smallest ids of their components. Each step's
-per-node minimum is a partial aggregate joined back on the node, so a centre
-of very high degree is combined map-side and its join can be split by AQE;
-no component is ever gathered into one task. The edge set is checkpointed every round so lineage stays short
-and a lost executor only costs one round.
+"""Connected components of a large undirected graph.
+
+Every task first reduces its own part of the edges to stars, whose centres are the smallest ids of the
+pieces it sees. Alternating large-star and small-star steps (Kiveris et al., *Connected Components in
+MapReduce and Beyond*, SoCC 2014) then join the pieces. Each step writes the smallest neighbour of every
+node to a table before it joins that table to the edges: both sides of the join are then plain tables,
+so adaptive execution can split a centre that has a large part of all edges over many tasks. Every table
+is written to the checkpoint folder, so a lost executor costs one step.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footreach.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
+#: Edges that a task holds before it reduces them to stars.
+HELD_EDGES = 4_000_000
 
-def chain_stars(segments: DataFrame, u: str, v: str, way: str = "way_id", pos: str = "pos") -> DataFrame:
-    """Edges (a, b) that join every vertex of each unbroken chain of a way's segments to the chain's smallest vertex.
 
-    Consecutive segments of a way share a vertex unless a node is missing or
-    has been split (a barrier copy), so each unbroken run is one connected
-    chain. Replacing the chain by a star keeps the components and cuts the
-    graph's diameter from segments to ways. One window, partitioned by way.
-    """
-    w = Window.partitionBy(way).orderBy(pos)
-    prev_pos, prev_v = F.lag(pos).over(w), F.lag(v).over(w)
-    starts = prev_pos.isNull() | (prev_pos != F.col(pos) - 1) | (prev_v != F.col(u))
-    pieces = segments.select(way, pos, u, v, starts.cast("int").alias("_start")).withColumn(
-        "_piece", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    m = F.min(F.least(F.col(u), F.col(v))).over(Window.partitionBy(way, "_piece"))
-    stars = pieces.select(F.col(u).alias("x"), F.col(v).alias("y"), m.alias("m"))
-    return stars.select(F.col("x").alias("a"), F.col("m").alias("b")).unionByName(
-        stars.select(F.col("y").alias("a"), F.col("m").alias("b"))
-    )
+def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes of the edges ``a[i] - b[i]`` and the smallest node of each one's component."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(nodes))
+    while True:
+        open_edges = root[a] != root[b]
+        if not open_edges.any():
+            return nodes, nodes[root]
+        a, b = a[open_edges], b[open_edges]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
 
 
-def _tile_union_find(pdf):
-    """Components of one tile's edges: every vertex paired with its local component's smallest vertex."""
-    parent: dict[int, int] = {}
+def _stars_of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
 
-    def find(x: int) -> int:
-        root = x
-        while parent.get(root, root) != root:
-            root = parent[root]
-        while parent.get(x, x) != root:
-            parent[x], x = root, parent[x]
-        return root
+    def reduced() -> tuple[np.ndarray, np.ndarray]:
+        nodes, low = local_components(*(np.concatenate(x) for x in zip(*held)))
+        return nodes[nodes != low], low[nodes != low]
 
-    for a, b in zip(pdf["a"].tolist(), pdf["b"].tolist()):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-        else:
-            parent.setdefault(a, a)
-    verts = list(parent)
-    return pd.DataFrame({"a": verts, "b": [find(v) for v in verts]})
+    for batch in batches:
+        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        size += len(batch)
+        if size > HELD_EDGES:
+            held = [reduced()]
+            size = len(held[0][0])
+    if held:
+        nodes, low = reduced()
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(low, pa.int64())], names=["a", "b"])
 
 
-def tile_stars(edges: DataFrame, tile: F.Column, a: str = "a", b: str = "b") -> DataFrame:
-    """Edges (a, b) joining each vertex to the smallest vertex of its component within one spatial tile.
+def part_stars(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Edges (a, b) that join each node to the smallest node of its component within one partition.
 
-    Edges are grouped by ``tile`` (a grid cell of one end); each group is one
-    tile's edges, bounded by map density, and union-find runs on it. Local
-    components are parts of global ones, so the components do not change,
-    while the rounds left to the global steps only have to join tiles.
+    The components of the whole graph stay the same. Edges with a null end are left out.
     """
-    return (
-        edges.select(tile.alias("_tile"), F.col(a).alias("a"), F.col(b).alias("b"))
-        .groupBy("_tile")
-        .applyInPandas(_tile_union_find, "a long, b long")
-    )
+    whole = edges.select(F.col(a).cast("bigint").alias("a"), F.col(b).cast("bigint").alias("b")).dropna()
+    return whole.mapInArrow(_stars_of_part, "a bigint, b bigint")
+
+
+def tile_stars(edges: DataFrame, tile: F.Column, a: str = "a", b: str = "b") -> DataFrame:
+    """``part_stars`` of edges dealt out by ``tile``, so that neighbouring edges meet in one task."""
+    return part_stars(edges.select(tile.alias("_tile"), F.col(a).alias("a"), F.col(b).alias("b")).repartition("_tile"))
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -88,18 +82,18 @@ def _both_ways(e: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     d = _both_ways(e)
-    m = d.groupBy("u").agg(F.min("v").alias("_mv"))
+    m = cut_lineage(d.groupBy("u").agg(F.min("v").alias("m")))
     return (
         d.where(F.col("v") > F.col("u"))
         .join(m, "u")
-        .select(F.col("v").alias("a"), F.least(F.col("u"), F.col("_mv")).alias("b"))
+        .select(F.col("v").alias("a"), F.least("u", "m").alias("b"))
         .where(F.col("a") != F.col("b"))
     )
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     d = _both_ways(e).where(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
+    m = cut_lineage(d.groupBy("u").agg(F.min("v").alias("m")))
     out = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
         m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     )
@@ -120,6 +114,20 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
+def component_stars(edges: DataFrame, src: str = "a", dst: str = "b", max_rounds: int = 200) -> DataFrame:
+    """(a, b) for every node ``a`` that is not the smallest node ``b`` of its component.
+
+    ``edges`` may be directed, repeated or contain self-loops; direction is ignored.
+    """
+    e = cut_lineage(part_stars(edges, src, dst))
+    for rounds in range(max_rounds):
+        if _is_star_forest(e):
+            log.info("component_stars: converged after %d rounds", rounds)
+            return e
+        e = cut_lineage(_small_star(cut_lineage(_large_star(e))))
+    raise RuntimeError("component_stars: no convergence within the round limit")
+
+
 def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
@@ -130,22 +138,9 @@ def connected_components(
 ) -> DataFrame:
     """(vertex, component_id) for every vertex; the id is the smallest vertex of its component.
 
-    ``edges`` may be directed, repeated or contain self-loops; direction is
-    ignored. Vertices without edges form their own components.
+    Vertices without edges form their own components.
     """
-    e = (
-        edges.select(F.least(src, dst).alias("b"), F.greatest(src, dst).alias("a"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    e = cut_lineage(e)
-    for rounds in range(1, max_rounds + 1):
-        e = cut_lineage(_small_star(_large_star(e)))
-        if _is_star_forest(e):
-            log.info("connected_components: converged after %d rounds", rounds)
-            break
-    else:
-        raise RuntimeError("connected_components: no convergence within the round limit")
+    e = component_stars(edges, src, dst, max_rounds)
     return (
         vertices.select(F.col(vertex)).distinct()
         .join(e.select(F.col("a").alias(vertex), F.col("b").alias("component_id")), vertex, "left")
