@@ -27,7 +27,7 @@ from footreach.llm.words import list_array, rolling_hashes, slices, split_words,
 from footreach.session import cut_lineage
 
 #: Words that a task compares before it sends their hashes on; bounds its memory.
-HELD_WORDS = 2_000_000
+HELD_WORDS = 1_000_000
 
 #: Found runs are broadcast to the documents up to this size; beyond it, both sides are shuffled by document.
 BROADCAST_BYTES = 64 << 20
@@ -225,9 +225,29 @@ def find_repeats(docs: DataFrame, window: int, shards: int) -> DataFrame:
     return _exchange(docs, prepare, settle, np.uint64, shards)
 
 
-def _by_document(runs: DataFrame) -> DataFrame:
+def _merged(slack: int):
+    """A column function that joins runs of a document which overlap or have at most ``slack`` places between them."""
+
+    @F.arrow_udf("array<struct<first:bigint,last:bigint>>")
+    def merge(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten()
+        doc = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        first, last = (flat.field(k).to_numpy() for k in (0, 1))
+        order = np.lexsort((first, doc))
+        doc, first, last = doc[order], first[order], last[order]
+        reach = np.maximum.accumulate(last + (doc << 32)) - (doc << 32)
+        new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (first[1:] > reach[:-1] + slack + 1)])[: len(doc)]
+        ends = np.concatenate([new[1:], [True]])[: len(doc)]
+        runs = pa.StructArray.from_arrays([pa.array(first[new]), pa.array(reach[ends])], ["first", "last"])
+        return list_array(np.concatenate([[0], np.cumsum(np.bincount(doc[new], minlength=len(lists)))]), runs)
+
+    return merge
+
+
+def _by_document(runs: DataFrame, slack: int = 0) -> DataFrame:
     """All runs of each document in one array, written to a table and broadcast if it is small."""
-    table = cut_lineage(runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
+    gathered = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    table = cut_lineage(gathered.select("doc_id", _merged(slack)("runs").alias("runs")))
     size = table.agg(F.sum(F.size("runs") * 16 + 64)).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
@@ -270,7 +290,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     usable = texts.where("doc_id is not null and text is not null")
-    anchors = _by_document(find_anchors(usable, window, shards))
+    anchors = _by_document(find_anchors(usable, window, shards), window // 2)
     repeats = _by_document(find_repeats(usable.join(anchors, "doc_id"), window, shards))
     made = texts.join(repeats, "doc_id", "left").select("doc_id", _without_runs(window)("text", "runs").alias("r"))
     return made.select("doc_id", "r.*")
