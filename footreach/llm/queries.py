@@ -15,12 +15,16 @@ BYTE_TOKENIZER, PACKING_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 ADDRESS_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
+def _of_kinds(*kinds: str):
+    return lambda span: span["kind"].isin(*kinds)
+
+
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: how many of the main kinds, and where."""
     found = secret_scan.find_secrets(read(spark, base_dir, "documents"))
     main = ("assign", "access", "hex")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in main]
-    of_main = F.filter("spans", lambda s: s["kind"].isin(*main))
+    counts = [F.size(F.filter("spans", _of_kinds(kind))).cast("bigint").alias(f"n_{kind}") for kind in main]
+    of_main = F.filter("spans", _of_kinds(*main))
     spans = secret_scan.spans_text
     return found.select("doc_id", *counts, F.sha2(spans(of_main), 256).alias("base_sha256"), spans(F.col("spans")).alias("spans"))
 
