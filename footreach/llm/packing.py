@@ -15,13 +15,19 @@ Spark ranks the pieces within their length and computes every piece's place from
 
 from __future__ import annotations
 
+import json
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from footreach.llm.words import list_array, slices, spread, word_table
 from footreach.session import cut_lineage
@@ -29,55 +35,101 @@ from footreach.session import cut_lineage
 PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 IDS = "array<int>"
 
-#: Encoded words that a worker remembers before it starts afresh; bounds its memory, not the result.
-REMEMBERED = 300_000
+#: Encoded parts of words that a worker remembers before it starts afresh; bounds its memory, not the result.
+REMEMBERED = 500_000
+
+#: Bytes of text encoded at once; more text repeats more of its words.
+SLICE = 4 << 20
+
+#: How the tokenizer cuts words, in lower case, into parts that it encodes one by one.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that never joins text across white space.
+    """Token ids of whole texts from a lower-case tokenizer with word ends, which drops white space.
 
-    Every distinct word of a slice of texts is encoded once and its ids are copied to each place.
+    Texts consist of the same words again and again, and words of the same parts. Each part is encoded
+    once, many in one call, and told from the next by the end mark of its last token.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, np.ndarray] = {}
+        mark = json.loads(definition)["model"]["end_of_word_suffix"]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
+        self.cut = regex.compile(PARTS + r"|\n").findall
+        self.unusual = regex.compile("[\u03a3\U00010000-\U0010ffff]").search
+        self.forget()
+
+    def forget(self) -> None:
+        # The line feed that ends a word has number 0 and no ids.
+        self.known = {"\n": 0}
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def parts(self, words: pa.Array) -> list[str]:
+        """The parts of all words, with a line feed after each word.
+
+        Words are cut together. Where case or composition need more than a look at single letters, or a
+        special token occurs, each word is left whole for the tokenizer to cut.
+        """
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py() + "\n"
+        plain = text.isascii() or not self.unusual(text) and unicodedata.is_normalized("NFC", text)
+        if plain and not any(s in text for s in self.special):
+            return self.cut(text.lower())
+        return [part for word in text.split("\n")[:-1] for part in (word, "\n")]
+
+    def learn(self, new: list[str]) -> None:
+        made = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self.is_end[made]) + 1
+        sizes = np.diff(ends, prepend=0)
+        if any(len(self.cut(p)) != 1 for p in new):
+            each = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            made, sizes = np.concatenate(each), np.array([len(e) for e in each])
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, made])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """``offsets`` and ``ids``; each text's ids are followed by ``end_id``."""
         bounds, codes, distinct = word_table(texts)
-        words = distinct.to_pylist()
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = words
-        for word, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(made.ids, np.uint32)
-        each = [self.known[w] for w in words]
-        sizes = np.array([len(x) for x in each], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        pool = np.concatenate([*each, np.zeros(0, np.uint32)])
-        lengths = sizes[codes]
+        flat = self.parts(distinct) if len(distinct) else []
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        new = list(dict.fromkeys(p for p in flat if p not in self.known))
+        if new:
+            self.learn(new)
+        number = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        # Ids of each distinct word, then of each word in its place.
+        pool = self.ids[spread(self.starts[number], self.sizes[number])]
+        inside = np.concatenate([[0], np.cumsum(self.sizes[number])[number == 0]])
+        lengths = np.diff(inside)[codes]
         edges = np.concatenate([[0], np.cumsum(lengths)])[bounds] + np.arange(len(bounds))
         ids = np.full(int(edges[-1]), end_id, np.uint32)
         within = np.ones(len(ids), bool)
         within[edges[1:] - 1] = False
-        ids[within] = pool[spread(starts[codes], lengths)]
+        ids[within] = pool[spread(inside[:-1][codes], lengths)]
         return edges, ids
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 def tokens(definition: str, end_id: int = 0):
     """A column function: text to the ids of its tokens and ``end_id`` (null: an empty text)."""
 
     @F.arrow_udf(IDS)
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordTokenizer(definition)
+        words = word_tokenizer(definition)
         for texts in batches:
-            parts = [words.encode(part.fill_null(""), end_id) for part in slices(texts)]
+            parts = [words.encode(part.fill_null(""), end_id) for part in slices(texts, SLICE)]
             made = [list_array(edges, pa.array(ids.view(np.int32))) for edges, ids in parts]
             yield pa.concat_arrays(made) if made else pa.array([], pa.list_(pa.int32()))
 
@@ -103,9 +155,9 @@ def measured_pieces(definition: str, capacity: int, end_id: int = 0):
 
     @F.arrow_udf(PIECE)
     def pieces_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordTokenizer(definition)
+        words = word_tokenizer(definition)
         for texts in batches:
-            yield pa.concat_arrays([measure(words, p.fill_null("")) for p in slices(texts)] or [measure(words, texts)])
+            yield pa.concat_arrays([measure(words, p.fill_null("")) for p in slices(texts, SLICE)] or [measure(words, texts)])
 
     return pieces_of
 
