@@ -32,6 +32,9 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
+#: Bytes of text compared at once; more text repeats more of its words.
+SLICE = 4 << 20
+
 #: Names of files that license their whole directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
@@ -95,7 +98,7 @@ def term_frequencies(files: DataFrame, templates=TEMPLATES) -> tuple[dict[str, i
         found: dict[str, int] = {}
         files = 0
         for batch in batches:
-            for texts in slices(batch.column(0)):
+            for texts in slices(batch.column(0), SLICE):
                 offsets, codes, distinct = word_table(texts.fill_null(""))
                 names = [terms(w) for w in distinct.to_pylist()]
                 number = {t: i for i, t in enumerate(wanted)}
@@ -127,7 +130,7 @@ def find_licences(files: DataFrame, least: float = 0.7, templates=TEMPLATES) ->
         names = np.array(known.names, object)
         for texts in batches:
             out = []
-            for part in [*slices(texts)] or [texts]:
+            for part in [*slices(texts, SLICE)] or [texts]:
                 score, which = known.best(part.fill_null(""))
                 none = score < least
                 columns = [pa.array(names[which], pa.string(), mask=none), pa.array(score, mask=none)]

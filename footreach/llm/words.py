@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 SPACES = " \t\n\x0b\x0c\r"
 
 
-def slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
     """Cut an array into runs of rows of about ``limit`` bytes, so that derived arrays stay small.
 
     A row is never split; one longer than the limit makes a run of its own.
