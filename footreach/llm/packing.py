@@ -36,10 +36,10 @@ PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 IDS = "array<int>"
 
 #: Encoded parts of words that a worker remembers before it starts afresh; bounds its memory, not the result.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 #: Bytes of text encoded at once; more text repeats more of its words.
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 #: How the tokenizer cuts words, in lower case, into parts that it encodes one by one.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

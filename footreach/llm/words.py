@@ -24,6 +24,7 @@ def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def by_slice(batches: Iterator[pa.Array], work: Callable[[pa.Array], pa.Array], empty: pa.DataType) -> Iterator[pa.Array]:
