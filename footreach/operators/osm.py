@@ -27,15 +27,11 @@ class Extract(NamedTuple):
 def latest(df: DataFrame, key: str, version: str = "version") -> DataFrame:
     """One row per ``key``: the row with the highest ``version``, columns unchanged.
 
-    Rows that share key and version are copies, so any of them may win.
-    ``max_by`` runs as partial + final aggregation.
+    Rows that share key and version are copies, so any of them may win. Every column is an aggregate of
+    its own: those that a query does not use are neither read nor shuffled.
     """
-    cols = df.columns
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(version)).alias("_r"))
-        .select(*[F.col("_r")[c].alias(c) for c in cols])
-    )
+    newest = [F.max_by(F.col(f"`{c}`"), F.col(version)).alias(c) for c in df.columns if c != key]
+    return df.groupBy(key).agg(*newest).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def latest_nodes(nodes: DataFrame) -> DataFrame:

@@ -91,8 +91,8 @@ def snap_points(
         F.min(F.least("ax", "bx")), F.min(F.least("ay", "by")), F.max(F.greatest("ax", "bx")), F.max(F.greatest("ay", "by")),
         F.count(F.lit(1)),
     ).first()
-    if box is None or box[4] == 0:
-        return points.limit(0).select(*keys)
+    if box[4] == 0:
+        points, box = points.limit(0), (0, 0, 0, 0)
     x0, y0, x1, y1 = (float(v) for v in box[:4])
     qlon, qlat = round_half_away(F.col("lon")), round_half_away(F.col("lat"))
     px, py = albers_xy(F.col("plon"), F.col("plat"), albers)

@@ -133,13 +133,15 @@ _GEOJSON_AREAS = T.StructType(
 
 
 def read_areas_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Crop areas from GeoJSON FeatureCollection files: one row per feature, ``area_id``, ``name``, ``rings``.
+    """Crop areas from GeoJSON files, a FeatureCollection or one Feature each: one row per feature, ``area_id``, ``name``, ``rings``.
 
     A MultiPolygon's polygons are flattened into one ring list, so even-odd
     containment over all rings keeps every piece and every hole.
     """
-    raw = spark.read.schema(_GEOJSON_AREAS).option("multiLine", True).json(path)
-    f = raw.select(F.explode("features").alias("f"))
+    feature = _GEOJSON_AREAS["features"].dataType.elementType
+    raw = spark.read.schema(T.StructType(_GEOJSON_AREAS.fields + feature.fields)).option("multiLine", True).json(path)
+    alone = F.when(F.col("geometry").isNotNull(), F.array(F.struct(*feature.names)))
+    f = raw.select(F.explode(F.coalesce("features", alone)).alias("f"))
     coords = F.col("f.geometry.coordinates")
     poly = F.from_json(coords, "array<array<array<double>>>")
     multi = F.from_json(coords, "array<array<array<array<double>>>>")

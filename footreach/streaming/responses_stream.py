@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from footreach.operators import responses
 from footreach.plans import common
 from footreach.session import fresh_output_path
-from footreach.sources.readers import conform
+from footreach.sources.readers import conform, table_path
 from footreach.sources.schemas import ROUTER_RESPONSES
 
 DEFAULT_BUCKETS = 64
@@ -193,13 +193,14 @@ def current_result(spark: SparkSession, houses: DataFrame, state_dir: str) -> Da
 
 
 def stream_distance_from_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the folder's router log into an up-to-date per-house result and return its final state."""
+    """Stream the folder's router log, one file or a folder of files, into an up-to-date per-house result and return its final state."""
     root = fresh_output_path(spark, "stream_distance")
+    # A file source takes a single file only from a pattern; this one matches the table's exact name.
+    log = table_path(base_dir, "router_responses").removesuffix("t") + "[t]"
     return maintain_min_distance(
         spark,
-        base_dir,
+        log,
         common.houses(spark, base_dir),
         f"{root}/state",
         f"{root}/checkpoint",
-        file_glob="router_responses.parquet",
     )
