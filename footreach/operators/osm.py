@@ -183,6 +183,49 @@ def filter_extract_by_tag(ex: Extract, key: str = "highway") -> Extract:
     return Extract(kept_nodes, kept_ways, kept_rels)
 
 
+def area_objects(ex: Extract, areas: DataFrame, key: str = "highway") -> DataFrame:
+    """(area_id, kind, id) of what ``crop_extract`` and then ``filter_extract_by_tag`` leave for each area.
+
+    All areas are handled in one pass: nodes are matched to areas by a grid join, and every later step
+    carries ``area_id`` in its keys.
+    """
+    inside = polygon_join(areas, ex.nodes.select("node_id", "lon", "lat"), "area_id", "node_id")
+    refs = way_refs(ex.ways).select("way_id", "node_id")
+    ways = refs.join(inside, "node_id").select("area_id", "way_id").distinct()
+    nodes = inside.unionByName(refs.join(ways, "way_id").select("area_id", "node_id")).distinct()
+    members = _member_refs(ex.relations)
+    cropped = nodes.select("area_id", F.lit("node").alias("type"), F.col("node_id").alias("ref")).unionByName(
+        ways.select("area_id", F.lit("way").alias("type"), F.col("way_id").alias("ref"))
+    )
+    keyed = ex.relations.where(F.map_contains_key("tags", F.lit(key))).select("relation_id")
+    # Members of relations with the key that lie in the area: they keep the relation there, and it keeps them.
+    found = members.join(keyed, "relation_id", "left_semi").join(cropped, ["type", "ref"]).select("area_id", "relation_id", "type", "ref")
+    with_key = ways.join(ex.ways.where(F.map_contains_key("tags", F.lit(key))).select("way_id"), "way_id", "left_semi")
+    kept_ways = with_key.unionByName(found.where("type = 'way'").select("area_id", F.col("ref").alias("way_id"))).distinct()
+    kept_nodes = (
+        refs.join(kept_ways, "way_id").select("area_id", "node_id")
+        .unionByName(found.where("type = 'node'").select("area_id", F.col("ref").alias("node_id")))
+        .distinct()
+        .join(ex.nodes.select("node_id"), "node_id", "left_semi")
+    )
+    return (
+        kept_nodes.select("area_id", F.lit("node").alias("kind"), F.col("node_id").alias("id"))
+        .unionByName(kept_ways.select("area_id", F.lit("way").alias("kind"), F.col("way_id").alias("id")))
+        .unionByName(found.select("area_id", F.lit("relation").alias("kind"), F.col("relation_id").alias("id")).distinct())
+    )
+
+
+def object_rows(ex: Extract) -> DataFrame:
+    """Every object with all that a later job needs; columns of another kind are null."""
+    columns = ("lon", "lat", "node_ids", "members", "tags", "version")
+    made = None
+    for kind, table in (("node", ex.nodes), ("way", ex.ways), ("relation", ex.relations)):
+        own = [c for c in columns if c in table.columns]
+        rows = table.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), *own)
+        made = rows if made is None else made.unionByName(rows, allowMissingColumns=True)
+    return made.select("kind", "id", *columns)
+
+
 def object_list(ex: Extract, with_tags: bool = False) -> DataFrame:
     """(kind, id[, tags]) for every object of an extract."""
     extra: list[Column] = [F.col("tags")] if with_tags else []

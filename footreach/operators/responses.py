@@ -137,10 +137,6 @@ def pair_distances(used: DataFrame) -> DataFrame:
     ).withColumn("distance", F.col("route_m") + F.col("stop_snap_m") + F.col("house_snap_m"))
 
 
-def pairs_from_log(log: DataFrame) -> DataFrame:
-    return pair_distances(used_responses(validate_responses(log)))
-
-
 def min_per_house(pairs: DataFrame) -> DataFrame:
     """Least non-null distance per house (null when all are null); the winning stop is dropped."""
     return pairs.groupBy("house_id").agg(F.min("distance").alias("distance"))
@@ -166,6 +162,28 @@ def stop_catchment(nearest: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def closure_impact(pairs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per stop: the houses that use it, how many have no other stop, and how much further the rest would walk.
+
+    ``pairs`` is read twice, so it should be a written table. ``mean_extra_m`` is null when no house has
+    another stop to go to.
+    """
+    nearest = nearest_stop_per_house(pairs)
+    other = (
+        pairs.where(F.col("distance").isNotNull())
+        .join(nearest.select("house_id", F.col("stop_id").alias("_used")), "house_id")
+        .where(F.col("stop_id") != F.col("_used"))
+        .groupBy("house_id")
+        .agg(F.min("distance").alias("_next"))
+    )
+    cost = nearest.join(other, "house_id", "left").groupBy("stop_id").agg(
+        F.count(F.lit(1)).alias("n_houses"),
+        F.count_if(F.col("_next").isNull()).alias("n_cut_off"),
+        F.avg(F.col("_next") - F.col("distance")).alias("mean_extra_m"),
+    )
+    return stops.select("stop_id").join(cost, "stop_id", "left").fillna(0, ["n_houses", "n_cut_off"])
+
+
 def attach_min_distance(houses: DataFrame, mins: DataFrame, col: str = "min_distance") -> DataFrame:
     """Every house with its least distance; a house without one gets +Infinity."""
     return houses.join(mins.select("house_id", F.col("distance").alias("_d")), "house_id", "left").select(

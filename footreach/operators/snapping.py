@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footreach.functions.geo import DEFAULT_ALBERS, AlbersParams, albers_xy, haversine_m, round_half_away
+from footreach.operators.nearest import nearest_candidates
 from footreach.operators.network import Network
 from footreach.session import cut_lineage
 
@@ -69,7 +70,6 @@ def snap_points(
     points: DataFrame,
     id_col: str | list[str],
     start_radius: float = 100.0,
-    growth: float = 4.0,
     albers: AlbersParams = DEFAULT_ALBERS,
 ) -> DataFrame:
     """(id, snapped segment, ``fraction``, ``snap_m``, point ``lon``/``lat``/``x``/``y``) per point.
@@ -78,22 +78,12 @@ def snap_points(
     values. Points that no segment can take (no snappable segment at all) are
     left out.
 
-    Round 1 looks in the 3 x 3 cells of side ``start_radius`` round each
-    point; a point whose best segment lies within that radius is final. The
-    rest are finished in one more join: the distance to the far corner of the
-    segments' bounding box bounds a point's nearest-segment distance, so it
-    searches cells of side ``start_radius * growth**L``, the first level at
-    least that bound, against segments indexed at every level in use.
+    First each point looks in the 3 x 3 cells of side ``start_radius`` round it; a point whose best segment
+    lies within that radius is final. The others descend a pyramid of cells to the few segments that can
+    be their nearest (see ``nearest_candidates``).
     """
     keys = [id_col] if isinstance(id_col, str) else list(id_col)
     segs = net.segments.where("snappable").select(*SNAP_SEGMENT_COLS, "a_lon", "a_lat", "b_lon", "b_lat")
-    box = segs.agg(
-        F.min(F.least("ax", "bx")), F.min(F.least("ay", "by")), F.max(F.greatest("ax", "bx")), F.max(F.greatest("ay", "by")),
-        F.count(F.lit(1)),
-    ).first()
-    if box[4] == 0:
-        points, box = points.limit(0), (0, 0, 0, 0)
-    x0, y0, x1, y1 = (float(v) for v in box[:4])
     qlon, qlat = round_half_away(F.col("lon")), round_half_away(F.col("lat"))
     px, py = albers_xy(F.col("plon"), F.col("plat"), albers)
     pts = points.select(*keys, qlon.alias("plon"), qlat.alias("plat")).select("*", px.alias("px"), py.alias("py"))
@@ -103,27 +93,13 @@ def snap_points(
     look = pts.select("*", F.explode(_point_cells(r)).alias("_c")).select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")).drop("_c")
     first = _nearest(look.join(idx, ["_cx", "_cy"]), keys)
     hit = cut_lineage(first.where(F.col("plane_m") <= F.lit(r)))
-    pending = pts.join(hit.select(*keys), keys, "left_anti")
-    far = F.sqrt(
-        F.pow(F.greatest(F.abs(F.col("px") - F.lit(x0)), F.abs(F.col("px") - F.lit(x1))), 2)
-        + F.pow(F.greatest(F.abs(F.col("py") - F.lit(y0)), F.abs(F.col("py") - F.lit(y1))), 2)
+    pending = cut_lineage(pts.join(hit.select(*keys), keys, "left_anti"))
+    extent = segs.select(
+        "*", F.least("ax", "bx").alias("x0"), F.least("ay", "by").alias("y0"), F.greatest("ax", "bx").alias("x1"), F.greatest("ay", "by").alias("y1")
     )
-    level = F.greatest(F.lit(1), F.ceil(F.log(float(growth), F.greatest(far, F.lit(r)) / F.lit(r)))).cast("int")
-    pending = cut_lineage(pending.withColumn("_lvl", level))
-    levels = sorted(row[0] for row in pending.select("_lvl").distinct().collect())
     out = hit
-    if levels:
-        size = F.lit(r) * F.pow(F.lit(growth), F.col("_lvl"))
-        idx_l = (
-            segs.withColumn("_lvl", F.explode(F.array(*[F.lit(v) for v in levels])))
-            .select("*", F.explode(_segment_cells(size)).alias("_c"))
-            .select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy"))
-            .drop("_c")
-        )
-        look_l = pending.select("*", F.explode(_point_cells(size)).alias("_c")).select(
-            "*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")
-        ).drop("_c")
-        out = out.unionByName(_nearest(look_l.join(idx_l, ["_lvl", "_cx", "_cy"]), keys))
+    if not pending.isEmpty():
+        out = out.unionByName(_nearest(nearest_candidates(pending, extent, keys, r), keys))
     f_ = F.col("fraction")
     slon = F.col("a_lon") + f_ * (F.col("b_lon") - F.col("a_lon"))
     slat = F.col("a_lat") + f_ * (F.col("b_lat") - F.col("a_lat"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footreach.functions.polygon import point_in_edges, polygon_bbox, polygon_edges
+from footreach.operators.nearest import nearest_candidates
 from footreach.session import cut_lineage
 
 
@@ -82,43 +83,55 @@ def polygon_join(
 ) -> DataFrame:
     """(polygon, point) pairs where the point lies in the polygon (even-odd, boundary inside).
 
-    Polygons are replicated to the cells of their bounding box; points go to
-    their own cell. The exact test runs only on pairs sharing a cell.
+    Polygons are cut into cells (see ``polygon_cells``) and points go to their own cell at every cell size in
+    use. Only points in cells that the border touches need the exact test, against the edges beside them.
+    """
+    cells = cut_lineage(polygon_cells(polygons, poly_id, cell_deg))
+    levels = sorted(row[0] for row in cells.select("_level").distinct().collect()) or [0]
+    size = F.lit(cell_deg) * F.pow(F.lit(2.0), F.col("_level"))
+    pts = (
+        points.select(F.col(point_id), F.col("lon").alias("_px"), F.col("lat").alias("_py"))
+        .withColumn("_level", F.explode(F.array(*[F.lit(v) for v in levels])))
+        .withColumns({"_cx": F.floor(F.col("_px") / size), "_cy": F.floor(F.col("_py") / size)})
+    )
+    return (
+        cells.join(pts, ["_level", "_cx", "_cy"])
+        .where(F.col("_edges").isNull() | point_in_edges(F.col("_px"), F.col("_py"), F.col("_edges")))
+        .select(poly_id, point_id)
+    )
+
+
+def polygon_cells(polygons: DataFrame, poly_id: str, cell_deg: float, across: int = 64) -> DataFrame:
+    """The cells that hold any part of each polygon: its id, ``_level``, ``_cx``, ``_cy`` and ``_edges``.
+
+    A cell's side is ``cell_deg * 2**_level`` degrees, with the smallest level at which the polygon is at most
+    ``across`` cells wide and high. A cell inside the polygon has null ``_edges``; one that the border touches
+    has the edges at its own height, which are all that the even-odd test needs there.
     """
     x0, y0, x1, y1 = polygon_bbox(F.col("rings"))
+    level = F.ceil(F.log2(F.greatest(x1 - x0, y1 - y0) / F.lit(cell_deg * across)))
     polys = polygons.select(
-        F.col(poly_id),
-        polygon_edges(F.col("rings")).alias("_edges"),
-        cell(x0, cell_deg).alias("_cx0"),
-        cell(x1, cell_deg).alias("_cx1"),
-        cell(y0, cell_deg).alias("_cy0"),
-        cell(y1, cell_deg).alias("_cy1"),
-    ).where(F.col("_cx0").isNotNull())
-    polys = polys.select(
-        poly_id,
-        "_edges",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence("_cx0", "_cx1"),
-                    lambda cx: F.transform(
-                        F.sequence(F.col("_cy0"), F.col("_cy1")), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))
-                    ),
-                )
-            )
-        ).alias("_c"),
-    ).select(poly_id, "_edges", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy"))
-    pts = points.select(
-        F.col(point_id),
-        F.col("lon").alias("_px"),
-        F.col("lat").alias("_py"),
-        cell(F.col("lon"), cell_deg).alias("_cx"),
-        cell(F.col("lat"), cell_deg).alias("_cy"),
+        poly_id, polygon_edges(F.col("rings")).alias("_all"), F.greatest(level, F.lit(0)).cast("int").alias("_level"),
+        x0.alias("_x0"), y0.alias("_y0"), x1.alias("_x1"), y1.alias("_y1"),
+    ).where("_x0 is not null")
+    size = F.lit(cell_deg) * F.pow(F.lit(2.0), F.col("_level"))
+    cells = polys.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_x0") / size), F.floor(F.col("_x1") / size)))).withColumn(
+        "_cy", F.explode(F.sequence(F.floor(F.col("_y0") / size), F.floor(F.col("_y1") / size)))
     )
+    # A point may be put in a cell that it misses by a rounding error.
+    slack = F.lit(1e-9)
+
+    def meets(v1: Column, v2: Column, at: Column) -> Column:
+        return (F.least(v1, v2) <= (at + 1) * size + slack) & (F.greatest(v1, v2) >= at * size - slack)
+
+    beside = F.filter("_all", lambda e: meets(e["y1"], e["y2"], F.col("_cy")))
+    touched = F.exists("_beside", lambda e: meets(e["x1"], e["x2"], F.col("_cx")))
+    centre = point_in_edges((F.col("_cx") + 0.5) * size, (F.col("_cy") + 0.5) * size, F.col("_beside"))
     return (
-        polys.join(pts, ["_cx", "_cy"])
-        .where(point_in_edges(F.col("_px"), F.col("_py"), F.col("_edges")))
-        .select(poly_id, point_id)
+        cells.withColumn("_beside", beside)
+        .withColumn("_touched", touched)
+        .where(F.col("_touched") | centre)
+        .select(poly_id, "_level", "_cx", "_cy", F.when(F.col("_touched"), F.col("_beside")).alias("_edges"))
     )
 
 
@@ -128,27 +141,13 @@ def nearest_neighbour(
     point_id: str = "house_id",
     target_id: str = "stop_id",
     start_radius: float = 500.0,
-    growth: float = 4.0,
 ) -> DataFrame:
     """For each point, the nearest target in the plane at any distance (ties: smallest id).
 
-    Round 1 searches the 3 x 3 cells of side ``start_radius`` round each point;
-    a point whose best candidate lies within that radius is final, because
-    every target within the radius shares one of those cells.
-
-    Round 2 handles the rest at once. The distance from a point to the far
-    corner of the targets' bounding box bounds its nearest distance, so the
-    point searches cells of side ``start_radius * growth**L``, the first level
-    at least that bound. Targets are indexed at every level in use (a handful)
-    and joined on (level, cell); the best candidate found is then exact.
-    Points get a null target only when there are no targets.
+    First each point looks in the 3 x 3 cells of side ``start_radius`` round it; a point whose best target
+    lies within that radius is final. The others descend a pyramid of cells to the few targets that can be
+    their nearest (see ``nearest_candidates``). Points get a null target only when there are no targets.
     """
-    box = targets.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y"), F.count(F.lit(1))).first()
-    if box is None or box[4] == 0:
-        return points.select(
-            point_id, F.lit(None).cast("long").alias(target_id), F.lit(None).cast("double").alias("dist_m")
-        )
-    x0, y0, x1, y1 = (float(v) for v in box[:4])
     t = targets.select(target_id, "x", "y")
 
     def best_of(pairs: DataFrame) -> DataFrame:
@@ -159,34 +158,10 @@ def nearest_neighbour(
     first = best_of(radius_join(t, points.select(point_id, "x", "y"), start_radius, target_id, point_id))
     found = first.where(F.col("_d") <= F.lit(float(start_radius))).drop("_d")
     pending = cut_lineage(points.select(point_id, "x", "y").join(found.select(point_id), point_id, "left_anti"))
-    far = F.sqrt(
-        F.pow(F.greatest(F.abs(F.col("x") - F.lit(x0)), F.abs(F.col("x") - F.lit(x1))), 2)
-        + F.pow(F.greatest(F.abs(F.col("y") - F.lit(y0)), F.abs(F.col("y") - F.lit(y1))), 2)
-    )
-    level = F.greatest(
-        F.lit(1), F.ceil(F.log(float(growth), F.greatest(far, F.lit(start_radius)) / F.lit(float(start_radius))))
-    ).cast("int")
-    pending = pending.withColumn("_lvl", level)
-    levels = sorted(r[0] for r in pending.select("_lvl").distinct().collect())
-    if not levels:
+    if pending.isEmpty():
         return found
-    size = F.lit(float(start_radius)) * F.pow(F.lit(growth), F.col("_lvl"))
-    cell_x, cell_y = F.floor(F.col("x") / size).cast("long"), F.floor(F.col("y") / size).cast("long")
-    offs = F.sequence(F.lit(-1), F.lit(1))
-    t_lv = (
-        t.withColumn("_lvl", F.explode(F.array(*[F.lit(v) for v in levels])))
-        .select(
-            target_id,
-            F.col("x").alias("_tx"),
-            F.col("y").alias("_ty"),
-            "_lvl",
-            F.explode(
-                F.flatten(F.transform(offs, lambda dx: F.transform(offs, lambda dy: F.struct((cell_x + dx).alias("cx"), (cell_y + dy).alias("cy")))))
-            ).alias("_c"),
-        )
-        .select(target_id, "_tx", "_ty", "_lvl", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy"))
-    )
-    p_lv = pending.select(point_id, "x", "y", "_lvl", cell_x.alias("_cx"), cell_y.alias("_cy"))
-    d = F.sqrt(F.pow(F.col("x") - F.col("_tx"), 2) + F.pow(F.col("y") - F.col("_ty"), 2))
-    second = best_of(p_lv.join(t_lv, ["_lvl", "_cx", "_cy"]).select(point_id, target_id, d.alias("dist_m"))).drop("_d")
-    return found.unionByName(second)
+    extent = t.select(target_id, F.col("x").alias("x0"), F.col("y").alias("y0"), F.col("x").alias("x1"), F.col("y").alias("y1"))
+    near = nearest_candidates(pending.select(point_id, F.col("x").alias("px"), F.col("y").alias("py")), extent, [point_id], start_radius)
+    d = F.sqrt(F.pow(F.col("px") - F.col("x0"), 2) + F.pow(F.col("py") - F.col("y0"), 2))
+    best = best_of(near.select(point_id, target_id, d.alias("dist_m"))).drop("_d")
+    return found.unionByName(pending.select(point_id).join(best, point_id, "left"))

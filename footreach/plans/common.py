@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footreach.functions.geo import DEFAULT_ALBERS, AlbersParams, with_albers
 from footreach.operators.cleaning import clean_points
 from footreach.operators.osm import Extract, current_extract
-from footreach.session import fresh_output_path
+from footreach.session import fresh_output_path, output_root
 from footreach.sources import readers
 
 
@@ -57,5 +61,26 @@ def written(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Dat
     return spark.read.parquet(path)
 
 
-def inf() -> F.Column:
-    return F.lit(float("inf"))
+def publish(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the newest edition of the table ``name``, which later runs read by that name.
+
+    An edition takes the place of the earlier ones once it is complete, also when it is empty. Earlier ones
+    stay on disk, so that jobs that still read them are not disturbed.
+    """
+    spark = df.sparkSession
+    path = fresh_output_path(spark, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    edition = spark.createDataFrame([(time.time_ns(), path)], "published_at long, path string")
+    edition.coalesce(1).write.mode("append").parquet(f"{output_root(spark)}/{name}/editions")
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def published(spark: SparkSession, name: str, schema: StructType) -> DataFrame | None:
+    """The newest edition of the table ``name``, or None if it was never published."""
+    try:
+        editions = spark.read.parquet(f"{output_root(spark)}/{name}/editions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.schema(schema).parquet(editions.agg(F.max_by("path", "published_at")).first()[0]).select(*schema.names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footreach.operators import network, osm
 from footreach.plans import common
-from footreach.session import fresh_output_path
+from footreach.session import cut_lineage, fresh_output_path
 
 DEFAULT_AREA = "lshape_003"
 
@@ -69,6 +69,14 @@ def crop_and_filter_extract(spark: SparkSession, base_dir: str, area_id: str = D
     return spark.read.parquet(path).where(F.col("area_id") == area_id).select("kind", "id", "tags")
 
 
+def area_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A complete street extract for every crop area, published as ``area_extracts``, partitioned by area."""
+    ex = common.extract(spark, base_dir)
+    ids = cut_lineage(osm.area_objects(ex, common.areas(spark, base_dir).select("area_id", "rings")))
+    rows = osm.object_rows(ex).join(ids, ["kind", "id"]).select("area_id", "kind", "id", "lon", "lat", "node_ids", "members", "tags", "version")
+    return common.publish(rows, "area_extracts", ("area_id",))
+
+
 def missing_way_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """References from current ways to nodes the extract does not contain."""
     nodes, ways, _ = common.raw_osm(spark, base_dir)

@@ -48,6 +48,11 @@ def stop_catchment(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.stop_catchment(responses.nearest_stop_per_house(_pairs(spark, base_dir)), common.stops(spark, base_dir))
 
 
+def stop_closure_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What closing each stop would cost the houses that use it, by the stored answers."""
+    return responses.closure_impact(_pairs(spark, base_dir), common.stops(spark, base_dir))
+
+
 def first_and_min(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.first_and_min(_pairs(spark, base_dir), common.houses(spark, base_dir))
 

@@ -181,31 +181,8 @@ def route_paths(spark: SparkSession, base_dir: str, max_dist: float = 500.0) ->
 
 
 def area_way_sets(ex: osm.Extract, areas: DataFrame, key: str = "highway") -> DataFrame:
-    """(area_id, way_id) of the ways left after cropping to each area and keeping objects with ``key``.
-
-    All areas are handled in one pass: nodes are matched to areas by a grid
-    join, and every later step carries ``area_id`` in its keys. Every node of a
-    kept way is kept, so a way's segments are the same in every area that keeps it.
-    """
-    inside = spatial.polygon_join(areas, ex.nodes.select("node_id", "lon", "lat"), "area_id", "node_id")
-    refs = osm.way_refs(ex.ways).select("way_id", "node_id")
-    crop_ways = refs.join(inside, "node_id").select("area_id", "way_id").distinct()
-    crop_nodes = inside.unionByName(refs.join(crop_ways, "way_id").select("area_id", "node_id")).distinct()
-    mem = ex.relations.select("relation_id", F.explode("members").alias("m")).select(
-        "relation_id", F.col("m.type").alias("type"), F.col("m.ref").alias("ref")
-    )
-    kept = crop_nodes.select("area_id", F.lit("node").alias("type"), F.col("node_id").alias("ref")).unionByName(
-        crop_ways.select("area_id", F.lit("way").alias("type"), F.col("way_id").alias("ref"))
-    )
-    crop_rels = mem.join(kept, ["type", "ref"]).select("area_id", "relation_id").distinct()
-    keyed_rels = crop_rels.join(
-        ex.relations.where(F.map_contains_key("tags", F.lit(key))).select("relation_id"), "relation_id", "left_semi"
-    )
-    member_ways = keyed_rels.join(mem.where(F.col("type") == "way"), "relation_id").select(
-        "area_id", F.col("ref").alias("way_id")
-    )
-    keyed_ways = crop_ways.join(ex.ways.where(F.map_contains_key("tags", F.lit(key))).select("way_id"), "way_id", "left_semi")
-    return keyed_ways.unionByName(member_ways.join(crop_ways, ["area_id", "way_id"], "left_semi")).distinct()
+    """(area_id, way_id) of the ways left after cropping to each area and keeping objects with ``key``."""
+    return osm.area_objects(ex, areas, key).where("kind = 'way'").select("area_id", F.col("id").alias("way_id"))
 
 
 def networks_by_area(ex: osm.Extract, areas: DataFrame, profile: FootProfile = DEFAULT_PROFILE) -> Network:
@@ -264,6 +241,35 @@ def save_network_job(spark: SparkSession, base_dir: str, area_id: str = "lshape_
     )
 
 
+def houses_on_islands(houses: DataFrame, stops: DataFrame, net: Network) -> DataFrame:
+    """(house_id, way_id, n_segments) of houses attached to a piece of the network that has no stop.
+
+    ``n_segments`` is the size of that piece. Houses without a usable point, or with no street to be
+    attached to, are left out.
+    """
+    ends = [
+        clean_points(points).select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), "lon", "lat")
+        for kind, points in (("house", houses), ("stop", stops))
+    ]
+    pieces, snapped = run_concurrently(
+        lambda: cut_lineage(network_components(net)),
+        lambda: cut_lineage(snap(net, ends[0].unionByName(ends[1]), ["kind", "id"])),
+    )
+    piece_of = pieces.select(F.col("vertex").alias("va"), "component_id")
+    attached = snapped.select("kind", "id", "way_id", "va").join(piece_of, "va")
+    served = attached.where("kind = 'stop'").select("component_id").distinct()
+    sizes = net.segments.select("va").join(piece_of, "va").groupBy("component_id").agg(F.count(F.lit(1)).alias("n_segments"))
+    cut_off = attached.where("kind = 'house'").join(served, "component_id", "left_anti")
+    return cut_off.join(sizes, "component_id").select(F.col("id").alias("house_id"), "way_id", "n_segments")
+
+
+def unreachable_islands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Houses whose nearest street belongs to a piece of the walking network that no stop is attached to."""
+    segments = build_network(osm.filter_extract_by_tag(common.extract(spark, base_dir))).segments.where("length_m > 0")
+    net = materialise(Network(segments, edges_of(segments)))
+    return houses_on_islands(common.houses(spark, base_dir), common.stops(spark, base_dir), net)
+
+
 def walking_catchment(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
     """Per stop: the houses for which it is the walking-nearest candidate stop, their count and mean walk.
 
