@@ -99,25 +99,25 @@ def albers_xy(lon: Column, lat: Column, p: AlbersParams = DEFAULT_ALBERS) -> tup
 def albers_lonlat(x: Column, y: Column, p: AlbersParams = DEFAULT_ALBERS) -> tuple[Column, Column]:
     """Inverse projection: (x, y) in metres to (lon, lat) in degrees.
 
-    Latitude comes from the authalic latitude by Snyder's series (3-18).
+    Latitude comes from the authalic latitude by Snyder's series (3-18), taken one
+    term further.
     """
     e2 = p.e2
     dx = x - F.lit(p.false_easting)
     dy = F.lit(p.rho0) - (y - F.lit(p.false_northing))
     rho = F.sqrt(dx * dx + dy * dy)
-    theta = F.atan2(dx, dy)
+    side = F.signum(F.lit(p.n))
+    theta = F.atan2(side * dx, side * dy)
     q = (F.lit(p.c) - rho * rho * F.lit(p.n * p.n / (p.a * p.a))) / F.lit(p.n)
     ratio = F.least(F.greatest(q / F.lit(p.q_pole), F.lit(-1.0)), F.lit(1.0))
     beta = F.asin(ratio)
-    c2 = e2 / 3 + 31 * e2**2 / 180 + 517 * e2**3 / 5040
-    c4 = 23 * e2**2 / 360 + 251 * e2**3 / 3780
-    c6 = 761 * e2**3 / 45360
-    phi = (
-        beta
-        + F.lit(c2) * F.sin(F.lit(2.0) * beta)
-        + F.lit(c4) * F.sin(F.lit(4.0) * beta)
-        + F.lit(c6) * F.sin(F.lit(6.0) * beta)
-    )
+    c2 = e2 / 3 + 31 * e2**2 / 180 + 517 * e2**3 / 5040 + 120389 * e2**4 / 1814400
+    c4 = 23 * e2**2 / 360 + 251 * e2**3 / 3780 + 102287 * e2**4 / 1814400
+    c6 = 761 * e2**3 / 45360 + 47561 * e2**4 / 1814400
+    c8 = 6059 * e2**4 / 1209600
+    phi = beta
+    for times, share in ((2.0, c2), (4.0, c4), (6.0, c6), (8.0, c8)):
+        phi = phi + F.lit(share) * F.sin(F.lit(times) * beta)
     lon = wrap_lon(F.lit(p.lon0) + F.degrees(theta / F.lit(p.n)))
     return lon, F.degrees(phi)
 

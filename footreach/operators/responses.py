@@ -10,7 +10,7 @@ parsing plus grouped reductions, so it partitions by request or batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footreach.sources.schemas import ROUTER_BODY
@@ -18,6 +18,18 @@ from footreach.sources.schemas import ROUTER_BODY
 INF = float("inf")
 
 
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one valid JSON value, also if an object in it repeats a key; false for null.
+
+    Spark's strict parser refuses repeated keys and overlooks text after the value; its array functions do
+    neither, but accept single quotes. So the text must be the only element of an array, and pass the strict
+    parser or have no single quotes outside strings.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    outside_strings = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    return F.coalesce(alone & (F.try_parse_json(text).isNotNull() | ~F.contains(outside_strings, F.lit("'"))), F.lit(False))
+
+
 def validate_responses(log: DataFrame) -> DataFrame:
     """One row per distinct request: ``ok``, ``reason`` (null when ok) and the parsed table.
 
@@ -34,7 +46,7 @@ def validate_responses(log: DataFrame) -> DataFrame:
         {
             "n_sources": n_src.cast("int"),
             "n_destinations": n_dst.cast("int"),
-            "_json_ok": F.col("body").isNotNull() & F.try_parse_json("body").isNotNull(),
+            "_json_ok": is_json(F.col("body")),
             "_j": parsed,
         }
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from footreach.operators import network, osm
 from footreach.plans import common
 from footreach.session import cut_lineage, fresh_output_path
+from footreach.sources import read_table, schemas, table_path
+from footreach.sources.osm_pbf import read_pbf_blocks
 
 DEFAULT_AREA = "lshape_003"
 
@@ -69,6 +71,21 @@ def crop_and_filter_extract(spark: SparkSession, base_dir: str, area_id: str = D
     return spark.read.parquet(path).where(F.col("area_id") == area_id).select("kind", "id", "tags")
 
 
+def import_osm_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load a downloaded extract, given as the blocks of its PBF files, into node, way and relation tables.
+
+    The tables are published as ``imported_nodes``, ``imported_ways`` and ``imported_relations``; blocks that
+    cannot be read are set aside with a reason. Returns all objects in one table.
+    """
+    found = cut_lineage(read_pbf_blocks(read_table(spark, table_path(base_dir, "extract_blocks"), schemas.EXTRACT_BLOCKS)))
+    common.written(found.where("reason is not null").select("block_id", "reason"), "unreadable_blocks")
+    for kind, own in (("node", ["lon", "lat"]), ("way", ["node_ids"]), ("relation", ["members"])):
+        rows = found.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), *own, "tags", "version", "ts")
+        common.publish(rows, f"imported_{kind}s")
+    columns = ("kind", "id", "version", "ts", "lon", "lat", "node_ids", "members", "tags")
+    return found.where("kind is not null").select(*columns)
+
+
 def area_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """A complete street extract for every crop area, published as ``area_extracts``, partitioned by area."""
     ex = common.extract(spark, base_dir)

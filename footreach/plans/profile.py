@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footreach.operators import network, osm
 from footreach.operators import profile as prof
 from footreach.plans import common
+from footreach.plans.walking import walking_network
 
 
 def _ways(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,8 +87,7 @@ def node_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def turn_penalties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Penalty of every turn between walking edges: signal wait or U-turn."""
-    ex = common.extract(spark, base_dir)
-    return network.turn_penalties(network.build_network(ex))
+    return network.turn_penalties(walking_network(common.extract(spark, base_dir)))
 
 
 def apply_profile(spark: SparkSession, base_dir: str, profile: prof.FootProfile | None = None) -> DataFrame:

@@ -9,6 +9,19 @@ from footreach.functions.geo import DEFAULT_ALBERS, albers_lonlat, circle_ring,
 from footreach.functions.polygon import ring_signed_area
 from footreach.operators import cleaning, spatial
 from footreach.plans import common
+from footreach.session import cut_lineage
+from footreach.sources import read_table, schemas, table_path
+from footreach.sources.registers import read_register_files
+
+
+def import_registers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load house registers from GeoPackage files as WGS84 points, published as ``imported_registers``.
+
+    A feature keeps its file's id and its own key in every run. Unusable files are set aside with a reason.
+    """
+    found = cut_lineage(read_register_files(read_table(spark, table_path(base_dir, "register_files"), schemas.REGISTER_FILES)))
+    common.written(found.where("reason is not null").select("file_id", "reason"), "unusable_register_files")
+    return common.publish(found.where("reason is null").drop("reason"), "imported_registers")
 
 
 def clean_houses(spark: SparkSession, base_dir: str) -> DataFrame:

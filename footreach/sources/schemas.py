@@ -99,3 +99,7 @@ ROUTER_BODY = T.StructType(
         ),
     ]
 )
+
+EXTRACT_BLOCKS = T.StructType([T.StructField("block_id", T.LongType()), T.StructField("data", T.BinaryType())])
+
+REGISTER_FILES = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("data", T.BinaryType())])

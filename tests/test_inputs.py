@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import shutil
 
+from pyspark.sql import functions as F
+
 from footreach.operators.osm import latest_nodes
+from footreach.operators.responses import is_json
 from footreach.plans.responses import distance_from_responses
 from footreach.sources.readers import read_areas_geojson
 from footreach.streaming.responses_stream import stream_distance_from_responses
@@ -41,3 +44,13 @@ def test_unused_map_columns_are_not_read(spark, data_dir):
     plan = latest_nodes(nodes).select("node_id", "lon")._jdf.queryExecution().executedPlan().toString()
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "lon" in schema and "changeset" not in schema and "tags" not in schema
+
+
+def test_what_counts_as_json(spark):
+    # Answers made up for the test.
+    texts = {
+        '{"code": "Ok", "code": "Ok"}': True, '{"a": {"b": 1, "b": "it\'s"}}': True, "[]": True, "null": True,
+        "": False, None: False, '{"a": 1': False, '{"a": 1} x': False, '{"a": 1, "a": 2}, {"a": 3}': False, "{'a': 1}": False, "<html>": False,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "body string").select("body", is_json(F.col("body")).alias("ok")).collect()
+    assert {r.body: r.ok for r in rows} == texts
