@@ -232,9 +232,14 @@ def compact_distances(pairs: DataFrame, houses: DataFrame) -> DataFrame:
     )
 
 
+def least_per_pair(pairs: DataFrame) -> DataFrame:
+    """Every pair once, with its least non-null distance."""
+    return pairs.groupBy("stop_id", "house_id").agg(F.min("distance").alias("distance"))
+
+
 def link_lines(pairs: DataFrame, stops_valid: DataFrame, houses_valid: DataFrame) -> DataFrame:
     """One straight (stop point, house point) line per pair with its least distance."""
-    per_pair = pairs.groupBy("stop_id", "house_id").agg(F.min("distance").alias("distance"))
+    per_pair = least_per_pair(pairs)
     s = stops_valid.select("stop_id", F.struct(F.col("lon"), F.col("lat")).alias("_s"))
     h = houses_valid.select("house_id", F.struct(F.col("lon"), F.col("lat")).alias("_h"))
     line = F.when(F.col("_s").isNotNull() & F.col("_h").isNotNull(), F.array("_s", "_h"))

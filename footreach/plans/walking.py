@@ -23,6 +23,7 @@ from footreach.operators.profile import DEFAULT_PROFILE, FootProfile
 from footreach.operators.routing import route_distances as route_pairs
 from footreach.operators.snapping import snap_points as snap
 from footreach.plans import common
+from footreach.plans.responses import pair_distances
 from footreach.session import cut_lineage, fresh_output_path, run_concurrently
 
 
@@ -37,6 +38,12 @@ def walking_network(ex: osm.Extract, profile: FootProfile = DEFAULT_PROFILE, key
     return materialise(build_network(osm.filter_extract_by_tag(ex, key), profile))
 
 
+def line_network(ex: osm.Extract, profile: FootProfile = DEFAULT_PROFILE) -> Network:
+    """The walking network of highway objects without segments of no length."""
+    segments = build_network(osm.filter_extract_by_tag(ex), profile).segments.where("length_m > 0")
+    return materialise(Network(segments, edges_of(segments)))
+
+
 def candidate_pairs(
     stops_xy: DataFrame,
     houses_xy: DataFrame,
@@ -65,11 +72,20 @@ def routed_pairs(
     albers: AlbersParams = DEFAULT_ALBERS,
     max_cells: int = 100_000,
     with_paths: bool = False,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """(stop_id, house_id, distance[, route_m, ...]) for every candidate pair; distance null when unreachable."""
+    """(stop_id, house_id, distance[, route_m, ...]) for every candidate pair; distance null when unreachable.
+
+    ``pairs`` (``stop_id``, ``house_id``) names the pairs to route, each of them once; without it, ``rule`` chooses
+    them. A pair whose stop or house is missing or has no usable point has null distances.
+    """
     h = clean_points(houses).select("house_id", "lon", "lat")
     s = clean_points(stops).select("stop_id", "lon", "lat")
-    pairs = cut_lineage(candidate_pairs(with_albers(s, p=albers), with_albers(h, p=albers), rule, max_dist, max_cells))
+    if pairs is None:
+        pairs = candidate_pairs(with_albers(s, p=albers), with_albers(h, p=albers), rule, max_dist, max_cells)
+    else:
+        pairs = pairs.select("stop_id", "house_id").distinct()
+    pairs = cut_lineage(pairs)
     ends = (
         h.join(pairs.select("house_id").distinct(), "house_id", "left_semi")
         .select(F.lit("house").alias("kind"), F.col("house_id").alias("id"), "lon", "lat")
@@ -265,11 +281,22 @@ def houses_on_islands(houses: DataFrame, stops: DataFrame, net: Network) -> Data
 
 def unreachable_islands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Houses whose nearest street belongs to a piece of the walking network that no stop is attached to."""
-    segments = build_network(osm.filter_extract_by_tag(common.extract(spark, base_dir))).segments.where("length_m > 0")
-    net = materialise(Network(segments, edges_of(segments)))
+    net = line_network(common.extract(spark, base_dir))
     return houses_on_islands(common.houses(spark, base_dir), common.stops(spark, base_dir), net)
 
 
+def routes_beside_answers(spark: SparkSession, base_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Route the named stop-house pairs and set the result beside the least stored answer for each.
+
+    ``pairs`` has ``stop_id`` and ``house_id``; by default, every pair of the stored answers is routed.
+    """
+    answers = cut_lineage(responses.least_per_pair(pair_distances(spark, base_dir)))
+    net = line_network(common.extract(spark, base_dir))
+    routed = routed_pairs(common.houses(spark, base_dir), common.stops(spark, base_dir), net, pairs=answers if pairs is None else pairs)
+    stored = answers.withColumnRenamed("distance", "stored_m")
+    return routed.join(stored, ["stop_id", "house_id"], "left").select("stop_id", "house_id", "duration_s", "route_m", "distance", "stored_m")
+
+
 def walking_catchment(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
     """Per stop: the houses for which it is the walking-nearest candidate stop, their count and mean walk.
 

@@ -24,6 +24,7 @@ from footreach.plans.walking import (
     walking_distance,
     walking_distance_compact_of,
     walking_distance_radius,
+    routed_pairs,
 )
 from footreach.sources import schemas
 
@@ -236,3 +237,15 @@ def test_walk_time_bands_count_every_house_inside_each_area(spark, data_dir):
     for area, r in bands.items():
         total = r["n_0_5"] + r["n_5_10"] + r["n_10_15"] + r["n_15_plus"] + r["n_none"]
         assert total == per_area.get(area, 0)
+
+
+def test_named_pairs_are_routed_once_at_any_distance(spark):
+    m = Map()
+    line_way(m, 0, 3_000, 300)
+    net = materialise(build_network(m.extract(spark)))
+    houses, stops = points(spark, "house_id", [(2_700, 10), (300, 0)]), points(spark, "stop_id", [(0, 0)])
+    named = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (1, 99), (98, 1)], "stop_id long, house_id long")
+    found = {(r.stop_id, r.house_id): r.distance for r in routed_pairs(houses, stops, net, pairs=named).collect()}
+    assert set(found) == {(1, 1), (1, 2), (1, 99), (98, 1)}
+    approx([found[1, 1], found[1, 2]], [2_710, 300], 2)
+    assert found[1, 99] is None and found[98, 1] is None
