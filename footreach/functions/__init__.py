@@ -21,7 +21,7 @@ from footreach.functions.polygon import (
     ring_edges,
     ring_signed_area,
 )
-from footreach.functions.tags import first_present, has_any_key, has_tag, literal_map, tag, tag_equals, tag_in
+from footreach.functions.tags import first_present, has_any_key, has_tag, literal_map, tag, tag_in
 
 __all__ = [
     "DEFAULT_ALBERS",
@@ -44,7 +44,6 @@ __all__ = [
     "ring_signed_area",
     "round_half_away",
     "tag",
-    "tag_equals",
     "tag_in",
     "valid_point",
     "with_albers",

@@ -36,10 +36,6 @@ def tag_in(key: str, values: Iterable[str], tags: str | Column = "tags") -> Colu
     return F.coalesce(tag(key, tags).isin(list(values)), F.lit(False))
 
 
-def tag_equals(key: str, value: str, tags: str | Column = "tags") -> Column:
-    return tag(key, tags).eqNullSafe(F.lit(value))
-
-
 def literal_map(d: Mapping[str, float]) -> Column:
     """A literal ``map<string,double>`` for table lookups inside codegen."""
     items = []

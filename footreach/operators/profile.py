@@ -30,8 +30,7 @@ class FootProfile:
     )
     # Node barrier values that block when no access tag decides.
     barrier_blacklist: tuple[str, ...] = ("yes", "wall", "fence")
-    # Access values that open or close a way or node.
-    access_whitelist: tuple[str, ...] = ("yes", "foot", "permissive", "designated")
+    # Access values that close a way or node.
     access_blacklist: tuple[str, ...] = ("no", "agricultural", "forestry", "private", "delivery")
     # Access keys in order of precedence.
     access_keys: tuple[str, ...] = ("foot", "access")
@@ -99,14 +98,14 @@ def drop_blocked_ways(ways: DataFrame, profile: FootProfile = DEFAULT_PROFILE) -
 
 
 def _duration_seconds(v: Column) -> Column:
-    """Seconds of an ``H:MM`` or ``H:MM:SS`` duration; null if it does not parse."""
-    m = F.regexp_extract_all(v, F.lit(r"^(\d+):(\d{2})(?::(\d{2}))?$"), 0)
-    ok = F.coalesce(v.rlike(r"^\d+:\d{2}(:\d{2})?$"), F.lit(False))
-    h = F.regexp_extract(v, r"^(\d+):", 1).cast("long")
-    mm = F.regexp_extract(v, r"^\d+:(\d{2})", 1).cast("long")
-    ss = F.regexp_extract(v, r"^\d+:\d{2}:(\d{2})$", 1)
-    secs = h * 3600 + mm * 60 + F.when(ss == "", F.lit(0)).otherwise(ss.cast("long"))
-    return F.when(ok & (F.size(m) > 0), secs.cast("int"))
+    """Seconds of an ``H:MM`` or ``H:MM:SS`` duration; null if it does not parse or is too long for an int."""
+
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(v, pattern, 1).try_cast("long")
+
+    rest = part(r"^\d+:(\d{2})") * 60 + F.coalesce(part(r"^\d+:\d{2}:(\d{2})$"), F.lit(0))
+    seconds = F.try_add(F.try_multiply(part(r"^(\d+):"), F.lit(3600)), rest)
+    return F.when(v.rlike(r"^\d+:\d{2}(:\d{2})?$"), seconds.try_cast("int"))
 
 
 def profile_ways(ways: DataFrame, profile: FootProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -174,8 +173,6 @@ def profile_ways(ways: DataFrame, profile: FootProfile = DEFAULT_PROFILE) -> Dat
             "snappable": F.col("mode") == "walking",
             "weight_per_m": F.when(use_rate, F.col("_rate")).otherwise(plain_weight),
             "rated": use_rate,
-            "comfort_weight_per_m": F.coalesce(F.col("_rate"), plain_weight),
-            "comfort_rated": F.col("_rate").isNotNull(),
         }
     ).drop("_rate")
     if p.way_hook is not None:

@@ -70,17 +70,36 @@ def publish(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Dat
     spark = df.sparkSession
     path = fresh_output_path(spark, name)
     df.write.partitionBy(*partition_by).parquet(path)
-    edition = spark.createDataFrame([(time.time_ns(), path)], "published_at long, path string")
-    edition.coalesce(1).write.mode("append").parquet(f"{output_root(spark)}/{name}/editions")
+    add_edition(spark, name, path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def published(spark: SparkSession, name: str, schema: StructType) -> DataFrame | None:
     """The newest edition of the table ``name``, or None if it was never published."""
+    path = newest_edition(spark, name)
+    return path and spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def add_edition(spark: SparkSession, name: str, path: str) -> None:
+    """Make the complete folder ``path`` the newest edition of ``name``."""
+    edition = spark.createDataFrame([(time.time_ns(), path)], "published_at long, path string")
+    edition.coalesce(1).write.mode("append").parquet(f"{output_root(spark)}/{name}/editions")
+
+
+def newest_edition(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest edition of ``name``, or None if there is none."""
     try:
         editions = spark.read.parquet(f"{output_root(spark)}/{name}/editions")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return spark.read.schema(schema).parquet(editions.agg(F.max_by("path", "published_at")).first()[0]).select(*schema.names)
+    return editions.agg(F.max_by("path", "published_at")).first()[0]
+
+
+def input_version(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """A name for the present state of some input tables: it changes when one of their files does."""
+    paths = [readers.table_path(base_dir, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.lower(F.hex(F.bit_xor(state)))).first()[0]

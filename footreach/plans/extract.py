@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footreach.operators import network, osm
 from footreach.plans import common
-from footreach.session import cut_lineage, fresh_output_path
+from footreach.session import cut_lineage
 from footreach.sources import read_table, schemas, table_path
 from footreach.sources.osm_pbf import read_pbf_blocks
 
@@ -53,22 +53,13 @@ def cropped_filtered_extract(spark: SparkSession, base_dir: str, area_id: str =
     return osm.filter_extract_by_tag(osm.crop_extract(ex, _area(spark, base_dir, area_id)), "highway")
 
 
-def write_extract(ex: osm.Extract, path: str, area_id: str) -> None:
-    """Write an extract as (kind, id, tags) rows under ``path/area_id=...``, replacing that area's earlier output."""
-    rows = osm.object_list(ex, with_tags=True).withColumn("area_id", F.lit(area_id))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("area_id")
-        .parquet(path)
-    )
-
-
 def crop_and_filter_extract(spark: SparkSession, base_dir: str, area_id: str = DEFAULT_AREA) -> DataFrame:
-    """The map preparation job: crop to an area, keep highway objects, write the smaller extract."""
-    path = fresh_output_path(spark, "extracts")
-    write_extract(cropped_filtered_extract(spark, base_dir, area_id), path, area_id)
-    return spark.read.parquet(path).where(F.col("area_id") == area_id).select("kind", "id", "tags")
+    """The map preparation job: crop to an area, keep highway objects, and publish them as ``street_objects_<area>``.
+
+    A rerun takes the place of the area's earlier output, also when nothing is left of it.
+    """
+    rows = osm.object_list(cropped_filtered_extract(spark, base_dir, area_id), with_tags=True)
+    return common.publish(rows.select("kind", "id", "tags"), f"street_objects_{area_id}")
 
 
 def import_osm_extract(spark: SparkSession, base_dir: str) -> DataFrame:

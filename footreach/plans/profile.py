@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footreach.operators import network, osm
 from footreach.operators import profile as prof
 from footreach.plans import common
-from footreach.plans.walking import walking_network
+from footreach.plans.walking import materialise, walking_network
 
 
 def _ways(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +91,10 @@ def turn_penalties(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_profile(spark: SparkSession, base_dir: str, profile: prof.FootProfile | None = None) -> DataFrame:
-    """Run a whole profile (way, node and turn rules as a unit) and list each walkable way's result.
+    """Run a whole profile (way, node and turn rules as a unit) and list what it makes of each walkable way.
+
+    ``n_segments`` counts the way's segments that can be walked, ``n_barred`` those that end at a barrier, and
+    ``turn_penalty_ms`` adds up the penalties of all turns off the way's edges.
 
     The default here is a variant that reads the comfort rates and treats
     ``highway=cycleway`` as a footpath, to show that the rules swap together.
@@ -101,6 +104,12 @@ def apply_profile(spark: SparkSession, base_dir: str, profile: prof.FootProfile
         speeds["cycleway"] = 5.0
         profile = prof.FootProfile(highway_speeds=speeds, use_comfort_rates=True)
     ex = common.extract(spark, base_dir)
-    return prof.walkable_ways(ex.ways, profile).select(
+    net = materialise(network.build_network(ex, profile))
+    barred = (F.col("va") != F.col("a")) | (F.col("vb") != F.col("b"))
+    segments = net.segments.groupBy("way_id").agg(F.count("*").alias("n_segments"), F.count_if(barred).alias("n_barred"))
+    turns = network.turn_penalties(net, profile).groupBy(F.col("from_edge.way_id").alias("way_id"))
+    ways = prof.walkable_ways(ex.ways, profile).select(
         "way_id", "mode", "speed_kmh", "weight_per_m", "rated", "fwd", "bwd", "snappable"
     )
+    counts = segments.join(turns.agg(F.sum("penalty_ms").alias("turn_penalty_ms")), "way_id", "left")
+    return ways.join(counts, "way_id", "left").fillna(0, ["n_segments", "n_barred", "turn_penalty_ms"])

@@ -222,14 +222,29 @@ def load_network(spark: SparkSession, path: str, area_id: str) -> Network:
     )
 
 
+def stored_networks(spark: SparkSession, base_dir: str, rebuild: bool = False) -> str:
+    """The folder with every area's network, as ``save_network`` writes it.
+
+    The folder of an earlier run is used again as long as the map and the areas are the same files, unless
+    ``rebuild`` is set.
+    """
+    name = "networks_" + common.input_version(spark, base_dir, "osm_nodes", "osm_ways", "osm_relations", "areas")
+    path = None if rebuild else common.newest_edition(spark, name)
+    if path is None:
+        path = fresh_output_path(spark, name)
+        areas = common.areas(spark, base_dir).select("area_id", "rings")
+        save_network(networks_by_area(common.extract(spark, base_dir), areas), path)
+        common.add_edition(spark, name, path)
+    return path
+
+
 def prepare_network(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crop to every area, keep highway objects, profile, and write each area's network.
 
     Returns, per area, the size of what was written.
     """
     areas = common.areas(spark, base_dir).select("area_id", "rings")
-    path = fresh_output_path(spark, "networks")
-    save_network(networks_by_area(common.extract(spark, base_dir), areas), path)
+    path = stored_networks(spark, base_dir, rebuild=True)
     segs = spark.read.parquet(f"{path}/segments").groupBy("area_id").agg(
         F.count(F.lit(1)).alias("n_segments"), F.sum("length_m").alias("length_m")
     )
@@ -243,12 +258,9 @@ def prepare_network(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def save_network_job(spark: SparkSession, base_dir: str, area_id: str = "lshape_003", max_dist: float = 500.0) -> DataFrame:
-    """Write every area's network once, read one area back, and route that area's houses on it."""
-    areas = common.areas(spark, base_dir).select("area_id", "rings")
-    path = fresh_output_path(spark, "networks")
-    save_network(networks_by_area(common.extract(spark, base_dir), areas), path)
-    net = load_network(spark, path, area_id)
-    area = areas.where(F.col("area_id") == area_id)
+    """Route one area's houses on its stored network; the first run stores the networks of all areas."""
+    net = load_network(spark, stored_networks(spark, base_dir), area_id)
+    area = common.areas(spark, base_dir).select("area_id", "rings").where(F.col("area_id") == area_id)
     h = common.houses(spark, base_dir)
     h_in = spatial.polygon_join(area, clean_points(h).select("house_id", "lon", "lat"))
     houses = h.join(h_in.select("house_id"), "house_id", "left_semi")

@@ -25,11 +25,5 @@ WITH cur_ways AS (
                 AND access_fwd NOT IN ('no', 'agricultural', 'forestry', 'private', 'delivery') THEN 5.0
          END AS base_speed
   FROM acc
-), surf AS (
-  SELECT way_id, tags,
-         least(base_speed, CASE WHEN tags['surface'] IN ('fine_gravel', 'gravel', 'pebblestone') THEN 4.25
-                                WHEN tags['surface'] IN ('mud', 'sand') THEN 3.75
-                                ELSE base_speed END) AS speed_kmh
-  FROM spd WHERE base_speed IS NOT NULL
 )
 SELECT way_id, base_speed AS speed_kmh FROM spd WHERE base_speed IS NOT NULL

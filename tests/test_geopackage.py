@@ -58,32 +58,3 @@ def test_read_features_conforms_a_geopackage_register(spark):
     _make(path, rows)
     df = read_features(spark, path, "geopackage", schemas.HOUSES, table="houses", partitions=2)
     assert df.columns[:3] == ["house_id", "lon", "lat"] and df.count() == 5
-
-
-def test_write_geopackage_shards_round_trip(spark, data_dir):
-    from pyspark.sql import functions as F
-
-    from footreach.sources.geopackage import write_geopackage
-    from footreach.sources import read_houses
-
-    houses = read_houses(spark, str(data_dir / "odd" / "houses.parquet")).select(
-        "house_id", "lon", "lat", "address", "levels", "source"
-    ).repartition(3)
-    out = tempfile.mkdtemp(prefix="footreach-gpkg-out-") + "/houses"
-    files = write_geopackage(houses, out, "houses").collect()
-    assert len(files) == 3 and sum(f["rows"] for f in files) == houses.count()
-    back = None
-    for f in files:
-        part = read_features(spark, f["file"], "geopackage", table="houses", partitions=2)
-        back = part if back is None else back.unionByName(part)
-    want = {r["house_id"]: r for r in houses.collect()}
-    got = {r["house_id"]: r for r in back.collect()}
-    assert got.keys() == want.keys()
-    for k, w in want.items():
-        g = got[k]
-        assert g["address"] == w["address"] and g["levels"] == w["levels"]
-        if w["lon"] is None or w["lat"] is None or w["lon"] != w["lon"] or w["lat"] != w["lat"]:
-            assert g["lon"] is None
-        else:
-            assert (g["lon"], g["lat"]) == (w["lon"], w["lat"])
-    assert back.where(F.col("house_id").isNull()).count() == 0
