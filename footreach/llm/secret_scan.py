@@ -27,11 +27,20 @@ class Rule:
     at_least: int = 1
 
 
+#: The rest of a private key behind its BEGIN line: all up to the END line or, without one, headers and base64 text.
+#: The last piece may be short; it counts if it has a digit or sign, or ends its line.
+_GAP = r"""(?:[\x20\t\r\n"'+,>#*|]|\\+[nrt])"""
+_TO_END = r"(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_HEADERS = rf"(?:{_GAP}*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\r\n\\]*+)*+"
+_LAST = r"""(?:[A-Za-z]*[0-9+/=][A-Za-z0-9+/=]*|[A-Za-z]+(?![^\r\n"'\\<]))"""
+_BASE64 = rf"(?:{_GAP}*+[A-Za-z0-9+/=]{{24,}}+)*+(?:{_GAP}++{_LAST})?"
+
+#: Private keys come first: they are masked whole before another rule can replace a part of them.
 RULES = (
+    Rule("private_key", rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:{_TO_END}|{_HEADERS}{_BASE64})"),
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("code_host_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
 )
