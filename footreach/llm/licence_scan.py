@@ -7,6 +7,7 @@ it that has a licence file.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,11 @@ TEMPLATES = (
 #: Bytes of text compared at once; more text repeats more of its words.
 SLICE = 4 << 20
 
+#: Lines that may be notices, as ``Templates.likely`` gives them.
+LINES = "array<struct<licence:string,dot:double,known:double,others:array<struct<word:string,n:bigint>>>>"
+_OTHERS = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
+ARROW_LINES = pa.list_(pa.struct([("licence", pa.string()), ("dot", pa.float64()), ("known", pa.float64()), ("others", _OTHERS)]))
+
 #: Names of files that license their whole directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
@@ -52,27 +58,31 @@ class Templates:
         self.names = [name for name, _ in templates]
         self.terms = {t: i for i, t in enumerate(sorted({t for s in split for t in s if t}))}
         self.rarity = np.array([np.log((documents + 1) / (frequency.get(t, 0) + 1)) + 1 for t in self.terms])
-        self.rarest = np.log(documents + 1) + 1
         self.vectors = np.zeros((len(templates), len(self.terms)))
         for row, found in zip(self.vectors, split):
-            for t in found:
+            for t in filter(None, found):
                 row[self.terms[t]] += 1
         self.vectors *= self.rarity
         self.vectors /= np.linalg.norm(self.vectors, axis=1, keepdims=True)
 
-    def best(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The highest cosine of any line of each text, and the template it belongs to."""
+    def likely(self, texts: pa.Array, least: float) -> list[list[dict]]:
+        """For each text the lines that may have a cosine of at least ``least``, whatever their other words weigh.
+
+        A line has its closest template's ``licence``, the product ``dot`` with it, its squared length
+        ``known`` over the templates' terms, and its ``others``: the other words and how often they occur.
+        """
         split = pc.split_pattern(texts, "\n")
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         offsets, codes, distinct = word_table(split.flatten())
-        known = np.array([self.terms.get(terms(w), -1) for w in distinct.to_pylist()] + [-1])[codes]
+        names = [terms(w) for w in distinct.to_pylist()]
+        known = np.array([self.terms.get(n, -1) if n else -2 for n in names] + [-2])[codes]
         line = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         hits = np.bincount(line[known >= 0], minlength=len(offsets) - 1)
         likely = np.flatnonzero(hits >= 3)
         place = np.full(len(offsets) - 1, -1)
         place[likely] = np.arange(len(likely))
-        score, which = np.zeros(len(texts)), np.zeros(len(texts), int)
         text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
         for start in range(0, len(likely), 4096):
             mine = likely[start : start + 4096]
             inside = (place[line] >= start) & (place[line] < start + len(mine))
@@ -80,39 +90,63 @@ class Templates:
             counts = np.zeros((len(mine), len(self.terms)))
             np.add.at(counts, (row[term >= 0], term[term >= 0]), 1)
             counts *= self.rarity
-            others = np.bincount(row[term < 0], minlength=len(mine)) * self.rarest**2
-            cosine = counts @ self.vectors.T / np.sqrt((counts**2).sum(axis=1) + others)[:, None]
-            top = cosine.argmax(axis=1)
-            value = cosine[np.arange(len(mine)), top]
-            for t, v, k in zip(text_of[mine].tolist(), value.tolist(), top.tolist()):
-                if v > score[t]:
-                    score[t], which[t] = v, k
-        return score, which
-
-
-def term_frequencies(files: DataFrame, templates=TEMPLATES) -> tuple[dict[str, int], int]:
-    """In how many files each term of the templates occurs, over all files, and how many files there are."""
-    wanted = {t for _, text in templates for t in map(terms, text.split()) if t}
+            dots, length = counts @ self.vectors.T, (counts**2).sum(axis=1)
+            top = dots.argmax(axis=1)
+            dot = dots[np.arange(len(mine)), top]
+            # No word weighs less than 1.
+            most = dot / np.sqrt(length + np.bincount(row[term == -1], minlength=len(mine)))
+            for i in np.flatnonzero(most >= least - 1e-9).tolist():
+                span = slice(offsets[mine[i]], offsets[mine[i] + 1])
+                others = Counter(names[c] for c in codes[span][known[span] == -1].tolist())
+                words = [{"word": w, "n": n} for w, n in sorted(others.items())]
+                found[text_of[mine[i]]].append({"licence": self.names[top[i]], "dot": float(dot[i]), "known": float(length[i]), "others": words})
+        return found
+
+
+def word_files(files: DataFrame) -> DataFrame:
+    """In how many ``files`` each ``word`` occurs; the empty word stands for all files."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, int] = {}
-        files = 0
         for batch in batches:
             for texts in slices(batch.column(0), SLICE):
                 offsets, codes, distinct = word_table(texts.fill_null(""))
-                names = [terms(w) for w in distinct.to_pylist()]
-                number = {t: i for i, t in enumerate(wanted)}
-                term = np.array([number.get(n, -1) for n in names] + [-1])[codes]
-                text = np.repeat(np.arange(len(texts)), np.diff(offsets))[term >= 0]
-                once = np.unique(text * len(wanted) + term[term >= 0]) % len(wanted)
-                for t, n in zip(wanted, np.bincount(once, minlength=len(wanted)).tolist()):
-                    found[t] = found.get(t, 0) + n
-                files += len(texts)
-        yield pa.RecordBatch.from_arrays([pa.array([*found, ""]), pa.array([*found.values(), files])], names=["term", "files"])
-
-    rows = files.select("text").mapInArrow(count, "term string, files bigint").groupBy("term").agg(F.sum("files").alias("files")).collect()
-    counts = {r["term"]: r["files"] for r in rows}
-    return counts, counts.pop("", 0)
+                names = pa.array([terms(w) for w in distinct.to_pylist()], pa.string()).dictionary_encode()
+                name = names.indices.to_numpy(zero_copy_only=False).astype(np.int64)[codes]
+                size = max(1, len(names.dictionary))
+                once = np.unique(np.repeat(np.arange(len(texts)), np.diff(offsets)) * size + name) % size
+                real = pc.not_equal(names.dictionary, "")
+                n = pa.array(np.bincount(once, minlength=len(names.dictionary)).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([names.dictionary.filter(real), n.filter(real)], names=["word", "files"])
+                yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array([len(texts)])], names=["word", "files"])
+
+    return files.select("text").mapInArrow(count, "word string, files bigint").groupBy("word").agg(F.sum("files").alias("files"))
+
+
+def own_licences(files: DataFrame, least: float, templates=TEMPLATES) -> DataFrame:
+    """``files`` without ``text``, with the ``licence`` that a line of their own names and its ``cosine``."""
+    frequency = cut_lineage(word_files(files))
+    wanted = sorted({"", *(t for _, text in templates for t in map(terms, text.split()))})
+    counts = {r["word"]: r["files"] for r in frequency.where(F.col("word").isin(wanted)).collect()}
+    documents = counts.pop("", 0)
+
+    @F.arrow_udf(LINES)
+    def likely(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = Templates(counts, documents, templates)
+        for texts in batches:
+            parts = [pa.array(known.likely(part.fill_null(""), least), ARROW_LINES) for part in slices(texts, SLICE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], ARROW_LINES)
+
+    rest = [c for c in files.columns if c != "text"]
+    read = cut_lineage(files.select(*rest, F.monotonically_increasing_id().alias("_row"), likely("text").alias("_lines")))
+    lines = read.select("_row", F.posexplode("_lines").alias("at", "line")).select("_row", "at", "line.*")
+    # Equal lines are weighed once.
+    words = lines.select("others").distinct().select("others", F.explode("others").alias("o")).select("others", "o.*")
+    weight = F.col("n") * (F.log((F.lit(documents) + 1) / (F.col("files") + 1)) + 1)
+    lengths = words.join(frequency, "word").groupBy("others").agg(F.sum(weight * weight).alias("length"))
+    cosine = F.col("dot") / F.sqrt(F.col("known") + F.coalesce("length", F.lit(0.0)))
+    scored = lines.join(lengths, "others", "left").withColumn("cosine", cosine).where(F.col("cosine") >= least)
+    best = scored.groupBy("_row").agg(F.max(F.struct("cosine", (-F.col("at")).alias("at"), "licence")).alias("best"))
+    return read.select(*rest, "_row").join(best, "_row", "left").select(*rest, "best.licence", "best.cosine")
 
 
 def find_licences(files: DataFrame, least: float = 0.7, templates=TEMPLATES) -> DataFrame:
@@ -122,23 +156,8 @@ def find_licences(files: DataFrame, least: float = 0.7, templates=TEMPLATES) ->
     from the nearest directory above them with a licence file; of several there, the highest cosine
     counts, then the first path. Files without either have nulls. A null path inherits nothing.
     """
-    frequency, documents = term_frequencies(files, templates)
-
-    @F.arrow_udf("struct<licence:string,cosine:double>")
-    def matched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Templates(frequency, documents, templates)
-        names = np.array(known.names, object)
-        for texts in batches:
-            out = []
-            for part in [*slices(texts, SLICE)] or [texts]:
-                score, which = known.best(part.fill_null(""))
-                none = score < least
-                columns = [pa.array(names[which], pa.string(), mask=none), pa.array(score, mask=none)]
-                out.append(pa.StructArray.from_arrays(columns, ["licence", "cosine"]))
-            yield pa.concat_arrays(out)
-
     folder = F.when(F.contains("path", F.lit("/")), F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)).otherwise(F.when(F.col("path").isNotNull(), ""))
-    own = cut_lineage(files.select("path", folder.alias("folder"), matched("text").alias("m")).select("path", "folder", "m.*"))
+    own = cut_lineage(own_licences(files.select("path", folder.alias("folder"), "text"), least, templates))
 
     licensed = own.where(F.col("path").rlike(LICENCE_FILE) & F.col("licence").isNotNull())
     top = licensed.groupBy("folder").agg(F.max("cosine").alias("cosine"))
