@@ -5,9 +5,9 @@ documents, one over all documents. A document's score is the mean over its words
 target model less that under the background model; lower is closer to the target (Moore and Lewis,
 *Intelligent Selection of Language Model Training Data*, 2010).
 
-Counts cover every document. A word or bigram that makes up less than a given share of the corpus is left
-to the smoothing, which bounds both models whatever the size of the corpus: a share of one in a million
-leaves at most a million words and a million bigrams.
+Counts cover every document and every word and bigram, and stay in a table. Only entries that make up a given
+share of the corpus are sent to every task; a share of one in a million bounds their number whatever the size
+of the corpus. Blocks of documents look up their other entries by a join.
 """
 
 from __future__ import annotations
@@ -17,47 +17,51 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footreach.llm.words import slices, split_words, word_hashes
 from footreach.session import cut_lineage
 
-#: Word ids that stand for a text's start and for words outside the vocabulary.
-START, UNKNOWN = 0, 1
+#: What the two lowest bits of an entry say: a pair of words, a word, or a word at the end of a text.
+PAIR, WORD, END = 0, 1, 2
+
+#: Stands for a text's start before its first word. As an entry it counts the texts that have words.
+START = 0
 
 #: Distinct entries that a task counts before it sends them on; bounds its memory.
 HELD_ENTRIES = 4_000_000
 
+#: Bytes of text whose entries are looked up together.
+BLOCK_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Bigrams:
-    """Counts of words and bigrams in the target (column 0) and in all documents (column 1).
+    """Counts of words and bigrams in the target (``target``, column 0) and in all documents (``every``, column 1).
 
-    ``words`` is sorted; the word at position i has id i + 2. ``pairs`` holds sorted first id * size + second id.
+    ``table`` has all of them by ``entry``; ``common`` holds the frequent entries, sorted, with ``common_counts``.
     """
 
+    table: DataFrame
+    common: np.ndarray
+    common_counts: np.ndarray
+    texts: np.ndarray
     words: np.ndarray
-    word_counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return len(self.words) + 2
+    vocabulary: int
 
 
-def _ids(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    if not len(words):
-        return np.full(len(hashes), UNKNOWN)
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at + 2, UNKNOWN)
-
-
-def _previous(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    before = np.concatenate([[START], ids[:-1]])[: len(ids)]
+def _entries(offsets: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word, its entries as a word, as a pair with the word before it, and as the end of a text."""
+    hashes = word_hashes(words)
+    before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])[: len(hashes)]
     before[offsets[:-1][np.diff(offsets) > 0]] = START
-    return before
+    pairs = before * np.uint64(0x9E3779B97F4A7C15) + hashes * np.uint64(0xC2B2AE3D27D4EB4F)
+    pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    rest = ~np.uint64(3)
+    kinds = (hashes & rest) | np.uint64(WORD), (pairs ^ (pairs >> np.uint64(29))) & rest, (hashes & rest) | np.uint64(END)
+    return tuple(k.view(np.int64) for k in kinds)
 
 
 def _reduced(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +70,8 @@ def _reduced(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return keys, np.stack([np.bincount(where, counts[:, j], len(keys)) for j in (0, 1)], axis=1).astype(np.int64)
 
 
-def _counted(docs: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
-    """Counts of words by hash or, given a vocabulary, of bigrams by id: ``entry``, ``target``, ``every``."""
+def _counted(docs: DataFrame) -> DataFrame:
+    """Counts of all entries: ``entry``, ``target``, ``every``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -82,11 +86,11 @@ def _counted(docs: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
                 offsets, words = split_words(texts.fill_null(""))
                 wanted = batch.column(1).slice(start, len(texts)).to_numpy(zero_copy_only=False)
                 start += len(texts)
-                entries = word_hashes(words).view(np.int64)
-                if vocabulary is not None:
-                    ids = _ids(vocabulary, entries)
-                    entries = _previous(ids, offsets) * (len(vocabulary) + 2) + ids
-                target = np.repeat(wanted, np.diff(offsets)).astype(np.int64)
+                word, pair, end = _entries(offsets, words)
+                filled = np.diff(offsets) > 0
+                each = np.repeat(wanted, np.diff(offsets))
+                entries = np.concatenate([word, pair, end[offsets[1:][filled] - 1], np.full(filled.sum(), START)])
+                target = np.concatenate([each, each, wanted[filled], wanted[filled]]).astype(np.int64)
                 parts.append(_reduced([(entries, np.stack([target, np.ones_like(target)], axis=1))]))
                 size += len(parts[-1][0])
                 if size > HELD_ENTRIES:
@@ -98,71 +102,119 @@ def _counted(docs: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
         if parts:
             yield send()
 
-    found = docs.select("text", "is_target").mapInArrow(count, "entry bigint, target bigint, every bigint")
+    found = docs.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target")).mapInArrow(count, "entry bigint, target bigint, every bigint")
     return found.groupBy("entry").agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
 
 
-def _frequent(counts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries with at least ``share`` of all counts, sorted, their counts, and the totals."""
-    counts = cut_lineage(counts)
-    total = counts.agg(F.coalesce(F.sum("target"), F.lit(0)).alias("target"), F.coalesce(F.sum("every"), F.lit(0)).alias("every")).first()
-    table = counts.where(F.col("every") >= share * total["every"]).orderBy("entry").toArrow()
-    columns = [table[c].to_numpy().astype(np.int64) for c in ("target", "every")]
-    return table["entry"].to_numpy(), np.stack(columns, axis=1), np.array([total["target"], total["every"]])
+def count_bigrams(docs: DataFrame, share: float = 1e-6) -> Bigrams:
+    """Count both models over ``docs`` (``text``, boolean ``is_target``).
+
+    Entries with at least ``share`` of all words are sent to every task when documents are scored; the
+    share changes no score.
+    """
+    table = cut_lineage(_counted(docs))
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "every")]
+    words = table.where(F.col("entry").bitwiseAND(3) == WORD).agg(*sums, F.count("*")).first()
+    texts = table.where(F.col("entry") == START).agg(*sums).first()
+    common = table.where(F.col("every") >= share * words[1]).orderBy("entry").toArrow()
+    counts = np.stack([common[c].to_numpy().astype(np.int64) for c in ("target", "every")], axis=1)
+    return Bigrams(table, common["entry"].to_numpy(), counts, np.array(texts[:2]), np.array(words[:2]), words[2])
 
 
-def count_bigrams(docs: DataFrame, share: float = 1e-6) -> Bigrams:
-    """Count both models over ``docs`` (``text``, boolean ``is_target``)."""
-    words, word_counts, totals = _frequent(_counted(docs.withColumn("is_target", F.coalesce("is_target", F.lit(False))), None), share)
-    pairs, pair_counts, _ = _frequent(_counted(docs.withColumn("is_target", F.coalesce("is_target", F.lit(False))), words), share)
-    rest = np.maximum(totals - word_counts.sum(axis=0), 0) if len(word_counts) else totals
-    return Bigrams(words, np.concatenate([[[0, 0], rest], word_counts.reshape(-1, 2)]), pairs, pair_counts.reshape(-1, 2))
-
-
-class Losses:
-    """Negative log probabilities under both models, with bigrams smoothed towards word frequencies."""
-
-    def __init__(self, counts: Bigrams, pull: float = 50.0):
-        self.counts = counts
-        self.alone = (counts.word_counts + 1.0) / (counts.word_counts.sum(axis=0) + counts.size)
-        first = counts.pairs // counts.size
-        known = np.stack([np.bincount(first, counts.pair_counts[:, j], counts.size) for j in (0, 1)], axis=1)
-        # What a word is followed by outside the listed pairs goes to the smoothing, so that the sum stays 1.
-        self.spare = pull + np.maximum(counts.word_counts - known, 0)
-        self.total = known + self.spare
-
-    def of(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        pairs = self.counts.pairs
-        seen = np.zeros((len(ids), 2))
-        if len(pairs):
-            wanted = before * self.counts.size + ids
-            at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-            hit = pairs[at] == wanted
-            seen[hit] = self.counts.pair_counts[at[hit]]
-        return -np.log((seen + self.spare[before] * self.alone[ids]) / self.total[before])
-
-
-def score_documents(docs: DataFrame, counts: Bigrams) -> DataFrame:
+def _placed(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted entry would be in sorted keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _usual(entry: np.ndarray) -> np.ndarray:
+    """Counts of entries that a lookup doesn't return: one occurrence outside the target, or no text's end."""
+    return np.stack([np.zeros(len(entry), np.int64), (entry & 3 != END).astype(np.int64)], axis=1)
+
+
+def _looked_up(blocks: DataFrame, counts: Bigrams) -> DataFrame:
+    """``block``, ``entry``, ``target`` and ``every`` of each block's entries that are neither common nor usual."""
+    common = counts.common
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = [], None
+
+        def send() -> pa.RecordBatch:
+            entries = np.unique(np.concatenate(held))
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(entries), current)), pa.array(entries)], names=["block", "entry"])
+
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(ids)) + 1, [len(ids)]]) if len(ids) else []
+            for start, stop in zip(edges[:-1], edges[1:]):
+                if ids[start] != current and held:
+                    yield send()
+                    held = []
+                current = ids[start]
+                for texts in slices(batch.column(1).slice(start, stop - start)):
+                    entries = np.unique(np.concatenate(_entries(*split_words(texts.fill_null("")))))
+                    held.append(entries[~_placed(common, entries)[1]])
+        if held:
+            yield send()
+
+    asked = blocks.select("block", "text").mapInArrow(ask, "block bigint, entry bigint")
+    target, every = (F.coalesce(c, F.lit(0)).alias(c) for c in ("target", "every"))
+    found = asked.join(counts.table, "entry", "left").select("block", "entry", target, every)
+    usual = F.when(F.col("entry").bitwiseAND(3) == END, 0).otherwise(1)
+    return found.where((F.col("target") != 0) | (F.col("every") != usual))
+
+
+def score_documents(docs: DataFrame, counts: Bigrams, pull: float = 50.0) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and their difference ``score``, per word.
 
-    A text without words, or null, has null losses and a null score. Repeated rows score alike.
+    Bigrams are smoothed towards word frequencies with the weight of ``pull`` words. A text without words,
+    or null, has null losses and a null score. Repeated rows score alike.
     """
+    common, common_counts = counts.common, counts.common_counts
+    n_texts, n_words, vocabulary = counts.texts, counts.words, counts.vocabulary
 
-    @F.arrow_udf("struct<n_words:bigint,target_loss:double,background_loss:double>")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        losses = Losses(counts)
+    @F.arrow_udf("bigint")
+    def part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = 0
         for texts in batches:
-            out = []
-            for part in [*slices(texts)] or [texts]:
-                offsets, words = split_words(part.fill_null(""))
-                ids = _ids(counts.words, word_hashes(words).view(np.int64))
-                each = losses.of(_previous(ids, offsets), ids)
-                sums = np.concatenate([np.zeros((1, 2)), np.cumsum(each, axis=0)])
+            ends = before + np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            before = ends[-1] if len(ends) else before
+            yield pa.array(ends // BLOCK_BYTES, pa.int64())
+
+    def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
+        order = np.argsort(found["entry"].to_numpy())
+        keys = found["entry"].to_numpy()[order]
+        values = np.stack([found[c].to_numpy()[order] for c in ("target", "every")], axis=1)
+
+        def of(entries: np.ndarray) -> np.ndarray:
+            result = _usual(entries)
+            for k, v in ((common, common_counts), (keys, values)):
+                at, there = _placed(k, entries)
+                result[there] = v[at[there]]
+            return result
+
+        out = []
+        for chunk in texts["text"].chunks:
+            for run in slices(chunk):
+                offsets, words = split_words(run.fill_null(""))
+                word, pair, end = _entries(offsets, words)
                 n = np.diff(offsets)
+                first = offsets[:-1][n > 0]
+                seen, ends = of(word), of(end)
+                alone = (seen + 1.0) / (n_words + vocabulary + 2)
+                # What follows the word before: a word, or the text's end, whose share goes to the smoothing.
+                spare, total = (np.concatenate([x[:1], x[:-1]]) for x in (ends + pull, seen + pull))
+                spare[first], total[first] = pull, n_texts + pull
+                each = -np.log((of(pair) + spare * alone) / total)
+                sums = np.concatenate([np.zeros((1, 2)), np.cumsum(each, axis=0)])
                 means = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(n, 1)[:, None]
-                columns = [pa.array(n), *(pa.array(means[:, j], mask=n == 0) for j in (0, 1))]
-                out.append(pa.StructArray.from_arrays(columns, ["n_words", "target_loss", "background_loss"]))
-            yield pa.concat_arrays(out)
+                out.append(pa.table([pa.array(n), *(pa.array(means[:, j], mask=n == 0) for j in (0, 1))], names=["n_words", "target_loss", "background_loss"]))
+        return pa.concat_tables(out).add_column(0, "doc_id", texts["doc_id"])
 
-    made = docs.select("doc_id", scored("text").alias("s")).select("doc_id", "s.*")
+    block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + part("text")
+    blocks = cut_lineage(docs.select(block.alias("block"), "doc_id", "text"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, target_loss double, background_loss double"
+    made = blocks.groupBy("block").cogroup(_looked_up(blocks, counts).groupBy("block")).applyInArrow(scored, schema)
     return made.withColumn("score", F.col("target_loss") - F.col("background_loss"))
