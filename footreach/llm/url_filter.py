@@ -3,7 +3,8 @@
 A list of keys is stored as a cascade of Bloom filters. The first filter holds the listed keys; the second
 holds the keys of the corpus that pass the first by mistake; the third holds listed keys that pass the
 second, and so on until no mistake is left. Since the filters were built over every key that the corpus
-has, each of its keys gets the right answer, and pages are judged without a join.
+has, each of its keys gets the right answer, and pages are judged without a join. Lists whose filters are too
+large to send to every task are joined instead.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from footreach.session import cut_lineage
 #: Bits and probes for each key of a filter: about one foreign key in a hundred passes.
 KEY_BITS, PROBES = 10, 7
 
-#: The largest cascade that is sent to every task.
+#: Size in bytes of the largest cascade that is sent to every task.
 BROADCAST_BYTES = 256 << 20
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,11 +64,11 @@ class Cascade:
         return self.passed(hashes) % 2 == 1
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
+def build_cascade(listed: DataFrame, universe: DataFrame, most: int = BROADCAST_BYTES) -> Cascade | None:
     """A cascade that is exact for every ``key`` of ``universe``. Null keys are left out.
 
-    Keys are compared by a 64-bit hash. The filters take about ten bits for each listed key; lists beyond
-    the size that can be sent to every task are refused with an error.
+    Keys are compared by a 64-bit hash. The filters take about ten bits for each listed key; if they would
+    take over ``most`` bytes, there is none.
     """
     keys = listed.select(F.xxhash64("key").alias("hash"), F.lit(1).alias("listed"), "key").unionByName(
         universe.select(F.xxhash64("key").alias("hash"), F.lit(0).alias("listed"), "key")
@@ -88,8 +89,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         if not many:
             return so_far
         size = -(-many * KEY_BITS // 64)
-        if sum(len(x) for x in levels) * 8 + size * 8 > BROADCAST_BYTES:
-            raise ValueError(f"a filter of {many} keys is too large to send to every task")
+        if sum(len(x) for x in levels) * 8 + size * 8 > most:
+            return None
 
         def words(batches: Iterator[pa.RecordBatch], level=level, size=size) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -122,13 +123,26 @@ def address_keys(host: str, path: str, labels: int, folders: int) -> list[str]:
     return sorted({h + p for h in hosts for p in paths}, key=lambda k: (-len(k), k))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, listed_hosts: DataFrame) -> DataFrame:
+def _judged_by_join(addressed: DataFrame, rules: DataFrame, listed_hosts: DataFrame) -> DataFrame:
+    """The verdicts of ``judge_pages`` for lists of any length."""
+    rows = cut_lineage(addressed.withColumn("_row", F.monotonically_increasing_id()))
+    # A rule that both allows and blocks, blocks.
+    by_key = rules.where(F.col("verdict").isin("allow", "block")).groupBy(F.col("rule").alias("key")).agg(F.max("verdict").alias("verdict"))
+    fitting = rows.select("_row", F.posexplode("keys").alias("at", "key")).join(by_key, "key")
+    longest = fitting.groupBy("_row").agg(F.min(F.struct("at", "key", "verdict")).alias("best"))
+    hosts = listed_hosts.select("host").distinct().withColumn("listed", F.lit("block"))
+    verdict = F.coalesce("best.verdict", "listed", F.lit("allow")).alias("verdict")
+    return rows.join(longest, "_row", "left").join(hosts, "host", "left").select("page_id", "host", "path", F.col("best.key").alias("rule"), verdict)
+
+
+def judge_pages(pages: DataFrame, rules: DataFrame, listed_hosts: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that decides and the ``verdict`` of every page.
 
     ``rules`` has ``rule`` (a domain and a folder, ending in a slash) and ``verdict`` (allow or block). A
     rule fits its domain and all subdomains, for paths that start with its folder; the longest decides.
     Other pages are blocked if their host is in ``listed_hosts`` (``host``), and allowed if not. A null
-    address, or one without ``://``, has an empty host and path and fits no rule.
+    address, or one without ``://``, has an empty host and path and fits no rule. Lists whose filters take
+    over ``most`` bytes together are joined to the pages' keys.
     """
     shape = rules.select(
         F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\."))), F.max(F.length("rule") - F.length(F.translate("rule", "/", "")))
@@ -143,8 +157,15 @@ def judge_pages(pages: DataFrame, rules: DataFrame, listed_hosts: DataFrame) ->
     addressed = cut_lineage(pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("keys", keys_of("host", "path")))
     universe = addressed.select(F.explode("keys").alias("key")).distinct()
     verdicts = ("allow", "block")
-    by_rule = [build_cascade(rules.where(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in verdicts]
-    hosts = build_cascade(listed_hosts.select(F.col("host").alias("key")), addressed.select(F.col("host").alias("key")).distinct())
+    listed = [(rules.where(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in verdicts]
+    listed.append((listed_hosts.select(F.col("host").alias("key")), addressed.select(F.col("host").alias("key")).distinct()))
+    cascades: list[Cascade] = []
+    for keys, every in listed:
+        made = build_cascade(keys, every, most - sum(x.nbytes for c in cascades for x in c.levels))
+        if made is None:
+            return _judged_by_join(addressed, rules, listed_hosts)
+        cascades.append(made)
+    *by_rule, hosts = cascades
     digest = xxhash.xxh64_intdigest
 
     @F.arrow_udf("struct<rule:string,verdict:string>")
