@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footreach.llm import bpe, domain_score, exact_dedup, packing, quality, secret_scan, simhash, substring_dedup, url_filter
+from footreach.llm import (
+    bpe,
+    domain_score,
+    exact_dedup,
+    main_text,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    spelling,
+    substring_dedup,
+    url_filter,
+    whitening,
+)
 from footreach.llm.tables import read, tokenizer_file
 
 #: Tokenizer files by what they are used for.
@@ -89,3 +102,29 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 2048 tokens."""
     return packing.pack_documents(read(spark, base_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the 32 strongest components of all embeddings, scaled to variance one."""
+    return whitening.whiten(read(spark, base_dir, "embeddings"), components=32)
+
+
+#: One occurrence in so many loses a letter, so that the search for variants has known misspellings to find.
+MISSPELT_ONE_IN = 199
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of the documents and the more frequent forms that they are variants of, with misspellings added."""
+    docs = read(spark, base_dir, "documents")
+    word = F.col("word")
+    draw = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), word).cast("binary"))
+    at = (draw % F.length(word)).cast("int")
+    misspelt = F.concat(F.substring(word, F.lit(1), at), F.substring(word, at + 2, F.length(word)))
+    words = docs.select("doc_id", F.explode(spelling.words_of(F.col("text"))).alias("word"))
+    return spelling.group_variants(words.select(F.when(draw % MISSPELT_ONE_IN == 0, misspelt).otherwise(word).alias("word")))
+
+
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every page, without what belongs to the site."""
+    made = main_text.extract_main_text(read(spark, base_dir, "pages"))
+    return made.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
