@@ -1,29 +1,19 @@
-"""Fastest walking routes from each candidate stop to its candidate houses.
-
-The route minimises cost (milliseconds) and reports its length (millimetres),
-so a longer way round can win when it is faster. Routes run from the stop to
-the house, respecting one-way directions, and pay the signal penalty when
-they pass through a signalled node.
-
-Work split:
-
-* Spark pairs every stop with the edges whose start lies within radius ``R``
-  of the stop (a grid-cell equi-join), and groups them with the stop's
-  candidate houses (``cogroup`` by stop id).
-* Per stop, a pandas function runs Dijkstra on that neighbourhood only. Any
-  path that leaves the neighbourhood must first reach a vertex outside ``R``;
-  the least label ``b`` of such a vertex bounds every such path from below.
-  A house whose cost is at most ``b`` is exact. Houses above ``b`` (or not
-  reached while ``b`` is finite) go to the next round with ``growth * R``.
-* A house the search never reached is settled without widening when the
-  vertices that can reach it form a closed set inside the neighbourhood that
-  holds no seed of the stop (a backward search over the edges that start or
-  end inside): then no route exists at any radius.
-* Pairs whose stop and house lie in different components of the walking
-  network are unreachable and never searched.
-
-The neighbourhood of one stop is bounded by the map density within ``R``,
-not by the size of the input, and the rounds stop once every pair is exact.
+"""Fastest walking routes from each stop to the houses it is paired with.
+
+The route minimises cost (milliseconds) and reports its length (millimetres), so a longer way round can
+win when it is faster. Routes run from the stop to the house, respect one-way directions and pay for the
+signals they pass and for the turns that a profile puts a price on.
+
+The network is cut into square tiles. In each round a task takes one tile, with the labels that have reached
+it: for each stop, which of the tile's vertices can be reached at what cost. It searches this tile alone and
+returns the houses found in it and the vertices of other tiles that its streets lead to. These are the next
+round's labels, as far as they beat earlier ones and can still lead to a better route. So no task ever holds
+more than one tile, however long the detour or distant the pair, and the result is that of a search over the
+whole network.
+
+A house that no walk leads to would send its stop's labels all over the map. Pairs in different components
+of the network are therefore left out, and pairs still open after some rounds are also searched backwards:
+from a house that can't be entered, the backward search ends at once.
 """
 
 from __future__ import annotations
@@ -31,221 +21,283 @@ from __future__ import annotations
 import heapq
 import logging
 import math
+from collections import defaultdict
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footreach.operators.network import Network
+from footreach.operators.network import Network, turn_penalties
 from footreach.operators.profile import DEFAULT_PROFILE, FootProfile
 from footreach.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
-ROUTE_SCHEMA = (
-    "stop_id long, house_id long, weight_ms long, length_mm long, resolved boolean, path array<long>"
-)
-
-_STOP_COLS = ["way_id", "pos", "va", "vb", "fraction", "length_mm", "weight_ms", "fwd", "bwd", "x", "y", "ax", "ay", "bx", "by"]
-_HOUSE_COLS = _STOP_COLS + ["a_signal", "b_signal"]
-_EDGE_COLS = ["src", "dst", "weight_ms", "length_mm", "src_signal"]
-_PATH_COLS = ["src_node", "dst_node"]
-_TARGET_COLS = [
-    "stop_id", "house_id",
-    "s_way_id", "s_pos", "s_va", "s_vb", "s_fraction", "s_length_mm", "s_weight_ms", "s_fwd", "s_bwd", "s_a_in", "s_b_in",
-    "h_way_id", "h_pos", "h_va", "h_vb", "h_fraction", "h_length_mm", "h_weight_ms", "h_fwd", "h_bwd",
-    "h_a_signal", "h_b_signal", "h_a_in", "h_b_in",
+#: Side of a tile in metres.
+TILE_M = 2000.0
+
+#: Labels and targets of a tile that one task takes; a tile with more is searched in several tasks.
+ASKED_PER_TASK = 100_000
+
+#: Rounds before open pairs are searched backwards too.
+PATIENCE = 6
+
+_STEP = "struct<vertex:bigint,tile:bigint>"
+_FOUND = f"source bigint, target bigint, vertex bigint, tile bigint, weight bigint, length bigint, via array<{_STEP}>"
+_SNAP_COLS = [
+    "way_id", "pos", "va", "vb", "fraction", "length_mm", "weight_ms", "fwd", "bwd", "a_signal", "b_signal", "ax", "ay", "bx", "by",
 ]
 
 
-def _part(frac: float, total: int) -> int:
-    return int(math.floor(frac * total + 0.5))
+def tile_of(x: Column, y: Column) -> Column:
+    """The number of the tile that holds a point of the plane."""
+    return F.floor(x / TILE_M).cast("long") * F.lit(1 << 32) + F.floor(y / TILE_M).cast("long")
 
 
-def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, penalty_ms: int, with_paths: bool) -> pd.DataFrame:
-    """Bounded Dijkstra for one stop over its neighbourhood; one row per target house.
+def _part(share: Column, whole: Column) -> Column:
+    return F.floor(share * whole + F.lit(0.5)).cast("long")
 
-    ``edges`` holds the directed edges whose start lies inside the stop's
-    radius, with ``dst_in`` telling whether the end does too. ``targets`` holds
-    one row per house with both snapped segments and the inside flags of their
-    ends. A vertex outside the radius is labelled but never expanded; the least
-    such label bounds every path that leaves the neighbourhood.
-    """
-    src = edges["src"].to_numpy().tolist()
-    dst = edges["dst"].to_numpy().tolist()
-    w = edges["weight_ms"].to_numpy().tolist()
-    ln = edges["length_mm"].to_numpy().tolist()
-    sig = edges["src_signal"].to_numpy().tolist()
-    din = edges["dst_in"].to_numpy().tolist()
-    sin = edges["src_in"].to_numpy().tolist()
-    adj: dict[int, list[tuple[int, int, int]]] = {}
-    radj: dict[int, list[int]] = {}
-    outside: set[int] = set()
-    fed_from_outside: set[int] = set()
-    signal: set[int] = set()
-    node_of: dict[int, int] = {}
-    for u, v, ew, el, sg, di, si in zip(src, dst, w, ln, sig, din, sin):
-        radj.setdefault(v, []).append(u)
-        if not si:
-            outside.add(u)
-            fed_from_outside.add(v)
+
+def _search(arcs: dict[int, list], starts: list, ends: list, bound: float) -> tuple[list, list]:
+    """Cheapest ways from ``starts`` within one tile: to its ``ends``, and to vertices of other tiles."""
+    best: dict[int, tuple] = {}
+    heap = []
+    for vertex, weight, length, via in starts:
+        if vertex not in best or (weight, length) < best[vertex][:2]:
+            best[vertex] = weight, length, (vertex, via)
+            heapq.heappush(heap, (weight, length, vertex))
+    outside = {}
+    while heap:
+        weight, length, vertex = heapq.heappop(heap)
+        if weight > bound:
+            break
+        if (weight, length) != best[vertex][:2]:
             continue
-        adj.setdefault(u, []).append((v, ew, el))
-        if not di:
-            outside.add(v)
-        if sg:
-            signal.add(u)
-    if with_paths:
-        for u, v, a, b in zip(src, dst, edges["src_node"].tolist(), edges["dst_node"].tolist()):
-            node_of[u], node_of[v] = a, b
-    inside_src = set(adj)
-    outside -= inside_src
-
-    T = {c: targets[c].to_numpy().tolist() for c in _TARGET_COLS}
-    for end in ("a", "b"):
-        for v, flag in zip(T[f"h_v{end}"], T[f"h_{end}_in"]):
-            if not flag and v not in inside_src:
-                outside.add(v)
-    s_va, s_vb = T["s_va"][0], T["s_vb"][0]
-    if not T["s_a_in"][0]:
-        outside.add(s_va)
-    if not T["s_b_in"][0]:
-        outside.add(s_vb)
-    f, W, L = T["s_fraction"][0], T["s_weight_ms"][0], T["s_length_mm"][0]
-    s_fwd, s_bwd = T["s_fwd"][0], T["s_bwd"][0]
-    s_way, s_pos = T["s_way_id"][0], T["s_pos"][0]
-
-    # Seeds: both ends of the stop's segment, with the partial cost of reaching them.
-    seeds = []
-    if f == 0.0:
-        seeds.append((0, 0, s_va))
-    elif s_bwd:
-        seeds.append((_part(f, W), _part(f, L), s_va))
-    if f == 1.0:
-        seeds.append((0, 0, s_vb))
-    elif s_fwd:
-        seeds.append((_part(1 - f, W), _part(1 - f, L), s_vb))
-
-    needed = set(T["h_va"]) | set(T["h_vb"])
-    inf = (math.inf, math.inf)
-    best: dict[int, tuple[int, int]] = {}
-    pred: dict[int, int] = {}
-    heap: list[tuple[int, int, int]] = []
-    for sw, sl, v in seeds:
-        if (sw, sl) < best.get(v, inf):
-            best[v] = (sw, sl)
-            heapq.heappush(heap, (sw, sl, v))
-    settled: set[int] = set()
-    bound = math.inf
-
-    def pop_one() -> None:
-        nonlocal bound
-        cw, cl, v = heapq.heappop(heap)
-        if v in settled or best.get(v) != (cw, cl):
-            return
-        settled.add(v)
-        if v in outside:
-            bound = min(bound, cw)
-            return
-        pen = penalty_ms if (v in signal and cl > 0) else 0
-        for u, ew, el in adj.get(v, ()):
-            cand = (cw + pen + ew, cl + el)
-            if cand < best.get(u, inf):
-                best[u] = cand
-                pred[u] = v
-                heapq.heappush(heap, (cand[0], cand[1], u))
-
-    while heap and not needed <= settled:
-        pop_one()
-
-    n = len(T["house_id"])
-
-    def value(i: int) -> tuple[float, float, int | None]:
-        g, hw, hl = T["h_fraction"][i], T["h_weight_ms"][i], T["h_length_mm"][i]
-        va, vb = T["h_va"][i], T["h_vb"][i]
-        cands: list[tuple[float, float, int | None]] = []
-        if va in best:
-            wa, la = best[va]
-            if g == 0.0:
-                cands.append((wa, la, va))
-            elif T["h_fwd"][i]:
-                pen = penalty_ms if (T["h_a_signal"][i] and la > 0) else 0
-                cands.append((wa + pen + _part(g, hw), la + _part(g, hl), va))
-        if vb in best:
-            wb, lb = best[vb]
-            if g == 1.0:
-                cands.append((wb, lb, vb))
-            elif T["h_bwd"][i]:
-                pen = penalty_ms if (T["h_b_signal"][i] and lb > 0) else 0
-                cands.append((wb + pen + _part(1 - g, hw), lb + _part(1 - g, hl), vb))
-        if T["h_way_id"][i] == s_way and T["h_pos"][i] == s_pos:
-            d = g - f
-            if d == 0.0 or (d > 0 and s_fwd) or (d < 0 and s_bwd):
-                cands.append((_part(abs(d), hw), _part(abs(d), hl), None))
-        if not cands:
-            return (math.inf, math.inf, None)
-        return min(cands, key=lambda c: (c[0], c[1]))
-
-    vals = [value(i) for i in range(n)]
-    top = max((v[0] for v in vals), default=0)
-    # Keep settling until the heap passes every target value, so the bound is as high as it needs to be.
-    while heap and heap[0][0] < top:
-        pop_one()
-    if heap:
-        bound = min(bound, heap[0][0])
-    vals = [value(i) for i in range(n)]
-    seed_vertices = {v for _, _, v in seeds}
-
-    def provably_unreachable(i: int) -> bool:
-        """True when the vertices that can reach the house's usable segment ends form a closed
-        set inside the neighbourhood that holds no seed: then no path exists at any radius."""
-        g = T["h_fraction"][i]
-        starts = []
-        if g == 0.0 or T["h_fwd"][i]:
-            starts.append(T["h_va"][i])
-        if g == 1.0 or T["h_bwd"][i]:
-            starts.append(T["h_vb"][i])
-        if T["h_way_id"][i] == s_way and T["h_pos"][i] == s_pos:
+        origin = best[vertex][2]
+        for other, more, further, tile in arcs.get(vertex, ()):
+            label = weight + more, length + further
+            if other not in best or label < best[other][:2]:
+                best[other] = *label, origin
+                if tile is None:
+                    heapq.heappush(heap, (*label, other))
+                else:
+                    outside[other] = tile
+    found = []
+    for target, vertex, weight, length in ends:
+        if vertex in best:
+            found.append((target, vertex, best[vertex][0] + weight, best[vertex][1] + length, best[vertex][2]))
+    return found, [(vertex, tile, *best[vertex]) for vertex, tile in outside.items() if best[vertex][0] <= bound]
+
+
+def _search_tile(key: tuple[pa.Scalar, ...], arcs: pa.Table, asked: pa.Table) -> pa.Table:
+    """One tile's streets (``arcs``) against all labels and targets in it (``asked``)."""
+    here = key[0].as_py()
+    leading = defaultdict(list)
+    columns = (arcs[c].to_pylist() for c in ("src", "dst", "weight", "length", "dst_tile"))
+    for src, dst, weight, length, tile in zip(*columns):
+        leading[src].append((dst, weight, length, None if tile == here else tile))
+    starts, ends, bounds = defaultdict(list), defaultdict(list), {}
+    columns = (asked[c].to_pylist() for c in ("source", "target", "vertex", "weight", "length", "bound", "via"))
+    for source, target, vertex, weight, length, bound, via in zip(*columns):
+        if target is None:
+            starts[source].append((vertex, weight, length, via))
+            bounds[source] = bound
+        else:
+            ends[source].append((target, vertex, weight, length))
+    rows = []
+    for source, labels in starts.items():
+        found, outside = _search(leading, labels, ends[source], bounds[source])
+
+        def steps(origin: tuple) -> list | None:
+            start, via = origin
+            return None if via is None else [*via, {"vertex": start, "tile": here}]
+
+        rows += [(source, target, vertex, here, weight, length, steps(origin)) for target, vertex, weight, length, origin in found]
+        rows += [(source, None, vertex, tile, weight, length, steps(origin)) for vertex, tile, weight, length, origin in outside]
+    names = ["source", "target", "vertex", "tile", "weight", "length", "via"]
+    kinds = [pa.int64()] * 6 + [pa.list_(pa.struct([("vertex", pa.int64()), ("tile", pa.int64())]))]
+    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
+
+
+class _Search:
+    """A search in progress: ``starts`` are the sources' first labels, ``ends`` each pair's ways into the target."""
+
+    def __init__(self, arcs: DataFrame, starts: DataFrame, ends: DataFrame):
+        self.arcs, self.ends = arcs, ends
+        first = starts.join(ends.select("source").distinct(), "source", "left_semi")
+        self.labels = cut_lineage(first.withColumn("bound", F.lit(math.inf)))
+        self.seen, self.made = [self.labels], []
+
+    def found(self) -> DataFrame:
+        """The best way of each pair so far."""
+        parts = [made.where(F.col("target").isNotNull()) for made in self.made]
+        best = F.min(F.struct("weight", "length", "vertex", "tile", "via")).alias("best")
+        return reduce(DataFrame.unionByName, parts).groupBy("source", "target").agg(best).select("source", "target", "best.*")
+
+    def drop(self, pairs: DataFrame) -> None:
+        """Stop looking for these pairs."""
+        self.ends = cut_lineage(self.ends.join(pairs, ["source", "target"], "left_anti"))
+        self._next(self.labels.drop("bound"))
+
+    def _next(self, labels: DataFrame) -> None:
+        """Keep labels that may lead to something better than what a source has for its targets."""
+        wanted = self.ends.select("source", "target").distinct()
+        reached = wanted.join(self.found().select("source", "target", "weight"), ["source", "target"], "left")
+        bound = F.when(F.count("weight") == F.count("*"), F.max("weight").cast("double")).otherwise(math.inf)
+        bounds = reached.groupBy("source").agg(bound.alias("bound"))
+        self.labels = cut_lineage(labels.join(bounds, "source").where("weight <= bound"))
+
+    def go_on(self) -> bool:
+        """Search one tile further. False if no label is left, so that nothing can be added or bettered."""
+        if self.labels.isEmpty():
             return False
-        seen = set(starts)
-        stack = list(starts)
-        while stack:
-            v = stack.pop()
-            if v in seed_vertices or v in outside or v in fed_from_outside:
-                return False
-            for u in radj.get(v, ()):
-                if u not in seen:
-                    seen.add(u)
-                    stack.append(u)
+        shares = self.labels.groupBy("tile").agg(F.ceil(F.count("*") / ASKED_PER_TASK).cast("int").alias("shares"))
+        ends = self.ends.join(self.labels.select("source", "tile").distinct(), ["source", "tile"], "left_semi")
+        asked = self.labels.unionByName(ends, allowMissingColumns=True).join(shares, "tile")
+        asked = asked.withColumn("share", F.pmod(F.xxhash64("source"), "shares").cast("int")).drop("shares")
+        arcs = self.arcs.join(shares, "tile").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+        made = arcs.groupBy("tile", "share").cogroup(asked.groupBy("tile", "share")).applyInArrow(_search_tile, _FOUND)
+        self.made.append(cut_lineage(made))
+        fresh = self.made[-1].where(F.col("target").isNull()).groupBy("source", "vertex", "tile").agg(F.min(F.struct("weight", "length", "via")).alias("best"))
+        old = reduce(DataFrame.unionByName, (seen.select("source", "vertex", "weight", "length") for seen in self.seen))
+        old = old.groupBy("source", "vertex").agg(F.min(F.struct("weight", "length")).alias("old"))
+        better = F.col("old").isNull() | (F.struct("best.weight", "best.length") < F.col("old"))
+        self._next(fresh.join(old, ["source", "vertex"], "left").where(better).select("source", "vertex", "tile", "best.*"))
+        self.seen.append(self.labels)
         return True
 
-    out: dict[str, list] = {"stop_id": [], "house_id": [], "weight_ms": [], "length_mm": [], "resolved": [], "path": []}
-    for i, (vw, vl, end) in enumerate(vals):
-        reached = vw != math.inf
-        out["stop_id"].append(T["stop_id"][i])
-        out["house_id"].append(T["house_id"][i])
-        out["weight_ms"].append(int(vw) if reached else None)
-        out["length_mm"].append(int(vl) if reached else None)
-        out["resolved"].append(
-            bool(vw <= bound) if reached else (bound == math.inf or provably_unreachable(i))
+
+def fastest(arcs: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The cheapest way of every pair that has one: ``source``, ``target``, ``weight``, ``length``, ``via``.
+
+    ``arcs`` has ``src``, ``dst``, ``weight``, ``length`` and the tiles ``tile`` and ``dst_tile``. ``starts``
+    says at what cost each source gets onto the network (``source``, ``vertex``, ``tile``, ``weight``,
+    ``length``, ``via``), and ``ends`` at what cost each pair's target is reached from a vertex. ``via`` lists
+    the vertices at which tiles are entered and the last one; it stays null where it is null in ``starts``.
+    """
+    ahead = _Search(arcs, starts, ends)
+    rounds = 0
+    while ahead.go_on():
+        rounds += 1
+        if rounds % PATIENCE:
+            continue
+        # A source that still has labels after all its targets were found only looks for better ways.
+        missing = ahead.ends.join(ahead.found().select("source", "target"), ["source", "target"], "left_anti")
+        if missing.isEmpty():
+            continue
+        missing = cut_lineage(missing)
+        log.info("fastest: open pairs after %d rounds are searched backwards", rounds)
+        back = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", "length", F.col("dst_tile").alias("tile"), F.col("tile").alias("dst_tile"))
+        way = ["vertex", "tile", "weight", "length"]
+        onto = missing.select(F.col("target").alias("source"), *way, F.lit(None).cast(f"array<{_STEP}>").alias("via")).distinct()
+        into = starts.join(missing.select("source", "target").distinct(), "source").select(F.col("target").alias("source"), F.col("source").alias("target"), *way)
+        backwards = _Search(back, onto, into)
+        for _ in range(rounds):
+            if not backwards.go_on():
+                break
+        alive = backwards.labels.select(F.col("source").alias("target")).distinct()
+        reached = backwards.found().select(F.col("source").alias("target"), F.col("target").alias("source"))
+        ahead.drop(cut_lineage(missing.select("source", "target").distinct().join(alive, "target", "left_anti").join(reached, ["source", "target"], "left_anti")))
+    if not ahead.made:
+        return ends.select("source", "target", "weight", "length", F.lit(None).cast(f"array<{_STEP}>").alias("via")).where("false")
+    last = F.struct("vertex", "tile")
+    return ahead.found().select("source", "target", "weight", "length", F.concat("via", F.array(last)).alias("via"))
+
+
+def street_arcs(net: Network, profile: FootProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The network's edges; leaving a vertex with a signal costs the wait there."""
+    wait = F.when(F.col("src_signal"), F.lit(int(profile.traffic_light_penalty_ms))).otherwise(0)
+    return net.edges.select(
+        "src", "dst", (F.col("weight_ms") + wait).alias("weight"), F.col("length_mm").alias("length"),
+        tile_of(F.col("src_x"), F.col("src_y")).alias("tile"), tile_of(F.col("dst_x"), F.col("dst_y")).alias("dst_tile"),
+        "src_node", "dst_node",
+    )
+
+
+def _ways(snaps: DataFrame, name: str, options: list[tuple]) -> DataFrame:
+    """The ways onto or off the network that each snapped point has, from (condition, vertex, end, weight, length)."""
+    made = [
+        F.when(
+            condition,
+            F.struct(
+                vertex.alias("vertex"), tile_of(F.col(f"{end}x"), F.col(f"{end}y")).alias("tile"),
+                weight.cast("long").alias("weight"), length.cast("long").alias("length"),
+            ),
         )
-        path = None
-        if with_paths and reached:
-            path = []
-            if end is not None:
-                v = end
-                while True:
-                    path.append(node_of.get(v, v))
-                    if v not in pred:
-                        break
-                    v = pred[v]
-                path.reverse()
-        out["path"].append(path)
-    return pd.DataFrame(out)
+        for condition, vertex, end, weight, length in options
+    ]
+    return snaps.select(F.col(name), F.explode(F.filter(F.array(*made), lambda way: way.isNotNull())).alias("way")).select(name, "way.*")
+
+
+def _street_ends(stops: DataFrame, houses: DataFrame, profile: FootProfile) -> tuple[DataFrame, DataFrame]:
+    """Ways onto the streets from stops, and off them to houses, where vertices are nodes."""
+    f, nothing = F.col("fraction"), F.lit(0)
+    wait = {end: F.when(F.col(f"{end}_signal"), F.lit(int(profile.traffic_light_penalty_ms))).otherwise(0) for end in "ab"}
+    parts = {"a": f, "b": 1 - f}
+    cost = {end: (_part(parts[end], F.col("weight_ms")), _part(parts[end], F.col("length_mm"))) for end in "ab"}
+    # A walk that starts at a signal doesn't wait there, so its start takes the wait off again.
+    starts = [(parts[e] == 0, F.col(f"v{e}"), e, -wait[e], nothing) for e in "ab"]
+    starts += [((parts[e] > 0) & F.col(open_), F.col(f"v{e}"), e, *cost[e]) for e, open_ in (("a", "bwd"), ("b", "fwd"))]
+    ends = [(parts[e] == 0, F.col(f"v{e}"), e, nothing, nothing) for e in "ab"]
+    ends += [((parts[e] > 0) & F.col(open_), F.col(f"v{e}"), e, wait[e] + cost[e][0], cost[e][1]) for e, open_ in (("a", "fwd"), ("b", "bwd"))]
+    return _ways(stops, "stop_id", starts), _ways(houses, "house_id", ends)
+
+
+def _edge_id(edge: str) -> Column:
+    return (F.col(f"{edge}.way_id") * F.lit(1 << 21) + F.col(f"{edge}.pos")) * 2 + F.col(f"{edge}.forward").cast("long")
+
+
+def turn_graph(net: Network, stops: DataFrame, houses: DataFrame, profile: FootProfile) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Arcs, ways onto them and ways off them of the graph whose vertices are the network's edges.
 
+    A vertex stands for having walked an edge to its end. An arc is a turn into another edge, at the turn's
+    price by the profile's turn rules, and the walk along that edge.
+    """
+    edges = cut_lineage(net.edges.withColumn("edge", F.struct("way_id", "pos", "forward")).withColumn("id", _edge_id("edge")))
+    turns = turn_penalties(net, profile).select(_edge_id("from_edge").alias("before"), _edge_id("to_edge").alias("id"), "penalty_ms")
+    turns = cut_lineage(turns.join(edges, "id"))
+    at, reached = tile_of(F.col("src_x"), F.col("src_y")), tile_of(F.col("dst_x"), F.col("dst_y"))
+    arcs = turns.select(
+        F.col("before").alias("src"), F.col("id").alias("dst"), (F.col("penalty_ms") + F.col("weight_ms")).alias("weight"), F.col("length_mm").alias("length"),
+        at.alias("tile"), reached.alias("dst_tile"), "src_node", "dst_node",
+    )
 
-def _prefixed(df: DataFrame, id_col: str, cols: list[str], prefix: str) -> DataFrame:
-    return df.select(id_col, *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    def beside(points: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Points on a node with that vertex, and points within a segment for each of its open directions."""
+        f = F.col("fraction")
+        node = F.when(f == 0, F.col("va")).when(f == 1, F.col("vb"))
+        directions = F.array(F.when(F.col("fwd"), F.struct(F.lit(True).alias("forward"), f.alias("done"))), F.when(F.col("bwd"), F.struct(F.lit(False).alias("forward"), (1 - f).alias("done"))))
+        within = points.where(node.isNull()).select(name, "way_id", "pos", F.explode(F.filter(directions, lambda d: d.isNotNull())).alias("d"))
+        within = within.withColumn("edge", F.struct("way_id", "pos", F.col("d.forward").alias("forward")))
+        return points.select(name, node.alias("node")).where("node is not null"), within.select(name, _edge_id("edge").alias("id"), F.col("d.done").alias("done"))
+
+    end, walked = edges.select("id", "src", "dst", "weight_ms", "length_mm", reached.alias("tile")), ["vertex", "tile", "weight", "length"]
+    on_node, within = beside(stops, "stop_id")
+    leaving = on_node.join(end.withColumnRenamed("src", "node"), "node").select("stop_id", F.col("id").alias("vertex"), "tile", F.col("weight_ms").alias("weight"), F.col("length_mm").alias("length"))
+    going = within.join(end, "id").select("stop_id", F.col("id").alias("vertex"), "tile", _part(1 - F.col("done"), F.col("weight_ms")).alias("weight"), _part(1 - F.col("done"), F.col("length_mm")).alias("length"))
+    on_node, within = beside(houses, "house_id")
+    arriving = on_node.join(end.withColumnRenamed("dst", "node"), "node").select("house_id", F.col("id").alias("vertex"), "tile", F.lit(0).cast("long").alias("weight"), F.lit(0).cast("long").alias("length"))
+    into = within.join(turns, "id").select(
+        "house_id", F.col("before").alias("vertex"), at.alias("tile"),
+        (F.col("penalty_ms") + _part(F.col("done"), F.col("weight_ms"))).alias("weight"), _part(F.col("done"), F.col("length_mm")).alias("length"),
+    )
+    return arcs, leaving.unionByName(going).select("stop_id", *walked), arriving.unionByName(into).select("house_id", *walked)
+
+
+def _direct(both: DataFrame) -> DataFrame:
+    """Walks that pass no node: along one segment, or from a node along a segment that begins there."""
+    s, h, weight, length = F.col("s_fraction"), F.col("h_fraction"), F.col("h_weight_ms"), F.col("h_length_mm")
+    node = {p: F.when(F.col(f"{p}_fraction") == 0, F.col(f"{p}_va")).when(F.col(f"{p}_fraction") == 1, F.col(f"{p}_vb")) for p in "sh"}
+    same = (F.col("s_way_id") == F.col("h_way_id")) & (F.col("s_pos") == F.col("h_pos"))
+    share = F.least(
+        F.when(same & ((h == s) | ((h > s) & F.col("h_fwd")) | ((h < s) & F.col("h_bwd"))), F.abs(h - s)),
+        F.when(node["s"] == node["h"], F.lit(0.0)),
+        F.when((node["s"] == F.col("h_va")) & F.col("h_fwd"), h),
+        F.when((node["s"] == F.col("h_vb")) & F.col("h_bwd"), 1 - h),
+    )
+    direct = both.select(F.col("stop_id").alias("source"), F.col("house_id").alias("target"), _part(share, weight).alias("weight"), _part(share, length).alias("length"))
+    return direct.where("weight is not null")
 
 
 def route_distances(
@@ -255,121 +307,89 @@ def route_distances(
     pairs: DataFrame,
     profile: FootProfile = DEFAULT_PROFILE,
     components: DataFrame | None = None,
-    start_radius: float = 600.0,
-    cell_size: float = 250.0,
-    growth: float = 4.0,
-    max_rounds: int = 16,
     with_paths: bool = False,
 ) -> DataFrame:
-    """(stop_id, house_id, route_m, duration_s[, path]) for each pair whose ends both snapped.
+    """(stop_id, house_id, route_m, duration_s[, via]) for each pair whose ends both snapped.
 
-    ``route_m`` and ``duration_s`` are null when no route exists. ``components``
-    ((vertex, component_id) of the network) lets unreachable pairs skip the search.
+    ``route_m`` and ``duration_s`` are null when no route exists. ``components`` ((vertex, component_id) of
+    the network) lets unreachable pairs skip the search. A profile with a turn hook has its turn prices paid
+    on the way. With ``with_paths``, ``via`` is what ``walked_nodes`` needs to spell out a route.
     """
-    t = (
-        pairs.select("stop_id", "house_id")
-        .join(_prefixed(stop_snaps, "stop_id", _STOP_COLS, "s_"), "stop_id")
-        .join(_prefixed(house_snaps, "house_id", _HOUSE_COLS, "h_"), "house_id")
-    )
-    unreachable = None
-    if components is not None:
-        sc = components.select(F.col("vertex").alias("s_va"), F.col("component_id").alias("_sc"))
-        hc = components.select(F.col("vertex").alias("h_va"), F.col("component_id").alias("_hc"))
-        t = t.join(sc, "s_va", "left").join(hc, "h_va", "left")
-        apart = F.col("_sc").isNull() | F.col("_hc").isNull() | (F.col("_sc") != F.col("_hc"))
-        unreachable = t.where(apart).select(
-            "stop_id", "house_id", F.lit(None).cast("long").alias("weight_ms"), F.lit(None).cast("long").alias("length_mm"),
-            F.lit(None).cast("array<long>").alias("path"),
-        )
-        t = t.where(~apart).drop("_sc", "_hc")
-    gap = F.sqrt(F.pow(F.col("s_x") - F.col("h_x"), 2) + F.pow(F.col("s_y") - F.col("h_y"), 2))
-    need = t.groupBy("stop_id").agg(F.max(gap).alias("_far"))
-    t = t.join(need, "stop_id").withColumn(
-        "radius", F.greatest(F.lit(float(start_radius)), F.lit(2.0) * F.col("_far"))
-    ).drop("_far")
-    pending = cut_lineage(t)
-
-    edge_cols = _EDGE_COLS + (_PATH_COLS if with_paths else [])
-    def edge_cell(x: str, y: str) -> F.Column:
-        return F.struct(
-            F.floor(F.col(x) / F.lit(cell_size)).cast("long").alias("cx"),
-            F.floor(F.col(y) / F.lit(cell_size)).cast("long").alias("cy"),
-        )
 
-    # Edges are found from the cell of either end, so edges entering the disk come too.
-    e = (
-        net.edges.select(*edge_cols, "src_x", "src_y", "dst_x", "dst_y")
-        .withColumn("_c", F.explode(F.array_distinct(F.array(edge_cell("src_x", "src_y"), edge_cell("dst_x", "dst_y")))))
-        .withColumns({"_cx": F.col("_c.cx"), "_cy": F.col("_c.cy")})
-        .drop("_c")
-    )
-    penalty = int(profile.traffic_light_penalty_ms)
-    done: list[DataFrame] = []
+    def beside(snaps: DataFrame, name: str, prefix: str) -> DataFrame:
+        return snaps.select(name, *(F.col(c).alias(f"{prefix}{c}") for c in _SNAP_COLS))
 
-    def run(key, edges_pdf: pd.DataFrame, targets_pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(targets_pdf) == 0:
-            return pd.DataFrame({k: [] for k in ["stop_id", "house_id", "weight_ms", "length_mm", "resolved", "path"]})
-        return search_stop(edges_pdf, targets_pdf, penalty, with_paths)
-
-    for rounds in range(1, max_rounds + 1):
-        stops = pending.groupBy(F.col("stop_id").alias("hood_stop")).agg(
-            F.first("s_x").alias("sx"), F.first("s_y").alias("sy"), F.first("radius").alias("r")
-        )
-        reach = F.ceil(F.col("r") / F.lit(cell_size)).cast("long")
-        cx0 = F.floor(F.col("sx") / F.lit(cell_size)).cast("long")
-        cy0 = F.floor(F.col("sy") / F.lit(cell_size)).cast("long")
-        stop_cells = stops.select(
-            "hood_stop", "sx", "sy", "r",
-            F.explode(F.sequence(cx0 - reach, cx0 + reach)).alias("_cx"),
-            cy0.alias("_cy0"), reach.alias("_reach"),
-        ).select(
-            "hood_stop", "sx", "sy", "r", "_cx",
-            F.explode(F.sequence(F.col("_cy0") - F.col("_reach"), F.col("_cy0") + F.col("_reach"))).alias("_cy"),
-        )
-        r2 = F.col("r") * F.col("r")
-        d2 = F.pow(F.col("src_x") - F.col("sx"), 2) + F.pow(F.col("src_y") - F.col("sy"), 2)
-        dst_in = (F.pow(F.col("dst_x") - F.col("sx"), 2) + F.pow(F.col("dst_y") - F.col("sy"), 2)) <= r2
-        hood = (
-            stop_cells.join(e, ["_cx", "_cy"])
-            .withColumns({"src_in": d2 <= r2, "dst_in": dst_in})
-            .where(F.col("src_in") | F.col("dst_in"))
-            .select("hood_stop", *edge_cols, "src_in", "dst_in")
-        )
-
-        def within(x: str, y: str) -> F.Column:
-            return (F.pow(F.col(x) - F.col("s_x"), 2) + F.pow(F.col(y) - F.col("s_y"), 2)) <= F.col("radius") * F.col("radius")
-
-        targets = pending.select(
-            "*",
-            within("s_ax", "s_ay").alias("s_a_in"),
-            within("s_bx", "s_by").alias("s_b_in"),
-            within("h_ax", "h_ay").alias("h_a_in"),
-            within("h_bx", "h_by").alias("h_b_in"),
-        ).select(*_TARGET_COLS)
-        res = hood.groupBy("hood_stop").cogroup(targets.groupBy("stop_id")).applyInPandas(run, ROUTE_SCHEMA)
-        res = cut_lineage(res)
-        done.append(res.where("resolved").drop("resolved"))
-        open_pairs = res.where(~F.col("resolved")).select("stop_id", "house_id")
-        n_open = open_pairs.count()
-        log.info("route_distances: round %d left %d pairs open", rounds, n_open)
-        if n_open == 0:
-            break
-        pending = cut_lineage(
-            pending.join(open_pairs, ["stop_id", "house_id"], "left_semi").withColumn("radius", F.col("radius") * growth)
-        )
+    both = pairs.select("stop_id", "house_id").join(beside(stop_snaps, "stop_id", "s_"), "stop_id").join(beside(house_snaps, "house_id", "h_"), "house_id")
+    if components is not None:
+        for prefix in "sh":
+            both = both.join(components.select(F.col("vertex").alias(f"{prefix}_va"), F.col("component_id").alias(f"{prefix}_piece")), f"{prefix}_va", "left")
+        both = both.withColumn("joined", F.col("s_piece") == F.col("h_piece"))
     else:
-        raise RuntimeError("route_distances: pairs left unresolved after the round limit")
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    if unreachable is not None:
-        out = out.unionByName(unreachable)
-    cols = [
-        "stop_id",
-        "house_id",
-        (F.col("length_mm") / F.lit(1000.0)).alias("route_m"),
-        (F.col("weight_ms") / F.lit(1000.0)).alias("duration_s"),
-    ]
-    if with_paths:
-        cols.append("path")
-    return out.select(*cols)
+        both = both.withColumn("joined", F.lit(True))
+    both = cut_lineage(both)
+    wanted = both.where("joined").select("stop_id", "house_id")
+    if profile.turn_hook is None:
+        arcs, (onto, off) = street_arcs(net, profile), _street_ends(stop_snaps, house_snaps, profile)
+    else:
+        arcs, onto, off = turn_graph(net, stop_snaps, house_snaps, profile)
+    via = F.array().cast(f"array<{_STEP}>") if with_paths else F.lit(None).cast(f"array<{_STEP}>")
+    starts = onto.withColumnRenamed("stop_id", "source").withColumn("via", via)
+    ends = cut_lineage(off.join(wanted, "house_id").withColumnsRenamed({"stop_id": "source", "house_id": "target"}))
+    routed = fastest(arcs, starts, ends)
+    options = routed.unionByName(_direct(both.where("joined")).withColumn("via", via))
+    best = options.groupBy("source", "target").agg(F.min(F.struct("weight", "length", "via")).alias("best"))
+    best = best.withColumnsRenamed({"source": "stop_id", "target": "house_id"})
+    seconds = F.greatest(F.col("best.weight"), F.lit(0)) / F.lit(1000.0)
+    out = both.select("stop_id", "house_id").join(best, ["stop_id", "house_id"], "left")
+    columns = ["stop_id", "house_id", (F.col("best.length") / F.lit(1000.0)).alias("route_m"), seconds.alias("duration_s")]
+    return out.select(*columns, *([F.col("best.via").alias("via")] if with_paths else []))
+
+
+def _walk_legs(key: tuple[pa.Scalar, ...], arcs: pa.Table, legs: pa.Table) -> pa.Table:
+    """The nodes of each leg, a walk from one vertex to another that only its end may take out of the tile."""
+    here = key[0].as_py()
+    leading, node = defaultdict(list), {}
+    for arc in arcs.to_pylist():
+        leading[arc["src"]].append((arc["dst"], arc["weight"], arc["length"], arc["dst_tile"] == here))
+        node[arc["src"]], node[arc["dst"]] = arc["src_node"], arc["dst_node"]
+    nodes = []
+    for start, end in zip(legs["vertex"].to_pylist(), legs["next"].to_pylist()):
+        best, before, heap = {start: (0, 0)}, {}, [(0, 0, start)]
+        while heap:
+            weight, length, vertex = heapq.heappop(heap)
+            if vertex == end:
+                break
+            if (weight, length) != best[vertex]:
+                continue
+            for other, more, further, inside in leading[vertex]:
+                label = weight + more, length + further
+                if (inside or other == end) and label < best.get(other, (math.inf,)):
+                    best[other], before[other] = label, vertex
+                    heapq.heappush(heap, (*label, other))
+        walk = [end]
+        while walk[-1] != start:
+            walk.append(before[walk[-1]])
+        nodes.append([node.get(vertex, vertex) for vertex in reversed(walk)])
+    return legs.select(["stop_id", "house_id", "leg"]).append_column("nodes", pa.array(nodes, pa.list_(pa.int64())))
+
+
+def walked_nodes(net: Network, routes: DataFrame, profile: FootProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Spell out chosen routes (``stop_id``, ``house_id``, ``via``) as the nodes they pass, in ``path``.
+
+    Each tile's part of a route is walked again by itself. A route along a single segment passes no node. For
+    routes searched without turn rules.
+    """
+    steps = routes.select("stop_id", "house_id", F.posexplode("via").alias("leg", "at"), F.col("via").alias("all"))
+    legs = steps.where(F.col("leg") < F.size("all") - 1).select(
+        "stop_id", "house_id", "leg", "at.*", F.element_at("all", F.col("leg") + 2).getField("vertex").alias("next")
+    )
+    legs = cut_lineage(legs)
+    arcs = street_arcs(net, profile).join(legs.select("tile").distinct(), "tile", "left_semi")
+    kinds = {field.name: field.dataType.simpleString() for field in legs.schema}
+    schema = f"stop_id {kinds['stop_id']}, house_id {kinds['house_id']}, leg int, nodes array<bigint>"
+    walked = arcs.groupBy("tile").cogroup(legs.groupBy("tile")).applyInArrow(_walk_legs, schema)
+    parts = F.transform(F.array_sort(F.collect_list(F.struct("leg", "nodes"))), lambda part: part["nodes"])
+    # Each part begins where the one before ends.
+    joined = F.concat(F.slice(parts[0], 1, 1), F.flatten(F.transform(parts, lambda nodes: F.slice(nodes, 2, F.greatest(F.size(nodes) - 1, F.lit(0))))))
+    paths = walked.groupBy("stop_id", "house_id").agg(joined.alias("path"))
+    return routes.drop("via").join(paths, ["stop_id", "house_id"], "left").withColumn("path", F.coalesce("path", F.array().cast("array<bigint>")))

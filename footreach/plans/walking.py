@@ -21,6 +21,7 @@ from footreach.operators.cleaning import clean_points
 from footreach.operators.network import Network, build_network, edges_of, network_components
 from footreach.operators.profile import DEFAULT_PROFILE, FootProfile
 from footreach.operators.routing import route_distances as route_pairs
+from footreach.operators.routing import walked_nodes
 from footreach.operators.snapping import snap_points as snap
 from footreach.plans import common
 from footreach.plans.responses import pair_distances
@@ -175,25 +176,20 @@ def route_distances(spark: SparkSession, base_dir: str, max_dist: float = 500.0)
     return d.select("stop_id", "house_id", "route_m", "duration_s")
 
 
-def route_paths(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
-    """For each house, the route from its nearest stop as a node sequence, with length and duration."""
+def route_paths(spark: SparkSession, base_dir: str, pairs: DataFrame | None = None, max_dist: float = 500.0) -> DataFrame:
+    """The routes of the named pairs as node sequences, with length and duration.
+
+    ``pairs`` has ``stop_id`` and ``house_id``; by default, each house is paired with its nearest stop. Pairs
+    without a route are left out.
+    """
     net = walking_network(common.extract(spark, base_dir))
-    d = cut_lineage(
-        routed_pairs(common.houses(spark, base_dir), common.stops(spark, base_dir), net, "radius", max_dist, with_paths=True)
-    )
-    best = (
-        d.where(F.col("distance").isNotNull())
-        .groupBy("house_id")
-        .agg(F.min(F.struct("distance", "stop_id", "route_m", "duration_s", "path")).alias("_b"))
-    )
-    return best.select(
-        F.col("_b.stop_id").alias("stop_id"),
-        "house_id",
-        F.col("_b.path").alias("path"),
-        F.col("_b.route_m").alias("route_m"),
-        F.col("_b.duration_s").alias("duration_s"),
-        F.col("_b.distance").alias("distance"),
-    )
+    houses, stops = common.houses(spark, base_dir), common.stops(spark, base_dir)
+    routes = routed_pairs(houses, stops, net, "radius", max_dist, with_paths=True, pairs=pairs).where("distance is not null")
+    columns = ["stop_id", "house_id", "via", "route_m", "duration_s", "distance"]
+    if pairs is None:
+        best = F.min(F.struct("distance", "stop_id", "route_m", "duration_s", "via")).alias("best")
+        routes = routes.groupBy("house_id").agg(best).select("house_id", "best.*")
+    return walked_nodes(net, cut_lineage(routes.select(columns))).select("stop_id", "house_id", "path", "route_m", "duration_s", "distance")
 
 
 def area_way_sets(ex: osm.Extract, areas: DataFrame, key: str = "highway") -> DataFrame:

@@ -313,43 +313,6 @@ def test_turn_penalties_pair_every_in_edge_with_every_out_edge(spark, data_dir):
         assert t["penalty_ms"] == (2000 if (t["via"] in signal or u_turn) else 0)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
-def test_routes_with_neighbourhoods_equal_whole_graph_search(spark, data_dir, folder):
-    import pandas as pd
-
-    from footreach.operators.network import network_components
-    from footreach.operators.routing import _TARGET_COLS, route_distances, search_stop
-    from footreach.operators.spatial import radius_join
-
-    base = str(data_dir / folder)
-    net = walking_network(common.extract(spark, base))
-    h = common.houses_xy(spark, base)
-    s = common.stops_xy(spark, base)
-    pairs = radius_join(s, h, 500.0).select("stop_id", "house_id")
-    hs = snap_points(net, h.select("house_id", "lon", "lat"), "house_id")
-    ss = snap_points(net, s.select("stop_id", "lon", "lat"), "stop_id")
-    # A small start radius forces several widening rounds.
-    got = route_distances(net, ss, hs, pairs, components=network_components(net), start_radius=150.0, growth=2.0)
-    got = {(r["stop_id"], r["house_id"]): r["route_m"] for r in got.collect()}
-
-    edges = net.edges.select("src", "dst", "weight_ms", "length_mm", "src_signal").toPandas()
-    edges["src_in"], edges["dst_in"] = True, True
-    sp = ss.toPandas().add_prefix("s_").rename(columns={"s_stop_id": "stop_id"})
-    hp = hs.toPandas().add_prefix("h_").rename(columns={"h_house_id": "house_id"})
-    t = pairs.toPandas().merge(sp, on="stop_id").merge(hp, on="house_id")
-    for c in ("s_a_in", "s_b_in", "h_a_in", "h_b_in"):
-        t[c] = True
-    whole = {}
-    for _, grp in t.groupby("stop_id"):
-        out = search_stop(edges, grp[_TARGET_COLS].reset_index(drop=True), 2000, False)
-        assert out["resolved"].all()
-        for r in out.itertuples():
-            whole[(r.stop_id, r.house_id)] = None if pd.isna(r.length_mm) else r.length_mm / 1000.0
-    assert got.keys() == whole.keys()
-    for k, v in whole.items():
-        assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-9, (k, got[k], v)
-
-
 def test_apply_profile_swaps_rules_as_a_unit(spark, data_dir):
     from footreach.operators.profile import FootProfile
     from footreach.plans.profile import apply_profile
