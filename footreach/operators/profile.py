@@ -199,7 +199,7 @@ def profile_nodes(nodes: DataFrame, profile: FootProfile = DEFAULT_PROFILE) -> D
 
     With an access value (first of the access keys present) a node blocks only
     if that value is denied; without one it blocks when ``barrier`` is listed
-    and ``bollard`` is not ``rising``.
+    and ``bollard`` is not ``rising``. A node hook also sees ``tags``.
     """
     p = profile
     access = first_present(list(p.access_keys))
@@ -207,9 +207,10 @@ def profile_nodes(nodes: DataFrame, profile: FootProfile = DEFAULT_PROFILE) -> D
     is_barrier = F.when(access.isNotNull(), access.isin(list(p.access_blacklist))).otherwise(by_type)
     out = nodes.where(F.size("tags") > 0).select(
         "node_id",
+        "tags",
         is_barrier.alias("is_barrier"),
         tag_in("highway", ["traffic_signals"]).alias("has_signal"),
     )
     if p.node_hook is not None:
         out = p.node_hook(out)
-    return out
+    return out.select("node_id", "is_barrier", "has_signal")

@@ -41,7 +41,7 @@ TILE_M = 2000.0
 ASKED_PER_TASK = 100_000
 
 #: Rounds before open pairs are searched backwards too.
-PATIENCE = 6
+PATIENCE = 3
 
 _STEP = "struct<vertex:bigint,tile:bigint>"
 _FOUND = f"source bigint, target bigint, vertex bigint, tile bigint, weight bigint, length bigint, via array<{_STEP}>"

@@ -75,7 +75,7 @@ def snap_points(
     """(id, snapped segment, ``fraction``, ``snap_m``, point ``lon``/``lat``/``x``/``y``) per point.
 
     ``points`` needs the key column(s) ``id_col``, ``lon``, ``lat`` with usable
-    values. Points that no segment can take (no snappable segment at all) are
+    values. A column ``shift`` moves a point east by so many metres, for a network that was moved there. Points that no segment can take (no snappable segment at all) are
     left out.
 
     First each point looks in the 3 x 3 cells of side ``start_radius`` round it; a point whose best segment
@@ -86,7 +86,8 @@ def snap_points(
     segs = net.segments.where("snappable").select(*SNAP_SEGMENT_COLS, "a_lon", "a_lat", "b_lon", "b_lat")
     qlon, qlat = round_half_away(F.col("lon")), round_half_away(F.col("lat"))
     px, py = albers_xy(F.col("plon"), F.col("plat"), albers)
-    pts = points.select(*keys, qlon.alias("plon"), qlat.alias("plat")).select("*", px.alias("px"), py.alias("py"))
+    shift = F.col("shift") if "shift" in points.columns else F.lit(0.0)
+    pts = points.select(*keys, qlon.alias("plon"), qlat.alias("plat"), shift.alias("shift")).select("*", (px + F.col("shift")).alias("px"), py.alias("py")).drop("shift")
 
     r = float(start_radius)
     idx = segs.select("*", F.explode(_segment_cells(r)).alias("_c")).select("*", F.col("_c.cx").alias("_cx"), F.col("_c.cy").alias("_cy")).drop("_c")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footreach.functions.geo import DEFAULT_ALBERS, albers_lonlat, circle_ring, round_half_away
+from footreach.functions.geo import DEFAULT_ALBERS, albers_lonlat, circle_ring, round_half_away, with_albers
 from footreach.functions.polygon import ring_signed_area
-from footreach.operators import cleaning, spatial
+from footreach.operators import cleaning, network, siting, spatial
 from footreach.plans import common
 from footreach.session import cut_lineage
 from footreach.sources import read_table, schemas, table_path
@@ -125,6 +125,22 @@ def covered_houses(spark: SparkSession, base_dir: str, max_dist: float = 500.0)
     return pairs.groupBy("house_id").agg(F.count(F.lit(1)).alias("n_stops"))
 
 
+def new_stop_sites(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
+    """Street nodes where new stops would bring every house now out of range within reach, most useful first.
+
+    ``n_houses`` counts the houses that each site adds to those chosen before it.
+    """
+    ex = common.extract(spark, base_dir)
+    segments = network.highway_graph(ex)
+    ids = segments.select(F.col("a").alias("node_id")).unionByName(segments.select(F.col("b").alias("node_id"))).distinct()
+    nodes = cut_lineage(with_albers(ex.nodes.select("node_id", "lon", "lat").join(ids, "node_id")))
+    h = common.houses_xy(spark, base_dir)
+    open_houses = h.select("house_id", "x", "y").join(uncovered_houses(spark, base_dir, max_dist), "house_id")
+    pairs = spatial.radius_join(nodes, open_houses, max_dist, "node_id", "house_id")
+    chosen = siting.greedy_cover(pairs.select(F.col("node_id").alias("site"), F.col("house_id").alias("point")))
+    return chosen.select(F.col("site").alias("node_id"), F.col("n").alias("n_houses")).join(nodes, "node_id").select("node_id", "lon", "lat", "n_houses")
+
+
 __all__ = [
     "area_rings",
     "buffer_points",
@@ -133,6 +149,7 @@ __all__ = [
     "covered_houses",
     "duplicate_houses",
     "nearest_stop_straight_line",
+    "new_stop_sites",
     "polygon_join",
     "quantize_coords",
     "radius_join",

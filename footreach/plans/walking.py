@@ -12,10 +12,13 @@ walking.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footreach.functions.geo import DEFAULT_ALBERS, AlbersParams, with_albers
+from footreach.functions.tags import tag_in
 from footreach.operators import clustering, osm, responses, spatial
 from footreach.operators.cleaning import clean_points
 from footreach.operators.network import Network, build_network, edges_of, network_components
@@ -199,8 +202,9 @@ def area_way_sets(ex: osm.Extract, areas: DataFrame, key: str = "highway") -> Da
 
 def networks_by_area(ex: osm.Extract, areas: DataFrame, profile: FootProfile = DEFAULT_PROFILE) -> Network:
     """Segments and edges of every area's cropped, filtered, profiled network, keyed by ``area_id``."""
-    full = materialise(build_network(ex, profile))
     ways = cut_lineage(area_way_sets(ex, areas))
+    inside = ex.ways.join(ways.select("way_id").distinct(), "way_id", "left_semi")
+    full = materialise(build_network(ex._replace(ways=inside), profile))
     return Network(full.segments.join(ways, "way_id"), full.edges.join(ways, "way_id"))
 
 
@@ -265,6 +269,91 @@ def save_network_job(spark: SparkSession, base_dir: str, area_id: str = "lshape_
     )
 
 
+#: Areas whose networks are searched in one pass, and how far apart they are put, in metres.
+AREAS_AT_ONCE, APART_M = 1024, 1e8
+
+
+def distances_by_area(houses: DataFrame, stops: DataFrame, areas: DataFrame, segments: DataFrame, max_dist: float = 500.0) -> DataFrame:
+    """(area_id, house_id, min_distance) of every house inside each area, on that area's own network.
+
+    ``segments`` holds all areas' networks, keyed by ``area_id``. All areas are searched in one pass: each
+    network gets vertices of its own and is moved far away from the others, so that no point, tile or route of
+    one area can meet another's.
+    """
+    h, s = (clean_points(points).select(f"{kind}_id", "lon", "lat") for kind, points in (("house", houses), ("stop", stops)))
+    inside = cut_lineage(spatial.polygon_join(areas, h))
+    near = candidate_pairs(with_albers(s), with_albers(h), "radius", max_dist)
+    pairs = cut_lineage(inside.join(near, "house_id"))
+    # Few enough to number on the driver: one row for each crop area.
+    names = sorted(row.area_id for row in areas.select("area_id").collect())
+    done = []
+    for first in range(0, len(names), AREAS_AT_ONCE):
+        some = [(name, i) for i, name in enumerate(names[first : first + AREAS_AT_ONCE])]
+        places = F.broadcast(areas.sparkSession.createDataFrame(some, "area_id string, place long"))
+        ends = [
+            pairs.select("area_id", f"{kind}_id").distinct().join(points, f"{kind}_id").select("area_id", F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), "lon", "lat")
+            for kind, points in (("house", h), ("stop", s))
+        ]
+        shift = F.col("place") * F.lit(APART_M)
+        ends = cut_lineage(ends[0].unionByName(ends[1]).join(places, "area_id").select("*", F.monotonically_increasing_id().alias("point"), shift.alias("shift")))
+        own = {v: F.col(v) * AREAS_AT_ONCE + F.col("place") for v in ("va", "vb")}
+        moved = segments.where("length_m > 0").join(places, "area_id").withColumns(own | {x: F.col(x) + shift for x in ("ax", "bx")})
+        net = materialise(Network(moved.drop("area_id", "place"), moved))
+        comps, snapped = run_concurrently(lambda net=net: cut_lineage(network_components(net)), lambda net=net, ends=ends: cut_lineage(snap(net, ends, "point")))
+        at = {kind: ends.where(F.col("kind") == kind).select("area_id", F.col("id").alias(f"{kind}_id"), F.col("point").alias(f"{kind}_point")) for kind in ("stop", "house")}
+        asked = cut_lineage(pairs.join(at["stop"], ["area_id", "stop_id"]).join(at["house"], ["area_id", "house_id"]))
+        snaps = {kind: snapped.join(at[kind].select(F.col(f"{kind}_point").alias("point")), "point").withColumnRenamed("point", f"{kind}_id") for kind in at}
+        wanted = asked.select(F.col("stop_point").alias("stop_id"), F.col("house_point").alias("house_id"))
+        routes = route_pairs(net, snaps["stop"], snaps["house"], wanted, components=comps).select(F.col("stop_id").alias("stop_point"), F.col("house_id").alias("house_point"), "route_m")
+        gaps = [snaps[kind].select(F.col(f"{kind}_id").alias(f"{kind}_point"), F.col("snap_m").alias(f"{kind}_m")) for kind in at]
+        whole = asked.join(routes, ["stop_point", "house_point"]).join(gaps[0], "stop_point").join(gaps[1], "house_point")
+        done.append(whole.select("area_id", "house_id", (F.col("route_m") + F.col("stop_m") + F.col("house_m")).alias("distance")))
+    if not done:
+        return inside.withColumn("min_distance", F.lit(float("inf")))
+    best = reduce(DataFrame.unionByName, done).groupBy("area_id", "house_id").agg(F.min("distance").alias("least"))
+    found = inside.join(best, ["area_id", "house_id"], "left")
+    return found.select("area_id", "house_id", F.coalesce("least", F.lit(float("inf"))).alias("min_distance"))
+
+
+def area_walking_distances(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
+    """Each crop area's houses with their least walking distance to a stop on the streets of that area alone.
+
+    Networks are built and stored by the first run; later runs on the same map and areas load them.
+    """
+    segments = spark.read.parquet(f"{stored_networks(spark, base_dir)}/segments")
+    segments = segments.withColumn("area_id", F.col("area_id").cast("string"))
+    areas = common.areas(spark, base_dir).select("area_id", "rings")
+    found = distances_by_area(common.houses(spark, base_dir), common.stops(spark, base_dir), areas, segments, max_dist)
+    return common.written(found, "area_walking_distances")
+
+
+def step_free_profile(signal_wait_ms: int = 20_000) -> FootProfile:
+    """Walking with a wheelchair or pram: no steps, no turnstiles, and longer waits at signals."""
+    waits = F.when(F.col("has_signal"), F.lit(signal_wait_ms)).otherwise(F.col("penalty_ms"))
+    blocked = tag_in("barrier", ["turnstile"])
+    return FootProfile(
+        way_hook=lambda ways: ways.where(~tag_in("highway", ["steps"])),
+        node_hook=lambda nodes: nodes.withColumn("is_barrier", F.coalesce(F.col("is_barrier") | blocked, blocked)),
+        turn_hook=lambda turns: turns.withColumn("penalty_ms", waits.cast("int")),
+    )
+
+
+def compared_distances(ex: osm.Extract, houses: DataFrame, stops: DataFrame, profile: FootProfile, max_dist: float = 500.0) -> DataFrame:
+    """(house_id, default_m, custom_m): each house's least walking distance under the standard and a custom profile."""
+    least = []
+    for rules in (DEFAULT_PROFILE, profile):
+        made = walking_distance(houses.select("house_id", "lon", "lat"), stops, line_network(ex, rules), "radius", max_dist, rules)
+        least.append(cut_lineage(made.select("house_id", "min_distance")))
+    return least[0].withColumnRenamed("min_distance", "default_m").join(least[1].withColumnRenamed("min_distance", "custom_m"), "house_id")
+
+
+def step_free_access(spark: SparkSession, base_dir: str, profile: FootProfile | None = None, max_dist: float = 500.0) -> DataFrame:
+    """Each house's walking distance to a stop beside that without steps, or by another profile of the caller's."""
+    ex = common.extract(spark, base_dir)
+    found = compared_distances(ex, common.houses(spark, base_dir), common.stops(spark, base_dir), profile or step_free_profile(), max_dist)
+    return found.select("house_id", "default_m", F.col("custom_m").alias("step_free_m"))
+
+
 def houses_on_islands(houses: DataFrame, stops: DataFrame, net: Network) -> DataFrame:
     """(house_id, way_id, n_segments) of houses attached to a piece of the network that has no stop.
 
