@@ -96,12 +96,14 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     hashed = cut_lineage(_hashed(docs))
     repeats = RepeatFilter(hashed)
     _, stays = _groups(repeats.mark(hashed).where("_repeated"))
-    with_hash = docs.withColumns({"text_sha256": text_sha256(F.col("text")), "_chars": F.coalesce(F.length("text"), F.lit(0))})
-    marked = repeats.mark(with_hash)
+    # Each row travels whole in one column, so that no column of its own meets those used here.
+    chars = F.coalesce(F.length("text"), F.lit(0))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "doc_id", chars.alias("chars"), text_sha256(F.col("text")).alias("text_sha256"))
+    marked = repeats.mark(rows)
     chosen = marked.where("_repeated").alias("d").join(
         stays.alias("s"),
-        (F.col("d.text_sha256") == F.col("s.text_sha256")) & F.col("d.doc_id").eqNullSafe(F.col("s.keep_id")) & (F.col("d._chars") == F.col("s.keep_chars")),
+        (F.col("d.text_sha256") == F.col("s.text_sha256")) & F.col("d.doc_id").eqNullSafe(F.col("s.keep_id")) & (F.col("d.chars") == F.col("s.keep_chars")),
     )
-    once = Window.partitionBy("d.text_sha256", "d.doc_id", "d._chars").orderBy("d.doc_id")
-    chosen = chosen.withColumn("_nth", F.row_number().over(once)).where("_nth = 1").select(*(F.col(f"d.`{c}`") for c in docs.columns))
-    return marked.where(~F.col("_repeated")).select(docs.columns).unionByName(chosen)
+    once = Window.partitionBy("d.text_sha256", "d.doc_id", "d.chars").orderBy("d.doc_id")
+    chosen = chosen.withColumn("nth", F.row_number().over(once)).where("nth = 1").select("d.row.*")
+    return marked.where(~F.col("_repeated")).select("row.*").unionByName(chosen)

@@ -7,6 +7,7 @@ it that has a licence file.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,16 +24,32 @@ from footreach.session import cut_lineage
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("MIT", "MIT License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-2.1", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3."),
+    *((f"CC-{clauses}-4.0", f"Licensed under CC {clauses} 4.0.") for clauses in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
+#: Words that tell related licences apart. A line with one that a template lacks, or without one that it has, names another licence.
+CLAUSES = """lesser library affero by by-sa by-nc by-nd by-nc-sa by-nc-nd
+attribution attribution-sharealike attribution-noncommercial attribution-noderivatives
+attribution-noncommercial-sharealike attribution-noncommercial-noderivatives""".split()
+
+#: Versions, which must agree where a template names one.
+VERSIONS = ["1", "1.1", "1.2", "2", "2.1", "2.5", "3", "4"]
+
 #: Bytes of text compared at once; more text repeats more of its words.
 SLICE = 4 << 20
 
@@ -45,9 +62,13 @@ ARROW_LINES = pa.list_(pa.struct([("licence", pa.string()), ("dot", pa.float64()
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
 
+VERSION = re.compile(r"^v?(\d+(?:\.[1-9]\d*)?)(?:\.0)*$")
+
+
 def terms(word: str) -> str:
-    """A word as it is compared: lower case, without punctuation around it."""
-    return word.lower().strip(".,;:!?()[]{}\"'*#/<>-")
+    """A word as it is compared: lower case, without punctuation around it; ``v2.0`` is the version ``2``."""
+    word = word.lower().strip(".,;:!?()[]{}\"'*#/<>-")
+    return VERSION.sub(r"\1", word) if word[-1:].isdigit() else word
 
 
 class Templates:
@@ -56,15 +77,26 @@ class Templates:
     def __init__(self, frequency: dict[str, int], documents: int, templates=TEMPLATES):
         split = [list(map(terms, text.split())) for _, text in templates]
         self.names = [name for name, _ in templates]
-        self.terms = {t: i for i, t in enumerate(sorted({t for s in split for t in s if t}))}
+        self.terms = {t: i for i, t in enumerate(sorted({t for s in split for t in s if t} | set(CLAUSES) | set(VERSIONS)))}
         self.rarity = np.array([np.log((documents + 1) / (frequency.get(t, 0) + 1)) + 1 for t in self.terms])
         self.vectors = np.zeros((len(templates), len(self.terms)))
         for row, found in zip(self.vectors, split):
             for t in filter(None, found):
                 row[self.terms[t]] += 1
+        self.clauses, self.versions = ([self.terms[t] for t in words] for words in (CLAUSES, VERSIONS))
+        self.deciding = self.vectors > 0
         self.vectors *= self.rarity
         self.vectors /= np.linalg.norm(self.vectors, axis=1, keepdims=True)
 
+    def _agree(self, counts: np.ndarray) -> np.ndarray:
+        """Whether each line has just the clauses of each template, and its version if it names one."""
+        wrong = np.zeros((len(counts), len(self.names)))
+        for columns in (self.clauses, self.versions):
+            line, template = (counts[:, columns] > 0).astype(float), self.deciding[:, columns].astype(float)
+            differ = line @ (1 - template.T) + (1 - line) @ template.T
+            wrong += differ if columns is self.clauses else differ * template.any(axis=1)
+        return wrong == 0
+
     def likely(self, texts: pa.Array, least: float) -> list[list[dict]]:
         """For each text the lines that may have a cosine of at least ``least``, whatever their other words weigh.
 
@@ -78,7 +110,7 @@ class Templates:
         known = np.array([self.terms.get(n, -1) if n else -2 for n in names] + [-2])[codes]
         line = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         hits = np.bincount(line[known >= 0], minlength=len(offsets) - 1)
-        likely = np.flatnonzero(hits >= 3)
+        likely = np.flatnonzero(hits > 0)
         place = np.full(len(offsets) - 1, -1)
         place[likely] = np.arange(len(likely))
         text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
@@ -89,8 +121,9 @@ class Templates:
             row, term = place[line[inside]] - start, known[inside]
             counts = np.zeros((len(mine), len(self.terms)))
             np.add.at(counts, (row[term >= 0], term[term >= 0]), 1)
+            agree = self._agree(counts)
             counts *= self.rarity
-            dots, length = counts @ self.vectors.T, (counts**2).sum(axis=1)
+            dots, length = (counts @ self.vectors.T) * agree, (counts**2).sum(axis=1)
             top = dots.argmax(axis=1)
             dot = dots[np.arange(len(mine)), top]
             # No word weighs less than 1.
@@ -125,7 +158,7 @@ def word_files(files: DataFrame) -> DataFrame:
 def own_licences(files: DataFrame, least: float, templates=TEMPLATES) -> DataFrame:
     """``files`` without ``text``, with the ``licence`` that a line of their own names and its ``cosine``."""
     frequency = cut_lineage(word_files(files))
-    wanted = sorted({"", *(t for _, text in templates for t in map(terms, text.split()))})
+    wanted = sorted({"", *CLAUSES, *VERSIONS, *(t for _, text in templates for t in map(terms, text.split()))})
     counts = {r["word"]: r["files"] for r in frequency.where(F.col("word").isin(wanted)).collect()}
     documents = counts.pop("", 0)
 
@@ -154,7 +187,8 @@ def find_licences(files: DataFrame, least: float = 0.7, templates=TEMPLATES) ->
 
     A file with a line whose cosine to a template is at least ``least`` has that licence. Others inherit
     from the nearest directory above them with a licence file; of several there, the highest cosine
-    counts, then the first path. Files without either have nulls. A null path inherits nothing.
+    counts, then the first path. Files without either have nulls. A null path inherits nothing; null text
+    names no licence. A line whose clauses or version fit no template names none.
     """
     folder = F.when(F.contains("path", F.lit("/")), F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)).otherwise(F.when(F.col("path").isNotNull(), ""))
     own = cut_lineage(own_licences(files.select("path", folder.alias("folder"), "text"), least, templates))
