@@ -5,9 +5,10 @@ documents, one over all documents. A document's score is the mean over its words
 target model less that under the background model; lower is closer to the target (Moore and Lewis,
 *Intelligent Selection of Language Model Training Data*, 2010).
 
-Counts cover every document and every word and bigram, and stay in a table. Only entries that make up a given
-share of the corpus are sent to every task; a share of one in a million bounds their number whatever the size
-of the corpus. Blocks of documents look up their other entries by a join.
+Counts cover every document and every word and bigram. Most bigrams occur once, outside the target, so these
+counts are taken for granted and only the others stay in a table. Entries that make up a given share of the
+corpus are sent to every task; a share of one in a million bounds their number whatever the size of the corpus.
+Blocks of documents look up their other entries by a join, but for those that a small filter says aren't there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footreach.llm.words import slices, split_words, word_hashes
@@ -33,6 +34,9 @@ START = 0
 #: Distinct entries that a task counts before it sends them on; bounds its memory.
 HELD_ENTRIES = 4_000_000
 
+#: The filter of what the table has takes at most 2 to this power bits, 32 MB.
+FILTER_BITS = 28
+
 #: Bytes of text whose entries are looked up together.
 BLOCK_BYTES = 16 << 20
 
@@ -41,12 +45,14 @@ BLOCK_BYTES = 16 << 20
 class Bigrams:
     """Counts of words and bigrams in the target (``target``, column 0) and in all documents (``every``, column 1).
 
-    ``table`` has all of them by ``entry``; ``common`` holds the frequent entries, sorted, with ``common_counts``.
+    ``table`` has those by ``entry`` that differ from ``_usual``; ``common`` holds the frequent entries, sorted, with
+    ``common_counts``. ``present`` has a bit for each value of an entry's highest bits, set if the table has such one.
     """
 
     table: DataFrame
     common: np.ndarray
     common_counts: np.ndarray
+    present: np.ndarray
     texts: np.ndarray
     words: np.ndarray
     vocabulary: int
@@ -112,13 +118,34 @@ def count_bigrams(docs: DataFrame, share: float = 1e-6) -> Bigrams:
     Entries with at least ``share`` of all words are sent to every task when documents are scored; the
     share changes no score.
     """
-    table = cut_lineage(_counted(docs))
-    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "every")]
-    words = table.where(F.col("entry").bitwiseAND(3) == WORD).agg(*sums, F.count("*")).first()
-    texts = table.where(F.col("entry") == START).agg(*sums).first()
+    counted, totals = _counted(docs), Observation()
+    word, start = F.col("entry").bitwiseAND(3) == WORD, F.col("entry") == START
+    sums = [F.sum(F.when(which, F.col(c)).otherwise(0)).alias(f"{name}_{c}") for name, which in (("word", word), ("text", start)) for c in ("target", "every")]
+    usual = F.when(F.col("entry").bitwiseAND(3) == END, 0).otherwise(1)
+    odd = (F.col("target") != 0) | (F.col("every") != usual)
+    table = cut_lineage(counted.observe(totals, *sums, F.count_if(word).alias("vocabulary")).where(odd))
+    total = {name: value or 0 for name, value in totals.get.items()}
+    texts, words = (np.array([total[f"{name}_{c}"] for c in ("target", "every")]) for name in ("text", "word"))
     common = table.where(F.col("every") >= share * words[1]).orderBy("entry").toArrow()
     counts = np.stack([common[c].to_numpy().astype(np.int64) for c in ("target", "every")], axis=1)
-    return Bigrams(table, common["entry"].to_numpy(), counts, np.array(texts[:2]), np.array(words[:2]), words[2])
+    return Bigrams(table, common["entry"].to_numpy(), counts, _present(table), texts, words, total["vocabulary"])
+
+
+def _present(table: DataFrame) -> np.ndarray:
+    """Which values the highest bits of the table's entries take, eight to a byte; never more than ``FILTER_BITS`` bits."""
+    bits = min(FILTER_BITS, max(15, (8 * table.count()).bit_length()))
+    high = F.shiftrightunsigned("entry", 64 - bits)
+    rows = table.groupBy(F.shiftright(high, 15).alias("row")).agg(F.bitmap_construct_agg(high.bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow()
+    present = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
+    for row, found in zip(rows["row"].to_pylist(), rows["bits"].to_pylist()):
+        present[row] = np.frombuffer(found, np.uint8)
+    return present.ravel()
+
+
+def _maybe(present: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """False for entries that the table doesn't have, true for the others and for some by chance."""
+    high = entries.view(np.uint64) >> np.uint64(64 - (8 * len(present)).bit_length() + 1)
+    return (present[high >> np.uint64(3)] >> (high & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _placed(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,13 +157,13 @@ def _placed(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _usual(entry: np.ndarray) -> np.ndarray:
-    """Counts of entries that a lookup doesn't return: one occurrence outside the target, or no text's end."""
+    """Counts of entries that the table doesn't have: one occurrence outside the target, or no text's end."""
     return np.stack([np.zeros(len(entry), np.int64), (entry & 3 != END).astype(np.int64)], axis=1)
 
 
 def _looked_up(blocks: DataFrame, counts: Bigrams) -> DataFrame:
     """``block``, ``entry``, ``target`` and ``every`` of each block's entries that are neither common nor usual."""
-    common = counts.common
+    common, present = counts.common, counts.present
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current = [], None
@@ -155,15 +182,12 @@ def _looked_up(blocks: DataFrame, counts: Bigrams) -> DataFrame:
                 current = ids[start]
                 for texts in slices(batch.column(1).slice(start, stop - start)):
                     entries = np.unique(np.concatenate(_entries(*split_words(texts.fill_null("")))))
-                    held.append(entries[~_placed(common, entries)[1]])
+                    held.append(entries[_maybe(present, entries) & ~_placed(common, entries)[1]])
         if held:
             yield send()
 
     asked = blocks.select("block", "text").mapInArrow(ask, "block bigint, entry bigint")
-    target, every = (F.coalesce(c, F.lit(0)).alias(c) for c in ("target", "every"))
-    found = asked.join(counts.table, "entry", "left").select("block", "entry", target, every)
-    usual = F.when(F.col("entry").bitwiseAND(3) == END, 0).otherwise(1)
-    return found.where((F.col("target") != 0) | (F.col("every") != usual))
+    return asked.join(counts.table, "entry").select("block", "entry", "target", "every")
 
 
 def score_documents(docs: DataFrame, counts: Bigrams, pull: float = 50.0) -> DataFrame:
