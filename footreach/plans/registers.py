@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footreach.functions.geo import DEFAULT_ALBERS, albers_lonlat, circle_ring, round_half_away, with_albers
 from footreach.functions.polygon import ring_signed_area
+from footreach.functions.utm import utm_srid, utm_xy
 from footreach.operators import cleaning, network, siting, spatial
 from footreach.plans import common
 from footreach.session import cut_lineage
@@ -55,6 +56,14 @@ def to_wgs84(spark: SparkSession, base_dir: str) -> DataFrame:
     return xy.select("house_id", lon.alias("lon"), lat.alias("lat"))
 
 
+def to_utm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable houses between 80 degrees south and 84 degrees north in their UTM zone, with its EPSG code."""
+    h = cleaning.clean_points(common.houses(spark, base_dir)).where("lat between -80 and 84")
+    h = h.select("house_id", "lon", "lat", utm_srid(F.col("lon"), F.col("lat")).alias("srid"))
+    x, y = utm_xy(F.col("lon"), F.col("lat"), F.col("srid"))
+    return h.select("house_id", "srid", x.alias("x"), y.alias("y"))
+
+
 def buffer_points(spark: SparkSession, base_dir: str, dist: float = 500.0, resolution: int = 16) -> DataFrame:
     """A 4 x resolution-gon of radius ``dist`` round each usable stop."""
     xy = common.stops_xy(spark, base_dir)
@@ -154,6 +163,7 @@ __all__ = [
     "quantize_coords",
     "radius_join",
     "to_albers",
+    "to_utm",
     "to_wgs84",
     "uncovered_houses",
 ]
