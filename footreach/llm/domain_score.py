@@ -5,21 +5,20 @@ documents, one over all documents. A document's score is the mean over its words
 target model less that under the background model; lower is closer to the target (Moore and Lewis,
 *Intelligent Selection of Language Model Training Data*, 2010).
 
-Counts cover every document and every word and bigram. Most bigrams occur once, outside the target, so these
-counts are taken for granted and only the others stay in a table. Entries that make up a given share of the
-corpus are sent to every task; a share of one in a million bounds their number whatever the size of the corpus.
-Blocks of documents look up their other entries by a join, but for those that a small filter says aren't there.
+Counts cover every document and every word and bigram, and no task or driver holds them all. The corpus is
+cut into blocks of documents. Each block counts its own distinct entries and sends them, in order, to shards
+of the hash range; a shard adds up what all blocks sent and answers each with the sums in the same order. So
+entries travel once, as sorted numbers that pack well, and answers need no keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footreach.llm.words import slices, split_words, word_hashes
@@ -31,214 +30,182 @@ PAIR, WORD, END = 0, 1, 2
 #: Stands for a text's start before its first word. As an entry it counts the texts that have words.
 START = 0
 
-#: Distinct entries that a task counts before it sends them on; bounds its memory.
-HELD_ENTRIES = 4_000_000
+#: Bytes of text in a block; a longer document is a block of its own. Larger blocks suit larger corpora: each
+#: sends a message to every shard.
+BLOCK_BYTES = 8 << 20
 
-#: The filter of what the table has takes at most 2 to this power bits, 32 MB.
-FILTER_BITS = 28
+#: Bytes of text for each shard, whose distinct entries one task adds up.
+SHARD_BYTES = 4 << 20
 
-#: Bytes of text whose entries are looked up together.
-BLOCK_BYTES = 16 << 20
+MESSAGES = "shard bigint, block bigint, keys binary, target binary, every binary"
+ANSWERS = "shard bigint, block bigint, target binary, every binary, totals array<bigint>"
 
 
-@dataclass(frozen=True)
-class Bigrams:
-    """Counts of words and bigrams in the target (``target``, column 0) and in all documents (``every``, column 1).
-
-    ``table`` has those by ``entry`` that differ from ``_usual``; ``common`` holds the frequent entries, sorted, with
-    ``common_counts``. ``present`` has a bit for each value of an entry's highest bits, set if the table has such one.
-    """
-
-    table: DataFrame
-    common: np.ndarray
-    common_counts: np.ndarray
-    present: np.ndarray
-    texts: np.ndarray
-    words: np.ndarray
-    vocabulary: int
-
-
-def _entries(offsets: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word, its entries as a word, as a pair with the word before it, and as the end of a text."""
+def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' word offsets and, for every word, its entries as a word, as a pair with the one before, and as an end."""
+    offsets, words = split_words(texts.fill_null(""))
     hashes = word_hashes(words)
     before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])[: len(hashes)]
     before[offsets[:-1][np.diff(offsets) > 0]] = START
     pairs = before * np.uint64(0x9E3779B97F4A7C15) + hashes * np.uint64(0xC2B2AE3D27D4EB4F)
     pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     rest = ~np.uint64(3)
-    kinds = (hashes & rest) | np.uint64(WORD), (pairs ^ (pairs >> np.uint64(29))) & rest, (hashes & rest) | np.uint64(END)
-    return tuple(k.view(np.int64) for k in kinds)
-
+    return offsets, (hashes & rest) | np.uint64(WORD), (pairs ^ (pairs >> np.uint64(29))) & rest, (hashes & rest) | np.uint64(END)
 
-def _reduced(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    counts = np.concatenate([c for _, c in parts])
-    return keys, np.stack([np.bincount(where, counts[:, j], len(keys)) for j in (0, 1)], axis=1).astype(np.int64)
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where in it each distinct key starts."""
+    order = np.argsort(keys)
+    placed = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], placed[1:] != placed[:-1]])[: len(placed)])
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """Counts of all entries: ``entry``, ``target``, ``every``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
 
-        def send() -> pa.RecordBatch:
-            keys, counts = _reduced(parts)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts[:, 0]), pa.array(counts[:, 1])], names=["entry", "target", "every"])
+def _group_numbers(order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For every key, which of the sorted distinct ones it is."""
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
+    return numbers
 
-        for batch in batches:
-            start = 0
-            for texts in slices(batch.column(0)):
-                offsets, words = split_words(texts.fill_null(""))
-                wanted = batch.column(1).slice(start, len(texts)).to_numpy(zero_copy_only=False)
-                start += len(texts)
-                word, pair, end = _entries(offsets, words)
-                filled = np.diff(offsets) > 0
-                each = np.repeat(wanted, np.diff(offsets))
-                entries = np.concatenate([word, pair, end[offsets[1:][filled] - 1], np.full(filled.sum(), START)])
-                target = np.concatenate([each, each, wanted[filled], wanted[filled]]).astype(np.int64)
-                parts.append(_reduced([(entries, np.stack([target, np.ones_like(target)], axis=1))]))
-                size += len(parts[-1][0])
-                if size > HELD_ENTRIES:
-                    parts = [_reduced(parts)]
-                    size = len(parts[0][0])
-                    if size > HELD_ENTRIES // 2:
-                        yield send()
-                        parts, size = [], 0
-        if parts:
-            yield send()
-
-    found = docs.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target")).mapInArrow(count, "entry bigint, target bigint, every bigint")
-    return found.groupBy("entry").agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
-
-
-def count_bigrams(docs: DataFrame, share: float = 1e-6) -> Bigrams:
-    """Count both models over ``docs`` (``text``, boolean ``is_target``).
-
-    Entries with at least ``share`` of all words are sent to every task when documents are scored; the
-    share changes no score.
-    """
-    counted, totals = _counted(docs), Observation()
-    word, start = F.col("entry").bitwiseAND(3) == WORD, F.col("entry") == START
-    sums = [F.sum(F.when(which, F.col(c)).otherwise(0)).alias(f"{name}_{c}") for name, which in (("word", word), ("text", start)) for c in ("target", "every")]
-    usual = F.when(F.col("entry").bitwiseAND(3) == END, 0).otherwise(1)
-    odd = (F.col("target") != 0) | (F.col("every") != usual)
-    table = cut_lineage(counted.observe(totals, *sums, F.count_if(word).alias("vocabulary")).where(odd))
-    total = {name: value or 0 for name, value in totals.get.items()}
-    texts, words = (np.array([total[f"{name}_{c}"] for c in ("target", "every")]) for name in ("text", "word"))
-    common = table.where(F.col("every") >= share * words[1]).orderBy("entry").toArrow()
-    counts = np.stack([common[c].to_numpy().astype(np.int64) for c in ("target", "every")], axis=1)
-    return Bigrams(table, common["entry"].to_numpy(), counts, _present(table), texts, words, total["vocabulary"])
 
+def _packed(values: np.ndarray) -> bytes:
+    """Integers byte by byte, lowest bytes first, so that their many zeros compress well."""
+    return np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
 
-def _present(table: DataFrame) -> np.ndarray:
-    """Which values the highest bits of the table's entries take, eight to a byte; never more than ``FILTER_BITS`` bits."""
-    bits = min(FILTER_BITS, max(15, (8 * table.count()).bit_length()))
-    high = F.shiftrightunsigned("entry", 64 - bits)
-    rows = table.groupBy(F.shiftright(high, 15).alias("row")).agg(F.bitmap_construct_agg(high.bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow()
-    present = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
-    for row, found in zip(rows["row"].to_pylist(), rows["bits"].to_pylist()):
-        present[row] = np.frombuffer(found, np.uint8)
-    return present.ravel()
 
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
-def _maybe(present: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """False for entries that the table doesn't have, true for the others and for some by chance."""
-    high = entries.view(np.uint64) >> np.uint64(64 - (8 * len(present)).bit_length() + 1)
-    return (present[high >> np.uint64(3)] >> (high & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
+def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *arrays]).astype(kind)
 
-def _placed(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted entry would be in sorted keys, and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
 
+def _count(blocks: DataFrame, shard_bits: int) -> DataFrame:
+    """Messages with the counts of each block's distinct entries, one for each shard that has some of them."""
 
-def _usual(entry: np.ndarray) -> np.ndarray:
-    """Counts of entries that the table doesn't have: one occurrence outside the target, or no text's end."""
-    return np.stack([np.zeros(len(entry), np.int64), (entry & 3 != END).astype(np.int64)], axis=1)
-
-
-def _looked_up(blocks: DataFrame, counts: Bigrams) -> DataFrame:
-    """``block``, ``entry``, ``target`` and ``every`` of each block's entries that are neither common nor usual."""
-    common, present = counts.common, counts.present
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, current = [], None
-
-        def send() -> pa.RecordBatch:
-            entries = np.unique(np.concatenate(held))
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(entries), current)), pa.array(entries)], names=["block", "entry"])
+    def message(block: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, target, every = (np.concatenate(p) for p in zip(*parts))
+        order, first = _grouped(keys)
+        keys, target, every = keys[order[first]], np.add.reduceat(target[order], first), np.add.reduceat(every[order], first)
+        shard = (keys >> np.uint64(64 - shard_bits)).astype(np.int64)
+        edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]]))
+        runs = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+        columns = [
+            pa.array(shard[edges[:-1]]),
+            pa.array(np.full(len(runs), block)),
+            pa.array([_packed(np.diff(keys[r], prepend=np.uint64(0))) for r in runs], pa.binary()),
+            *(pa.array([_packed(c[r]) for r in runs], pa.binary()) for c in (target, every)),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["shard", "block", "keys", "target", "every"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, current = [], None
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            edges = np.concatenate([[0], np.flatnonzero(np.diff(ids)) + 1, [len(ids)]]) if len(ids) else []
+            edges = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]])) if len(ids) else []
             for start, stop in zip(edges[:-1], edges[1:]):
-                if ids[start] != current and held:
-                    yield send()
-                    held = []
+                if parts and ids[start] != current:
+                    yield message(current, parts)
+                    parts = []
                 current = ids[start]
                 for texts in slices(batch.column(1).slice(start, stop - start)):
-                    entries = np.unique(np.concatenate(_entries(*split_words(texts.fill_null("")))))
-                    held.append(entries[_maybe(present, entries) & ~_placed(common, entries)[1]])
-        if held:
-            yield send()
+                    wanted = batch.column(2).slice(start, len(texts)).to_numpy(zero_copy_only=False).astype(np.int64)
+                    start += len(texts)
+                    offsets, word, pair, end = _entries(texts)
+                    n = np.diff(offsets)
+                    each, last = np.repeat(wanted, n), np.zeros(len(word), np.int64)
+                    last[offsets[1:][n > 0] - 1] = 1
+                    keys = np.concatenate([word, pair, end, np.full(1, START, np.uint64)])
+                    target = np.concatenate([each, each, each * last, [wanted[n > 0].sum()]])
+                    parts.append((keys, target, np.concatenate([np.ones(2 * len(word), np.int64), last, [(n > 0).sum()]])))
+        if parts:
+            yield message(current, parts)
 
-    asked = blocks.select("block", "text").mapInArrow(ask, "block bigint, entry bigint")
-    return asked.join(counts.table, "entry").select("block", "entry", "target", "every")
+    return blocks.select("block", "text", "is_target").mapInArrow(count, MESSAGES)
 
 
-def score_documents(docs: DataFrame, counts: Bigrams, pull: float = 50.0) -> DataFrame:
-    """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and their difference ``score``, per word.
+def _add_up(messages: pa.Table) -> pa.Table:
+    """Answer a shard's messages: for each block, the sums over all blocks of the entries that it sent, in their order.
 
-    Bigrams are smoothed towards word frequencies with the weight of ``pull`` words. A text without words,
-    or null, has null losses and a null score. Repeated rows score alike.
+    One answer also has the shard's part of what the models need as a whole: texts and words of the target and of
+    all documents, and the number of distinct words.
     """
-    common, common_counts = counts.common, counts.common_counts
-    n_texts, n_words, vocabulary = counts.texts, counts.words, counts.vocabulary
+    keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in messages["keys"].to_pylist()]
+    block, sizes = messages["block"].to_numpy(), [len(k) for k in keys]
+    keys = np.concatenate(keys)
+    order, first = _grouped(keys)
+    sums = [np.add.reduceat(np.concatenate([_unpacked(v) for v in messages[c].to_pylist()])[order], first) for c in ("target", "every")]
+    numbers = np.split(_group_numbers(order, first), np.cumsum(sizes)[:-1])
+    distinct = keys[order[first]]
+    words = distinct & np.uint64(3) == WORD
+    totals = [int(s[which].sum()) for which in (distinct == START, words) for s in sums] + [int(words.sum())]
+    rows: dict[int, list[np.ndarray]] = {}
+    for b, n in zip(block.tolist(), numbers):
+        rows.setdefault(b, []).append(n)
+    # A block that was read by several tasks sent several messages; it gets one answer.
+    asked = [n[0] if len(n) == 1 else np.unique(np.concatenate(n)) for n in rows.values()]
+    columns = [
+        pa.array([messages["shard"][0].as_py()] * len(rows), pa.int64()),
+        pa.array(list(rows), pa.int64()),
+        *(pa.array([_packed(s[n]) for n in asked], pa.binary()) for s in sums),
+        pa.array([totals] + [None] * (len(rows) - 1), pa.list_(pa.int64())),
+    ]
+    return pa.table(columns, names=["shard", "block", "target", "every", "totals"])
+
+
+def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """The documents in a table, with the ``block`` of each and its ``size`` in bytes."""
 
     @F.arrow_udf("bigint")
     def part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         before = 0
-        for texts in batches:
-            ends = before + np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        for sizes in batches:
+            ends = before + np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
             before = ends[-1] if len(ends) else before
-            yield pa.array(ends // BLOCK_BYTES, pa.int64())
-
-    def scored(texts: pa.Table, found: pa.Table) -> pa.Table:
-        order = np.argsort(found["entry"].to_numpy())
-        keys = found["entry"].to_numpy()[order]
-        values = np.stack([found[c].to_numpy()[order] for c in ("target", "every")], axis=1)
-
-        def of(entries: np.ndarray) -> np.ndarray:
-            result = _usual(entries)
-            for k, v in ((common, common_counts), (keys, values)):
-                at, there = _placed(k, entries)
-                result[there] = v[at[there]]
-            return result
-
-        out = []
-        for chunk in texts["text"].chunks:
-            for run in slices(chunk):
-                offsets, words = split_words(run.fill_null(""))
-                word, pair, end = _entries(offsets, words)
-                n = np.diff(offsets)
-                first = offsets[:-1][n > 0]
-                seen, ends = of(word), of(end)
-                alone = (seen + 1.0) / (n_words + vocabulary + 2)
-                # What follows the word before: a word, or the text's end, whose share goes to the smoothing.
-                spare, total = (np.concatenate([x[:1], x[:-1]]) for x in (ends + pull, seen + pull))
-                spare[first], total[first] = pull, n_texts + pull
-                each = -np.log((of(pair) + spare * alone) / total)
-                sums = np.concatenate([np.zeros((1, 2)), np.cumsum(each, axis=0)])
-                means = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(n, 1)[:, None]
-                out.append(pa.table([pa.array(n), *(pa.array(means[:, j], mask=n == 0) for j in (0, 1))], names=["n_words", "target_loss", "background_loss"]))
-        return pa.concat_tables(out).add_column(0, "doc_id", texts["doc_id"])
-
-    block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + part("text")
-    blocks = cut_lineage(docs.select(block.alias("block"), "doc_id", "text"))
+            yield pa.array(ends // block_bytes, pa.int64())
+
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16
+    block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + part(size)
+    target = F.coalesce("is_target", F.lit(False)).alias("is_target")
+    return cut_lineage(docs.select(block.alias("block"), "doc_id", "text", target, size.alias("size")))
+
+
+def score_documents(docs: DataFrame, pull: float = 50.0, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and their difference ``score``, per word.
+
+    ``docs`` has ``doc_id``, ``text`` and a boolean ``is_target``, where null counts as false. Bigrams are
+    smoothed towards word frequencies with the weight of ``pull`` words. A text without words, or null, has
+    null losses and a null score. Repeated rows count and score alike. The sizes of blocks and shards change
+    no score.
+    """
+    blocks = _blocks(docs, block_bytes)
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    answers = cut_lineage(_count(blocks, max(1, (size // shard_bytes).bit_length())).groupBy("shard").applyInArrow(_add_up, ANSWERS))
+    sums = answers.where("totals is not null").agg(*(F.sum(F.col("totals")[i]) for i in range(5))).first()
+    n_texts, n_words, vocabulary = np.array([sums[0] or 0, sums[1] or 0]), np.array([sums[2] or 0, sums[3] or 0]), sums[4] or 0
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        parts = [_entries(run) for chunk in texts["text"].chunks for run in slices(chunk)]
+        n = _joined([np.diff(p[0]) for p in parts], np.int64)
+        offsets = np.concatenate([[0], np.cumsum(n)])
+        entries = np.concatenate([*(p[k] for k in (1, 2, 3) for p in parts), np.full(1, START, np.uint64)])
+        del parts
+        numbers = _group_numbers(*_grouped(entries))
+        answers = answers.sort_by("shard")
+        counts = np.stack([np.concatenate([_unpacked(v) for v in answers[c].to_pylist()]) for c in ("target", "every")], axis=1).astype(np.float64)
+        seen, pair, ends = (counts[part] for part in np.split(numbers[:-1], 3))
+        first = offsets[:-1][n > 0]
+        alone = (seen + 1.0) / (n_words + vocabulary + 2)
+        # What follows the word before: a word, or the text's end, whose share goes to the smoothing.
+        spare, total = (np.concatenate([x[:1], x[:-1]]) for x in (ends + pull, seen + pull))
+        spare[first], total[first] = pull, n_texts + pull
+        each = -np.log((pair + spare * alone) / total)
+        sums = np.concatenate([np.zeros((1, 2)), np.cumsum(each, axis=0)])
+        means = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(n, 1)[:, None]
+        losses = [pa.array(means[:, j], mask=n == 0) for j in (0, 1)]
+        return pa.table([texts["doc_id"], pa.array(n), *losses], names=["doc_id", "n_words", "target_loss", "background_loss"])
+
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, target_loss double, background_loss double"
-    made = blocks.groupBy("block").cogroup(_looked_up(blocks, counts).groupBy("block")).applyInArrow(scored, schema)
+    texts = blocks.select("block", "doc_id", "text").groupBy("block")
+    made = texts.cogroup(answers.select("block", "shard", "target", "every").groupBy("block")).applyInArrow(scored, schema)
     return made.withColumn("score", F.col("target_loss") - F.col("background_loss"))

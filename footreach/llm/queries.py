@@ -47,7 +47,7 @@ def domain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents")
     good = read(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct()
     marked = docs.select("doc_id", "text").join(good.withColumn("is_target", F.lit(True)), "doc_id", "left")
-    return domain_score.score_documents(docs, domain_score.count_bigrams(marked))
+    return domain_score.score_documents(marked)
 
 
 def generated_hosts(pages: DataFrame, share: float = 0.5) -> DataFrame:
