@@ -17,11 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footreach.llm.words import slices, split_words, word_hashes
+from footreach.llm.words import slices, word_hashes, word_table
 from footreach.session import cut_lineage
 
 #: What the two lowest bits of an entry say: a pair of words, a word, or a word at the end of a text.
@@ -41,16 +40,41 @@ MESSAGES = "shard bigint, block bigint, keys binary, target binary, every binary
 ANSWERS = "shard bigint, block bigint, target binary, every binary, totals array<bigint>"
 
 
-def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' word offsets and, for every word, its entries as a word, as a pair with the one before, and as an end."""
-    offsets, words = split_words(texts.fill_null(""))
-    hashes = word_hashes(words)
-    before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])[: len(hashes)]
-    before[offsets[:-1][np.diff(offsets) > 0]] = START
-    pairs = before * np.uint64(0x9E3779B97F4A7C15) + hashes * np.uint64(0xC2B2AE3D27D4EB4F)
-    pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    rest = ~np.uint64(3)
-    return offsets, (hashes & rest) | np.uint64(WORD), (pairs ^ (pairs >> np.uint64(29))) & rest, (hashes & rest) | np.uint64(END)
+class Block:
+    """The entries of some documents: ``keys`` has the words, then the same words as ends, ``START``, and every pair.
+
+    ``n`` is the number of words of each text and ``codes`` says which word stands at each place. A word may be listed twice.
+    """
+
+    def __init__(self, runs: Iterator[pa.Array]):
+        sizes, codes, words, pairs, known = [], [], [], [], 0
+        for run in runs:
+            offsets, places, distinct = word_table(run.fill_null(""))
+            hashes = word_hashes(distinct)
+            each = hashes[places]
+            before = np.concatenate([np.zeros(1, np.uint64), each[:-1]])[: len(each)]
+            before[offsets[:-1][np.diff(offsets) > 0]] = START
+            pair = before * np.uint64(0x9E3779B97F4A7C15) + each * np.uint64(0xC2B2AE3D27D4EB4F)
+            pair = (pair ^ (pair >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            pairs.append((pair ^ (pair >> np.uint64(29))) & ~np.uint64(3))
+            sizes.append(np.diff(offsets))
+            codes.append(places.astype(np.int64) + known)
+            words.append(hashes & ~np.uint64(3))
+            known += len(hashes)
+        self.n, self.codes, self.n_words = np.concatenate(sizes), np.concatenate(codes), known
+        self.offsets = np.concatenate([[0], np.cumsum(self.n)])
+        self.keys = np.concatenate([*(w | np.uint64(WORD) for w in words), *(w | np.uint64(END) for w in words), np.full(1, START, np.uint64), *pairs])
+
+    def counts(self, wanted: np.ndarray) -> np.ndarray:
+        """How often each entry occurs in the ``wanted`` documents."""
+        each, some = np.repeat(wanted, self.n), self.n > 0
+        last = self.codes[self.offsets[1:][some] - 1][wanted[some]]
+        alone = [np.bincount(c, minlength=self.n_words) for c in (self.codes[each], last)]
+        return np.concatenate([*alone, [(wanted & some).sum()], each]).astype(np.int64)
+
+    def by_place(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From a value for each of ``keys``, those of the word, of the word as an end and of the pair at every place."""
+        return numbers[self.codes], numbers[self.codes + self.n_words], numbers[2 * self.n_words + 1 :]
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,31 +92,31 @@ def _group_numbers(order: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Integers byte by byte, lowest bytes first, so that their many zeros compress well."""
-    return np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers byte by byte, lowest bytes first, so that their many equal bytes compress well; their number comes first."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
-def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *arrays]).astype(kind)
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _count(blocks: DataFrame, shard_bits: int) -> DataFrame:
     """Messages with the counts of each block's distinct entries, one for each shard that has some of them."""
 
-    def message(block: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, target, every = (np.concatenate(p) for p in zip(*parts))
-        order, first = _grouped(keys)
-        keys, target, every = keys[order[first]], np.add.reduceat(target[order], first), np.add.reduceat(every[order], first)
+    def message(number: int, parts: list[tuple[pa.Array, pa.Array]]) -> pa.RecordBatch:
+        block = Block(run for texts, _ in parts for run in slices(texts))
+        order, first = _grouped(block.keys)
+        wanted = np.concatenate([w.to_numpy(zero_copy_only=False) for _, w in parts])
+        target, every = (np.add.reduceat(block.counts(w)[order], first) for w in (wanted, np.ones_like(wanted)))
+        keys = block.keys[order[first]]
         shard = (keys >> np.uint64(64 - shard_bits)).astype(np.int64)
         edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]]))
         runs = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
         columns = [
             pa.array(shard[edges[:-1]]),
-            pa.array(np.full(len(runs), block)),
+            pa.array(np.full(len(runs), number)),
             pa.array([_packed(np.diff(keys[r], prepend=np.uint64(0))) for r in runs], pa.binary()),
             *(pa.array([_packed(c[r]) for r in runs], pa.binary()) for c in (target, every)),
         ]
@@ -108,16 +132,7 @@ def _count(blocks: DataFrame, shard_bits: int) -> DataFrame:
                     yield message(current, parts)
                     parts = []
                 current = ids[start]
-                for texts in slices(batch.column(1).slice(start, stop - start)):
-                    wanted = batch.column(2).slice(start, len(texts)).to_numpy(zero_copy_only=False).astype(np.int64)
-                    start += len(texts)
-                    offsets, word, pair, end = _entries(texts)
-                    n = np.diff(offsets)
-                    each, last = np.repeat(wanted, n), np.zeros(len(word), np.int64)
-                    last[offsets[1:][n > 0] - 1] = 1
-                    keys = np.concatenate([word, pair, end, np.full(1, START, np.uint64)])
-                    target = np.concatenate([each, each, each * last, [wanted[n > 0].sum()]])
-                    parts.append((keys, target, np.concatenate([np.ones(2 * len(word), np.int64), last, [(n > 0).sum()]])))
+                parts.append(tuple(batch.column(c).slice(start, stop - start) for c in (1, 2)))
         if parts:
             yield message(current, parts)
 
@@ -185,15 +200,12 @@ def score_documents(docs: DataFrame, pull: float = 50.0, block_bytes: int = BLOC
     n_texts, n_words, vocabulary = np.array([sums[0] or 0, sums[1] or 0]), np.array([sums[2] or 0, sums[3] or 0]), sums[4] or 0
 
     def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = [_entries(run) for chunk in texts["text"].chunks for run in slices(chunk)]
-        n = _joined([np.diff(p[0]) for p in parts], np.int64)
-        offsets = np.concatenate([[0], np.cumsum(n)])
-        entries = np.concatenate([*(p[k] for k in (1, 2, 3) for p in parts), np.full(1, START, np.uint64)])
-        del parts
-        numbers = _group_numbers(*_grouped(entries))
+        block = Block(run for chunk in texts["text"].chunks for run in slices(chunk))
+        numbers = _group_numbers(*_grouped(block.keys))
         answers = answers.sort_by("shard")
         counts = np.stack([np.concatenate([_unpacked(v) for v in answers[c].to_pylist()]) for c in ("target", "every")], axis=1).astype(np.float64)
-        seen, pair, ends = (counts[part] for part in np.split(numbers[:-1], 3))
+        seen, ends, pair = (counts[k] for k in block.by_place(numbers))
+        n, offsets = block.n, block.offsets
         first = offsets[:-1][n > 0]
         alone = (seen + 1.0) / (n_words + vocabulary + 2)
         # What follows the word before: a word, or the text's end, whose share goes to the smoothing.
