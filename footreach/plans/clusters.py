@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footreach.operators import clustering
+from footreach.operators import clustering, outlines
 from footreach.plans import common
 from footreach.session import cut_lineage
 
@@ -23,6 +23,12 @@ def cluster_footprints(spark: SparkSession, base_dir: str, max_dist: float = 500
     return clustering.cluster_footprints(c, s, max_dist)
 
 
+def cluster_outlines(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
+    """The dissolved shape of each stop cluster, holes included, published as ``cluster_outlines`` to draw on a map."""
+    c, s = _clusters(spark, base_dir, max_dist)
+    return common.publish(outlines.cluster_outlines(c, s, max_dist / 3), "cluster_outlines")
+
+
 def houses_near_cluster(spark: SparkSession, base_dir: str, max_dist: float = 500.0) -> DataFrame:
     c, s = _clusters(spark, base_dir, max_dist)
     return clustering.houses_near_cluster(c, s, common.houses_xy(spark, base_dir), max_dist)
