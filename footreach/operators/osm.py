@@ -234,3 +234,54 @@ def object_list(ex: Extract, with_tags: bool = False) -> DataFrame:
         .unionByName(ex.ways.select(F.lit("way").alias("kind"), F.col("way_id").alias("id"), *extra))
         .unionByName(ex.relations.select(F.lit("relation").alias("kind"), F.col("relation_id").alias("id"), *extra))
     )
+
+
+def buildings(ex: Extract) -> DataFrame:
+    """Every building as (osm_type, osm_id, lon, lat, tags), at the middle of its extent.
+
+    A building is a way with the key ``building``, or a multipolygon relation with it, whose outer ways then
+    aren't buildings of their own. ``building=no`` is none. One without any existing node is left out.
+    """
+    is_building = F.coalesce(F.try_element_at("tags", F.lit("building")) != "no", F.lit(False))
+    relations = ex.relations.where(is_building & (F.try_element_at("tags", F.lit("type")) == "multipolygon"))
+    outer = (
+        relations.select("relation_id", F.explode("members").alias("m"))
+        .where("m.type = 'way' and m.role = 'outer'")
+        .select("relation_id", F.col("m.ref").alias("way_id"))
+        .distinct()
+    )
+    ways = ex.ways.where(is_building).join(outer.select("way_id"), "way_id", "left_anti")
+    own = ways.select(F.lit("way").alias("osm_type"), F.col("way_id").alias("osm_id"), "node_ids")
+    parts = ex.ways.select("way_id", "node_ids").join(outer, "way_id").select(F.lit("relation").alias("osm_type"), F.col("relation_id").alias("osm_id"), "node_ids")
+    corners = own.unionByName(parts).select("osm_type", "osm_id", F.explode("node_ids").alias("node_id"))
+    middle = [((F.min(c) + F.max(c)) / 2).alias(c) for c in ("lon", "lat")]
+    extents = corners.join(ex.nodes.select("node_id", "lon", "lat"), "node_id").groupBy("osm_type", "osm_id").agg(*middle)
+    tags = ways.select(F.lit("way").alias("osm_type"), F.col("way_id").alias("osm_id"), "tags").unionByName(
+        relations.select(F.lit("relation").alias("osm_type"), F.col("relation_id").alias("osm_id"), "tags")
+    )
+    return extents.join(tags, ["osm_type", "osm_id"]).select("osm_type", "osm_id", "lon", "lat", "tags")
+
+
+def transit_stops(ex: Extract) -> DataFrame:
+    """Bus and tram stops among the nodes, in the columns of ``buildings``."""
+    tag = lambda key: F.try_element_at("tags", F.lit(key))
+    found = ex.nodes.where((tag("highway") == "bus_stop") | (tag("railway") == "tram_stop"))
+    return found.select(F.lit("node").alias("osm_type"), F.col("node_id").alias("osm_id"), "lon", "lat", "tags")
+
+
+def nodes_behind(changed: Extract, ex: Extract) -> DataFrame:
+    """Ids of all nodes through which a change of the objects in ``changed`` can reach an area's extract.
+
+    These are changed nodes, all nodes of ways that changed or list one of them, and what changed relations refer
+    to, down to the nodes of their ways.
+    """
+    refs = way_refs(ex.ways.unionByName(changed.ways, allowMissingColumns=True)).select("way_id", "node_id").distinct()
+    members = _member_refs(ex.relations.join(changed.relations.select("relation_id"), "relation_id", "left_semi"))
+    nodes = changed.nodes.select("node_id").unionByName(members.where("type = 'node'").select(F.col("ref").alias("node_id"))).distinct()
+    ways = (
+        changed.ways.select("way_id")
+        .unionByName(members.where("type = 'way'").select(F.col("ref").alias("way_id")))
+        .unionByName(refs.join(nodes, "node_id", "left_semi").select("way_id"))
+        .distinct()
+    )
+    return nodes.unionByName(refs.join(ways, "way_id", "left_semi").select("node_id")).distinct()

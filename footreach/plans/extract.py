@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footreach.operators import network, osm
+from footreach.operators.spatial import polygon_join
 from footreach.plans import common
-from footreach.session import cut_lineage
+from footreach.session import cut_lineage, output_root
 from footreach.sources import read_table, schemas, table_path
 from footreach.sources.osm_pbf import read_pbf_blocks
 
 DEFAULT_AREA = "lshape_003"
 
+EXTRACT_COLUMNS = ("lon", "lat", "node_ids", "members", "tags", "version")
+STORED_EXTRACTS = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("id", T.LongType()),
+        *schemas.OSM_NODES[1:3],
+        schemas.OSM_WAYS["node_ids"],
+        schemas.OSM_RELATIONS["members"],
+        *schemas.OSM_NODES[3:5],
+        T.StructField("edition", T.LongType()),
+        T.StructField("area_id", T.StringType()),
+    ]
+)
+
 
 def latest_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest version of every node, written as the current-nodes table."""
@@ -79,12 +97,82 @@ def import_osm_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def area_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """A complete street extract for every crop area, published as ``area_extracts``, partitioned by area."""
-    ex = common.extract(spark, base_dir)
-    ids = cut_lineage(osm.area_objects(ex, common.areas(spark, base_dir).select("area_id", "rings")))
-    rows = osm.object_rows(ex).join(ids, ["kind", "id"]).select("area_id", "kind", "id", "lon", "lat", "node_ids", "members", "tags", "version")
+    rows = _extract_rows(common.extract(spark, base_dir), common.areas(spark, base_dir))
     return common.publish(rows, "area_extracts", ("area_id",))
 
 
+def registers_from_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """House and stop registers made from the map itself, for regions that have none.
+
+    They are published as ``map_houses`` (``house_id``, ``lon``, ``lat``) and ``map_stops`` (``stop_id``, ...), which the
+    distance jobs read as ``houses`` and ``stops``. A house's id is twice that of its way, or of its relation plus one.
+    """
+    ex = common.extract(spark, base_dir)
+    houses = osm.buildings(ex).select(F.lit("house").alias("kind"), "*")
+    found = cut_lineage(houses.unionByName(osm.transit_stops(ex).select(F.lit("stop").alias("kind"), "*")))
+    house_id = F.col("osm_id") * 2 + (F.col("osm_type") == "relation").cast("int")
+    common.publish(found.where("kind = 'house'").select(house_id.alias("house_id"), "lon", "lat"), "map_houses")
+    common.publish(found.where("kind = 'stop'").select(F.col("osm_id").alias("stop_id"), "lon", "lat"), "map_stops")
+    return found
+
+
+def _extract_rows(ex: osm.Extract, areas: DataFrame) -> DataFrame:
+    ids = cut_lineage(osm.area_objects(ex, areas.select("area_id", "rings")))
+    return osm.object_rows(ex).join(ids, ["kind", "id"]).select("area_id", "kind", "id", *EXTRACT_COLUMNS)
+
+
+def store_extracts(rows: DataFrame, areas: DataFrame) -> None:
+    """Make ``rows`` the stored extracts of ``areas``, also of those without rows; other areas' files are not touched."""
+    folder, edition = f"{output_root(rows.sparkSession)}/stored_extracts", F.lit(time.time_ns()).alias("edition")
+    rows.select("*", edition).write.mode("append").partitionBy("edition", "area_id").parquet(f"{folder}/objects")
+    # An edition counts once it is listed here, so one that broke off is never read.
+    areas.select("area_id", edition).coalesce(1).write.mode("append").parquet(f"{folder}/areas")
+
+
+def stored_extracts(spark: SparkSession) -> DataFrame:
+    """The newest stored extract of every area."""
+    folder = f"{output_root(spark)}/stored_extracts"
+    newest = spark.read.parquet(f"{folder}/areas").groupBy("area_id").agg(F.max("edition").alias("edition"))
+    rows = spark.read.schema(STORED_EXTRACTS).parquet(f"{folder}/objects")
+    return rows.join(F.broadcast(newest), ["area_id", "edition"], "left_semi").select("area_id", "kind", "id", *EXTRACT_COLUMNS)
+
+
+def changed_areas(old: osm.Extract, new: osm.Extract, changed: osm.Extract, areas: DataFrame) -> DataFrame:
+    """The areas whose extracts the ``changed`` objects may alter, found through the nodes behind them, old and new."""
+    behind = osm.nodes_behind(changed, old).unionByName(osm.nodes_behind(changed, new)).distinct()
+    places = old.nodes.select("node_id", "lon", "lat").unionByName(new.nodes.select("node_id", "lon", "lat"))
+    near = polygon_join(areas.select("area_id", "rings"), places.join(behind, "node_id", "left_semi").distinct(), "area_id", "node_id")
+    return areas.join(near.select("area_id").distinct(), "area_id", "left_semi")
+
+
+def extract_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What differs between two sets of area extracts: lists in order, tags in any order."""
+    state = F.struct("lon", "lat", "node_ids", "members", F.array_sort(F.map_entries("tags")).alias("tags"), "version")
+    old, new = (t.select("area_id", "kind", "id", state.alias(name)) for t, name in ((before, "old"), (after, "new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    both = old.join(new, ["area_id", "kind", "id"], "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return both.select("area_id", "kind", "id", change.alias("change"), F.col("old.version").alias("old_version"), F.col("new.version").alias("new_version"))
+
+
+def refresh_extracts(spark: SparkSession, base_dir: str, since: str = "2026-01-01 00:00:00 UTC") -> DataFrame:
+    """Bring the stored area extracts from the map as it was before ``since`` to the present one, and say what changed.
+
+    Only areas that a change can reach are built again and replaced, and of these only those that differ.
+    """
+    tables, areas = common.raw_osm(spark, base_dir), common.areas(spark, base_dir)
+    moment = F.lit(since).cast("timestamp")
+    old, new = osm.current_extract(*(t.where(F.col("ts") < moment) for t in tables)), osm.current_extract(*tables)
+    changed = osm.current_extract(*(t.where(F.col("ts").isNull() | (F.col("ts") >= moment)) for t in tables))
+    store_extracts(_extract_rows(old, areas), areas)
+    reached = cut_lineage(changed_areas(old, new, changed, areas))
+    rebuilt = cut_lineage(_extract_rows(new, reached))
+    before = stored_extracts(spark).join(F.broadcast(reached.select("area_id")), "area_id", "left_semi")
+    changes = cut_lineage(extract_changes(before, rebuilt))
+    differing = reached.join(changes.select("area_id").distinct(), "area_id", "left_semi")
+    store_extracts(rebuilt.join(differing.select("area_id"), "area_id", "left_semi"), differing)
+    return changes
+
+
 def missing_way_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """References from current ways to nodes the extract does not contain."""
     nodes, ways, _ = common.raw_osm(spark, base_dir)
