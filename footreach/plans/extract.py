@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from footreach.operators import network, osm
 from footreach.operators.spatial import polygon_join
 from footreach.plans import common
-from footreach.session import cut_lineage, output_root
+from footreach.session import cut_lineage, output_root, run_concurrently
 from footreach.sources import read_table, schemas, table_path
 from footreach.sources.osm_pbf import read_pbf_blocks
 
@@ -161,8 +162,11 @@ def refresh_extracts(spark: SparkSession, base_dir: str, since: str = "2026-01-0
     """
     tables, areas = common.raw_osm(spark, base_dir), common.areas(spark, base_dir)
     moment = F.lit(since).cast("timestamp")
-    old, new = osm.current_extract(*(t.where(F.col("ts") < moment) for t in tables)), osm.current_extract(*tables)
-    changed = osm.current_extract(*(t.where(F.col("ts").isNull() | (F.col("ts") >= moment)) for t in tables))
+    later = F.col("ts").isNull() | (F.col("ts") >= moment)
+    # Each of these is read many times, so its newest versions are worked out once.
+    states = [osm.current_extract(*(t.where(which) for t in tables)) for which in (~later, F.lit(True), later)]
+    made = iter(run_concurrently(*(partial(cut_lineage, t.drop("changeset", "uid", "user", "ts")) for ex in states for t in ex)))
+    old, new, changed = (osm.Extract(next(made), next(made), next(made)) for _ in states)
     store_extracts(_extract_rows(old, areas), areas)
     reached = cut_lineage(changed_areas(old, new, changed, areas))
     rebuilt = cut_lineage(_extract_rows(new, reached))
