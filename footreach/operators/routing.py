@@ -4,12 +4,17 @@ The route minimises cost (milliseconds) and reports its length (millimetres), so
 win when it is faster. Routes run from the stop to the house, respect one-way directions and pay for the
 signals they pass and for the turns that a profile puts a price on.
 
-The network is cut into square tiles. In each round a task takes one tile, with the labels that have reached
-it: for each stop, which of the tile's vertices can be reached at what cost. It searches this tile alone and
-returns the houses found in it and the vertices of other tiles that its streets lead to. These are the next
-round's labels, as far as they beat earlier ones and can still lead to a better route. So no task ever holds
-more than one tile, however long the detour or distant the pair, and the result is that of a search over the
-whole network.
+The network is cut into square tiles. Nearly every route stays near its stop, so a first pass searches blocks
+of tiles: a task takes a block's stops, with the streets of the block and of a ring of tiles round it. A route
+is final if it costs no more than the cheapest way out of the ring. A house is out of reach for good if all
+that leads to it lies within the ring, without the stop.
+
+Only pairs left open by this are searched tile by tile. In each round a task takes one tile, with the labels
+that have reached it: for each stop, which of the tile's vertices can be reached at what cost. It searches this
+tile alone and returns the houses found in it and the vertices of other tiles that its streets lead to. These
+are the next round's labels, as far as they beat earlier ones and can still lead to a better route. So no task
+ever holds more than a block and its ring, however long the detour or distant the pair, and the result is that
+of a search over the whole network.
 
 A house that no walk leads to would send its stop's labels all over the map. Pairs in different components
 of the network are therefore left out, and pairs still open after some rounds are also searched backwards:
@@ -22,8 +27,10 @@ import heapq
 import logging
 import math
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +44,10 @@ log = logging.getLogger(__name__)
 #: Side of a tile in metres.
 TILE_M = 2000.0
 
-#: Labels and targets of a tile that one task takes; a tile with more is searched in several tasks.
+#: Tiles along the side of a block. The ring round a block is one tile wide.
+BLOCK = 2
+
+#: Labels and targets of a tile or block that one task takes; one with more is searched in several tasks.
 ASKED_PER_TASK = 100_000
 
 #: Rounds before open pairs are searched backwards too.
@@ -50,15 +60,200 @@ _SNAP_COLS = [
 ]
 
 
+def _number(x: Column, y: Column) -> Column:
+    return x.cast("long") * F.lit(1 << 32) + y.cast("long")
+
+
+def _row(number: Column) -> Column:
+    return F.pmod(number + F.lit(1 << 31), F.lit(1 << 32)) - F.lit(1 << 31)
+
+
+def _column(number: Column) -> Column:
+    return F.shiftright(number - _row(number), 32)
+
+
+def _place(number: int) -> tuple[int, int]:
+    """Column and row of a tile or block."""
+    y = (number + (1 << 31)) % (1 << 32) - (1 << 31)
+    return (number - y) >> 32, y
+
+
 def tile_of(x: Column, y: Column) -> Column:
     """The number of the tile that holds a point of the plane."""
-    return F.floor(x / TILE_M).cast("long") * F.lit(1 << 32) + F.floor(y / TILE_M).cast("long")
+    return _number(F.floor(x / TILE_M), F.floor(y / TILE_M))
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    names = ["source", "target", "vertex", "tile", "weight", "length", "via"]
+    kinds = [pa.int64()] * 6 + [pa.list_(pa.struct([("vertex", pa.int64()), ("tile", pa.int64())]))]
+    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
 
 def _part(share: Column, whole: Column) -> Column:
     return F.floor(share * whole + F.lit(0.5)).cast("long")
 
 
+class Neighbourhood:
+    """The streets of a block and its ring. What lies beyond is known only by the arcs that lead there and back."""
+
+    def __init__(self, arcs: Iterable[tuple], inside: Callable[[int], bool]):
+        """``arcs`` are (src, dst, weight, length, tile, dst_tile); ``inside`` tells which tiles belong to it."""
+        self.leading, self.tile, self._before = defaultdict(list), {}, None
+        within: dict[int, bool] = {}
+        self.outside = set()
+        for src, dst, weight, length, tile, dst_tile in arcs:
+            for vertex, at in ((src, tile), (dst, dst_tile)):
+                if vertex not in self.tile:
+                    self.tile[vertex] = at
+                    if at not in within:
+                        within[at] = inside(at)
+                    if not within[at]:
+                        self.outside.add(vertex)
+            self.leading[src].append((dst, weight, length))
+
+    def search(self, starts: list, ends: list) -> Iterator[tuple]:
+        """(target, vertex, weight, length, way) of each target, where ``way`` lists the vertices passed.
+
+        ``starts`` are (vertex, weight, length), ``ends`` (target, vertex, weight, length). A target that may have
+        a better way through the streets beyond has no vertex; one that no walk leads to is left out.
+        """
+        best: dict[int, tuple] = {}
+        before: dict[int, int] = {}
+        heap = []
+        for vertex, weight, length in starts:
+            if vertex not in best or (weight, length) < best[vertex]:
+                best[vertex] = weight, length
+                heap.append((weight, length, vertex))
+        heapq.heapify(heap)
+        wanted, limit = {end[1] for end in ends}, (math.inf,)
+        leading, outside = self.leading, self.outside
+        while heap and wanted:
+            weight, length, vertex = heapq.heappop(heap)
+            if (weight, length) != best[vertex]:
+                continue
+            if vertex in outside or vertex not in self.tile:
+                limit = weight, length
+                break
+            wanted.discard(vertex)
+            for other, more, further in leading.get(vertex, ()):
+                label = weight + more, length + further
+                if other not in best or label < best[other]:
+                    best[other], before[other] = label, vertex
+                    heapq.heappush(heap, (*label, other))
+        found: dict[int, tuple] = {}
+        entries = defaultdict(list)
+        for target, vertex, weight, length in ends:
+            entries[target].append(vertex)
+            if vertex in best:
+                option = best[vertex][0] + weight, best[vertex][1] + length, vertex
+                found[target] = min(found.get(target, option), option)
+        for target, vertices in entries.items():
+            if target in found and found[target][:2] <= limit:
+                weight, length, vertex = found[target]
+                way = [vertex]
+                while way[-1] in before:
+                    way.append(before[way[-1]])
+                yield target, vertex, weight, length, way[::-1]
+            elif limit != (math.inf,) and not self._closed(vertices, {start[0] for start in starts}):
+                yield target, None, None, None, None
+
+    def _closed(self, ends: list, starts: set) -> bool:
+        """Whether all vertices from which ``ends`` can be reached lie inside, and none of ``starts`` is among them."""
+        if self._before is None:
+            self._before = defaultdict(list)
+            for src, arcs in self.leading.items():
+                for arc in arcs:
+                    self._before[arc[0]].append(src)
+        seen, stack = set(ends), list(ends)
+        while stack:
+            vertex = stack.pop()
+            if vertex in starts or vertex in self.outside or vertex not in self.tile:
+                return False
+            fresh = set(self._before.get(vertex, ())) - seen
+            seen |= fresh
+            stack += fresh
+        return True
+
+
+def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, wait_ms: int, with_paths: bool) -> pd.DataFrame:
+    """One stop's fastest walks on the streets round it, one row for each house of ``targets``.
+
+    ``src_in`` and ``dst_in`` of the directed ``edges`` tell which ends lie within the known surroundings. A house
+    that isn't ``resolved`` may have a better way, or its only one, through the streets beyond.
+    """
+
+    def part(share: float, whole: int) -> int:
+        return math.floor(share * whole + 0.5)
+
+    signals = set(edges.loc[edges["src_signal"], "src"])
+    cost = edges["weight_ms"] + edges["src_signal"] * wait_ms
+    streets = Neighbourhood(zip(*(c.tolist() for c in (edges["src"], edges["dst"], cost, edges["length_mm"], edges["src_in"], edges["dst_in"]))), bool)
+    houses = targets.to_dict("records")
+    starts, ends, direct = [], [], {}
+    for h in houses:
+        f, g = h["s_fraction"], h["h_fraction"]
+        starts = [
+            (h[f"s_v{e}"], part(share, h["s_weight_ms"]) if share else -wait_ms * (h[f"s_v{e}"] in signals), part(share, h["s_length_mm"]))
+            for e, share, open_ in (("a", f, h["s_bwd"]), ("b", 1 - f, h["s_fwd"])) if open_ or not share
+        ]
+        for e, share, open_ in (("a", g, h["h_fwd"]), ("b", 1 - g, h["h_bwd"])):
+            if open_ or not share:
+                wait = wait_ms if share and h[f"h_{e}_signal"] else 0
+                ends.append((h["house_id"], h[f"h_v{e}"], wait + part(share, h["h_weight_ms"]), part(share, h["h_length_mm"])))
+        if (h["s_way_id"], h["s_pos"]) == (h["h_way_id"], h["h_pos"]) and (f == g or h["h_fwd" if g > f else "h_bwd"]):
+            direct[h["house_id"]] = part(abs(g - f), h["h_weight_ms"]), part(abs(g - f), h["h_length_mm"]), []
+    found = {target: (weight, length, way) for target, _, weight, length, way in streets.search(starts, ends)}
+    rows = []
+    for house in (h["house_id"] for h in houses):
+        options = [way for way in (found.get(house), direct.get(house)) if way and way[0] is not None]
+        weight, length, way = min(options, default=(None, None, None))
+        rows.append((house, None if weight is None else max(weight, 0), length, bool(options) or house not in found, way if with_paths else None))
+    return pd.DataFrame(rows, columns=["house_id", "weight_ms", "length_mm", "resolved", "path"])
+
+
+def _block_of(tile: Column) -> Column:
+    """The number of the block that holds a tile."""
+    return _number(F.floor(_column(tile) / BLOCK), F.floor(_row(tile) / BLOCK))
+
+
+def _blocks_round(tile: Column) -> Column:
+    """The numbers of all blocks whose ring or inside holds a tile."""
+    def near(place: Column) -> Column:
+        return F.sequence(F.floor((place - 1) / BLOCK), F.floor((place + 1) / BLOCK))
+
+    return F.flatten(F.transform(near(_column(tile)), lambda x: F.transform(near(_row(tile)), lambda y: _number(x, y))))
+
+
+def _search_block(key: tuple[pa.Scalar, ...], arcs: pa.Table, asked: pa.Table) -> pa.Table:
+    """The stops of one block against their targets, on the streets of the block and its ring (``arcs``)."""
+    left, low = _place(key[0].as_py())
+
+    def inside(tile: int) -> bool:
+        x, y = _place(tile)
+        return -1 <= x - left * BLOCK <= BLOCK and -1 <= y - low * BLOCK <= BLOCK
+
+    streets = Neighbourhood(zip(*(arcs[c].to_pylist() for c in ("src", "dst", "weight", "length", "tile", "dst_tile"))), inside)
+    starts, ends, tiles, spelt = defaultdict(list), defaultdict(list), dict(streets.tile), set()
+    columns = (asked[c].to_pylist() for c in ("source", "target", "vertex", "tile", "weight", "length", "spelt"))
+    for source, target, vertex, tile, weight, length, spell in zip(*columns):
+        tiles[vertex] = tile
+        if target is None:
+            starts[source].append((vertex, weight, length))
+            if spell:
+                spelt.add(source)
+        else:
+            ends[source].append((target, vertex, weight, length))
+    rows = []
+    for source, labels in starts.items():
+        for target, vertex, weight, length, way in streets.search(labels, ends[source]):
+            via = None
+            if vertex is not None and source in spelt:
+                entered = [v for i, v in enumerate(way) if not i or tiles[v] != tiles[way[i - 1]]]
+                via = [{"vertex": v, "tile": tiles[v]} for v in entered]
+            rows.append((source, target, vertex, tiles.get(vertex), weight, length, via))
+    return _table(rows)
+
+
 def _search(arcs: dict[int, list], starts: list, ends: list, bound: float) -> tuple[list, list]:
     """Cheapest ways from ``starts`` within one tile: to its ``ends``, and to vertices of other tiles."""
     best: dict[int, tuple] = {}
@@ -115,9 +310,7 @@ def _search_tile(key: tuple[pa.Scalar, ...], arcs: pa.Table, asked: pa.Table) ->
 
         rows += [(source, target, vertex, here, weight, length, steps(origin)) for target, vertex, weight, length, origin in found]
         rows += [(source, None, vertex, tile, weight, length, steps(origin)) for vertex, tile, weight, length, origin in outside]
-    names = ["source", "target", "vertex", "tile", "weight", "length", "via"]
-    kinds = [pa.int64()] * 6 + [pa.list_(pa.struct([("vertex", pa.int64()), ("tile", pa.int64())]))]
-    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
+    return _table(rows)
 
 
 class _Search:
@@ -168,6 +361,20 @@ class _Search:
         return True
 
 
+def _nearby(arcs: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The first pass: pairs with their best way, and those left open, without a vertex."""
+    home = cut_lineage(starts.groupBy("source").agg(_block_of(F.min_by("tile", "vertex")).alias("block")))
+    way = ["source", "vertex", "tile", "weight", "length"]
+    asked = starts.select(*way, F.col("via").isNotNull().alias("spelt")).unionByName(ends.select("target", *way), allowMissingColumns=True)
+    asked = cut_lineage(asked.join(home, "source"))
+    shares = F.broadcast(cut_lineage(asked.groupBy("block").agg(F.ceil(F.count("*") / ASKED_PER_TASK).cast("int").alias("shares"))))
+    asked = asked.join(shares, "block").withColumn("share", F.pmod(F.xxhash64("source"), "shares").cast("int")).drop("shares")
+    around = F.array_union(_blocks_round(F.col("tile")), _blocks_round(F.col("dst_tile")))
+    streets = arcs.select("src", "dst", "weight", "length", "tile", "dst_tile", F.explode(around).alias("block")).join(shares, "block")
+    streets = streets.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    return cut_lineage(streets.groupBy("block", "share").cogroup(asked.groupBy("block", "share")).applyInArrow(_search_block, _FOUND))
+
+
 def fastest(arcs: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     """The cheapest way of every pair that has one: ``source``, ``target``, ``weight``, ``length``, ``via``.
 
@@ -176,6 +383,17 @@ def fastest(arcs: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     ``length``, ``via``), and ``ends`` at what cost each pair's target is reached from a vertex. ``via`` lists
     the vertices at which tiles are entered and the last one; it stays null where it is null in ``starts``.
     """
+    near = _nearby(arcs, starts, ends)
+    last = F.array(F.struct("vertex", "tile"))
+    routed = near.where("vertex is not null").select("source", "target", "weight", "length", F.concat("via", last).alias("via"))
+    pending = cut_lineage(near.where("vertex is null").select("source", "target"))
+    if pending.isEmpty():
+        return routed
+    return routed.unionByName(_far(arcs, starts, cut_lineage(ends.join(pending, ["source", "target"], "left_semi"))))
+
+
+def _far(arcs: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The same as ``fastest``, tile by tile."""
     ahead = _Search(arcs, starts, ends)
     rounds = 0
     while ahead.go_on():

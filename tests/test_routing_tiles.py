@@ -89,6 +89,25 @@ def test_detours_and_distant_pairs(spark, monkeypatch):
     assert lengths[:2] == pytest.approx([6100, 14100], rel=0.001) and lengths[2] is None
 
 
+def test_walks_near_their_stop_take_one_pass(spark, monkeypatch):
+    """Routes within the streets round a stop, and houses that nothing leads to, are settled without going from tile to tile."""
+    monkeypatch.setattr(routing, "TILE_M", 400.0)
+    searched = []
+    go_on = routing._Search.go_on
+    monkeypatch.setattr(routing._Search, "go_on", lambda self: searched.append(1) or go_on(self))
+    m = Map()
+    line_way(m, -2000, 2000, 100)
+    m.way([(300, 0), (300, 60)], {"highway": "footway", "oneway:foot": "-1"})
+    net = walking.materialise(build_network(m.extract(spark)))
+    houses, stops = points(spark, "house_id", [(250, 0), (-350, 0), (300, 50), (1900, 0)]), points(spark, "stop_id", [(-10, 0)])
+    named = houses.select(F.lit(1).cast("long").alias("stop_id"), "house_id")
+    near = walking.routed_pairs(houses, stops, net, pairs=named.where("house_id < 4")).orderBy("house_id").collect()
+    assert [r.route_m for r in near[:2]] == pytest.approx([260, 340], abs=1) and near[2].route_m is None
+    assert not searched
+    far = walking.routed_pairs(houses, stops, net, pairs=named).where("house_id = 4").collect()
+    assert far[0].route_m == pytest.approx(1910, abs=1) and searched
+
+
 def test_paths_follow_their_edges(spark, data_dir, monkeypatch):
     monkeypatch.setattr(routing, "TILE_M", 300.0)
     base = str(data_dir / "sf0.001")
