@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 
 from footreach.operators import responses
 from footreach.plans import common
-from footreach.session import fresh_output_path
+from footreach.session import cut_lineage, fresh_output_path
 from footreach.sources.readers import conform, table_path
 from footreach.sources.schemas import ROUTER_RESPONSES
 
 DEFAULT_BUCKETS = 64
+
+#: Size of the log files that one micro-batch takes.
+BATCH_BYTES = 256 << 20
 _SCHEMAS = {
     "used": "batch_id long, attempt int, request_id long, house_buckets array<int>",
     "contrib": "house_id long, batch_id long, distance double",
@@ -84,7 +87,7 @@ def _read(spark: SparkSession, manifest: dict, table: str, buckets) -> DataFrame
 def _write(df: DataFrame, out: str, table: str, bucket_col: str, n: int, buckets, manifest: dict) -> None:
     """Write the touched buckets of one table under ``out/table`` and point the manifest at them."""
     target = f"{out}/{table}"
-    df.withColumn("bucket", _bucket(bucket_col, n)).write.mode("overwrite").partitionBy("bucket").parquet(target)
+    df.withColumn("bucket", _bucket(bucket_col, n)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
     fs, _ = _fs(df.sparkSession, target)
     jvm = df.sparkSession.sparkContext._jvm
     for b in buckets:
@@ -101,7 +104,8 @@ def fold_micro_batch(batch: DataFrame, batch_id: int, state_dir: str, n_buckets:
     prev = _manifest(spark, state_dir, batch_id - 1 if batch_id > 0 else None)
     out = f"{state_dir}/v={batch_id}"
 
-    checked = responses.validate_responses(conform(batch, ROUTER_RESPONSES))
+    # Several steps below use the parsed answers, which take most of the time to make.
+    checked = cut_lineage(responses.validate_responses(conform(batch, ROUTER_RESPONSES)))
     checked.where(~F.col("ok")).select("request_id", "batch_id", "attempt", "reason").write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
@@ -118,11 +122,8 @@ def fold_micro_batch(batch: DataFrame, batch_id: int, state_dir: str, n_buckets:
         .select("batch_id", F.col("_r.attempt").alias("attempt"), (-F.col("_r.neg")).alias("request_id"))
     )
     new_rows = fresh.join(winners.select("request_id"), "request_id", "left_semi")
-    new_contrib = (
-        responses.pair_distances(new_rows)
-        .groupBy("house_id", "batch_id")
-        .agg(F.min("distance").alias("distance"))
-        .cache()
+    new_contrib = cut_lineage(
+        responses.pair_distances(new_rows).groupBy("house_id", "batch_id").agg(F.min("distance").alias("distance"))
     )
     new_buckets = new_contrib.groupBy("batch_id").agg(
         F.array_sort(F.collect_set(_bucket("house_id", n_buckets))).alias("house_buckets")
@@ -144,7 +145,6 @@ def fold_micro_batch(batch: DataFrame, batch_id: int, state_dir: str, n_buckets:
     contrib1 = _read(spark, next_manifest, "contrib", house_buckets)
     result1 = contrib1.groupBy("house_id").agg(F.min("distance").alias("distance"))
     _write(result1, out, "result", "house_id", n_buckets, house_buckets, next_manifest)
-    new_contrib.unpersist()
 
     rows = [(t, b, p) for (t, b), p in sorted(next_manifest.items())]
     spark.createDataFrame(rows, "table string, bucket int, path string").coalesce(1).write.mode("overwrite").parquet(
@@ -159,18 +159,21 @@ def maintain_min_distance(
     state_dir: str,
     checkpoint_location: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Run the stream over the files now in ``log_dir`` to completion; return (house_id, min_distance).
 
+    A micro-batch takes files of ``BATCH_BYTES`` together, or ``max_files_per_trigger`` files: each one rewrites
+    the buckets it touches, so a log of many small files would otherwise cost a rewrite of the state per file.
+
     Rerunning with the same ``state_dir`` and ``checkpoint_location`` resumes
     where the last run stopped.
     """
     source = (
         spark.readStream.schema(ROUTER_RESPONSES)
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*(("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)))
         .parquet(log_dir)
     )
     query = (

@@ -11,7 +11,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from footreach.plans import common, responses
-from footreach.streaming.responses_stream import current_result, maintain_min_distance
+from footreach.sources.schemas import ROUTER_RESPONSES
+from footreach.streaming.responses_stream import current_result, latest_version, maintain_min_distance
 
 
 def _arrivals(spark, base, folder, n_files=6):
@@ -66,3 +67,16 @@ def test_stream_with_restart_equals_batch(spark, data_dir):
     _same(_as_dict(got), expected)
     _same(_as_dict(current_result(spark, houses, f"{scratch}/state")), expected)
     assert got.where(F.col("min_distance").isNull()).count() == 0
+
+
+def test_small_files_share_a_micro_batch(spark):
+    """Files that arrive together are folded at once, not with a rewrite of the state for each."""
+    folder = tempfile.mkdtemp(prefix="footreach-stream-test-")
+    # Made-up answers of three batches about one house.
+    body = '{"code":"Ok","distances":[[%s]],"sources":[{"distance":1}],"destinations":[{"distance":2}]}'
+    rows = [(i, i, 1, None, None, 200, [10], [20], body % (10.0 * i)) for i in (1, 2, 3)]
+    spark.createDataFrame(rows, ROUTER_RESPONSES).repartition(3, "request_id").write.option("maxRecordsPerFile", 1).parquet(f"{folder}/log")
+    houses = spark.createDataFrame([(20,), (21,)], "house_id long")
+    got = maintain_min_distance(spark, f"{folder}/log", houses, f"{folder}/state", f"{folder}/ckpt")
+    assert _as_dict(got) == {20: 13.0, 21: math.inf}
+    assert latest_version(spark, f"{folder}/state") == 0
