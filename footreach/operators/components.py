@@ -2,7 +2,8 @@
 
 Every task first reduces its own part of the edges to stars, whose centres are the smallest ids of the
 pieces it sees. Alternating large-star and small-star steps (Kiveris et al., *Connected Components in
-MapReduce and Beyond*, SoCC 2014) then join the pieces. Each step writes the smallest neighbour of every
+MapReduce and Beyond*, SoCC 2014) then join the pieces. A graph whose nodes have a place in the plane is first
+reduced region by region, so that these steps only see the edges between regions. Each step writes the smallest neighbour of every
 node to a table before it joins that table to the edges: both sides of the join are then plain tables,
 so adaptive execution can split a centre that has a large part of all edges over many tasks. Every table
 is written to the checkpoint folder, so a lost executor costs one step.
@@ -74,6 +75,43 @@ def tile_stars(edges: DataFrame, tile: F.Column, a: str = "a", b: str = "b") ->
     return part_stars(edges.select(tile.alias("_tile"), F.col(a).alias("a"), F.col(b).alias("b")).repartition("_tile"))
 
 
+def _pieces_of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node of the edges and the smallest node of its component within the partition."""
+    held = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    size, most = 0, HELD_EDGES
+    for batch in batches:
+        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        size += len(batch)
+        if size > most:
+            held = [local_components(*(np.concatenate(x) for x in zip(*held)))]
+            size = len(held[0][0])
+            most = max(HELD_EDGES, 2 * size)
+    nodes, low = local_components(*(np.concatenate(x) for x in zip(*held)))
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(low, pa.int64())], names=["node", "low"])
+
+
+def placed_components(edges: DataFrame, a: tuple[str, F.Column], b: tuple[str, F.Column], vertex: str) -> DataFrame:
+    """(``vertex``, component_id) of all nodes of a graph that lies in the plane; the id is a component's smallest node.
+
+    ``a`` and ``b`` name the columns of an edge's ends, each with the region it lies in; a node has one region. Each
+    region is reduced by itself. What is left to join are the regions' pieces, along the edges between regions.
+    """
+    ends = edges.select(F.col(a[0]).cast("bigint").alias("a"), F.col(b[0]).cast("bigint").alias("b"), a[1].alias("at_a"), b[1].alias("at_b"))
+    ends = ends.where("a is not null and b is not null")
+    inside = F.col("at_a").eqNullSafe(F.col("at_b"))
+    # An edge between regions makes both its nodes known, each in its own region.
+    own = [F.struct(F.col(f"at_{end}").alias("at"), F.col(end).alias("a"), F.col(end).alias("b")) for end in "ab"]
+    parts = F.when(inside, F.array(F.struct(F.col("at_a").alias("at"), "a", "b"))).otherwise(F.array(*own))
+    dealt = ends.select(F.explode(parts).alias("e")).select("e.*").repartition("at").select("a", "b")
+    pieces = cut_lineage(dealt.mapInArrow(_pieces_of_part, "node bigint, low bigint"))
+    between = ends.where(~inside).select("a", "b")
+    for end in "ab":
+        between = between.join(pieces.select(F.col("node").alias(end), F.col("low").alias(f"low_{end}")), end)
+    joined = component_stars(between.select("low_a", "low_b").where("low_a != low_b").distinct(), "low_a", "low_b")
+    least = joined.select(F.col("a").alias("low"), F.col("b").alias("least"))
+    return pieces.join(least, "low", "left").select(F.col("node").alias(vertex), F.coalesce("least", "low").alias("component_id"))
+
+
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footreach.functions.geo import DEFAULT_ALBERS, AlbersParams, albers_xy
 from footreach.functions.tags import has_tag
-from footreach.operators.components import connected_components, tile_stars
+from footreach.operators.components import placed_components
 from footreach.operators.osm import Extract, way_segments
 from footreach.operators.profile import DEFAULT_PROFILE, FootProfile, profile_nodes, walkable_ways
 from footreach.session import cut_lineage
@@ -24,6 +24,9 @@ from footreach.session import cut_lineage
 # Bits reserved for the segment position and end in a barrier copy's vertex id.
 _COPY_SHIFT = 1 << 21
 
+#: Side of the regions whose streets are joined to pieces first, in metres and in degrees.
+REGION_M, REGION_DEG = 4000.0, 0.04
+
 
 class Network(NamedTuple):
     """Walkable segments (for snapping) and directed edges (for routing)."""
@@ -142,9 +145,8 @@ def edges_of(segments: DataFrame) -> DataFrame:
 
 def network_components(net: Network) -> DataFrame:
     """(vertex, component_id) of the walking network with direction ignored."""
-    verts = net.segments.select(F.col("va").alias("vertex")).unionByName(net.segments.select(F.col("vb").alias("vertex")))
-    tile = F.struct(F.floor(F.col("ax") / 1000.0).cast("long"), F.floor(F.col("ay") / 1000.0).cast("long"))
-    return connected_components(verts, tile_stars(net.segments, tile, "va", "vb"), "vertex", "a", "b")
+    va, vb = (F.struct(*(F.floor(F.col(f"{end}{axis}") / REGION_M).cast("long") for axis in "xy")) for end in "ab")
+    return placed_components(net.segments, ("va", va), ("vb", vb), "vertex")
 
 
 def turn_penalties(net: Network, profile: FootProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -190,9 +192,8 @@ def highway_graph(ex: Extract) -> DataFrame:
 
 
 def _highway_components_of(segs: DataFrame) -> DataFrame:
-    verts = segs.select(F.col("a").alias("node_id")).unionByName(segs.select(F.col("b").alias("node_id")))
-    tile = F.struct(F.floor(F.col("a_lon") / 0.01).cast("long"), F.floor(F.col("a_lat") / 0.01).cast("long"))
-    return connected_components(verts, tile_stars(segs, tile, "a", "b"), "node_id", "a", "b")
+    a, b = (F.struct(*(F.floor(F.col(f"{end}_{axis}") / REGION_DEG).cast("long") for axis in ("lon", "lat"))) for end in "ab")
+    return placed_components(segs, ("a", a), ("b", b), "node_id")
 
 
 def highway_components(ex: Extract) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from footreach.operators import components, snapping
 from footreach.operators.nearest import nearest_candidates
 from footreach.operators.spatial import nearest_neighbour, polygon_cells, polygon_join
 
@@ -60,3 +61,46 @@ def test_large_and_small_polygons(spark):
     cells = polygon_cells(areas, "area_id", 0.01)
     inner = cells.where(F.col("_edges").isNull()).count()
     assert 5000 > inner > cells.count() - inner
+
+
+def test_points_meet_their_segments_in_one_task(spark, monkeypatch):
+    """Each point is searched once among the segments near its tile, also where a tile is dealt to several tasks."""
+    monkeypatch.setattr(snapping, "POINTS_PER_TASK", 50)
+    monkeypatch.setattr(snapping, "PAIRS_AT_ONCE", 300)
+    rng = np.random.default_rng(8)
+    start = rng.uniform(-3_000, 3_000, (600, 2))
+    end = start + rng.normal(0, 150, (600, 2))
+    end[:5] += 2_500
+    # Copies of a segment under later ids: the smallest id wins.
+    start, end = np.concatenate([start, start[:50]]), np.concatenate([end, end[:50]])
+    carried = {c: 0 for c in snapping._CARRIED} | {"fwd": True, "bwd": True}
+    rows = [(i, *map(float, (*a, *b))) for i, (a, b) in enumerate(zip(start, end))]
+    segs = spark.createDataFrame(rows, "way_id long, ax double, ay double, bx double, by double")
+    segs = segs.withColumns({c: F.lit(v) for c, v in carried.items() if c not in segs.columns})
+    xy = np.concatenate([rng.uniform(-3_500, 3_500, (400, 2)), [(90_000.0, 5.0)]])
+    points = _table(spark, "house_id", xy).selectExpr("house_id", "0D plon", "0D plat", "x px", "y py")
+    found = {r.house_id: r for r in snapping._within(points, segs, ["house_id"], 100.0).collect()}
+
+    v = end - start
+    share = np.clip(((xy[:, None] - start) * v).sum(axis=2) / (v * v).sum(axis=1), 0, 1)
+    gaps = np.hypot(*(xy[:, None] - start - share[..., None] * v).transpose(2, 0, 1))
+    nearest = np.floor(gaps * 1000 + 0.5).argmin(axis=1)
+    assert len(found) == len(xy)
+    near = [i for i in range(len(xy)) if gaps[i, nearest[i]] <= 100]
+    assert 100 < len(near) < len(xy) and {i: r.way_id for i, r in found.items() if r.way_id is not None} == {i: nearest[i] for i in near}
+    assert all(abs(found[i].plane_m - gaps[i, nearest[i]]) < 1e-6 for i in near)
+
+
+def test_only_edges_between_regions_are_joined_in_rounds(spark, monkeypatch):
+    """A street grid of many regions: pieces within a region never reach the rounds over the whole graph."""
+    side, joined = 60, []
+    rng = np.random.default_rng(9)
+    edges = [(x * side + y, x * side + y + step) for x in range(side - 1) for y in range(side - 1) for step in (1, side) if rng.random() < 0.6]
+    stars = components.component_stars
+    monkeypatch.setattr(components, "component_stars", lambda e, *ends: joined.append(e.count()) or stars(e, *ends))
+    graph = spark.createDataFrame(edges, "a long, b long")
+    region = [F.struct(F.floor(F.col(v) / (20 * side)), F.floor(F.col(v) % side / 20)) for v in "ab"]
+    found = {r.node: r.component_id for r in components.placed_components(graph, ("a", region[0]), ("b", region[1]), "node").collect()}
+    nodes, low = components.local_components(*np.array(edges).T)
+    assert found == dict(zip(nodes.tolist(), low.tolist()))
+    assert 0 < joined[0] < len(edges) / 10
