@@ -27,9 +27,10 @@ import heapq
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,10 +46,10 @@ log = logging.getLogger(__name__)
 TILE_M = 2000.0
 
 #: Tiles along the side of a block. The ring round a block is one tile wide.
-BLOCK = 2
+BLOCK = 4
 
 #: Labels and targets of a tile or block that one task takes; one with more is searched in several tasks.
-ASKED_PER_TASK = 100_000
+ASKED_PER_TASK = 50_000
 
 #: Rounds before open pairs are searched backwards too.
 PATIENCE = 3
@@ -94,82 +95,103 @@ def _part(share: Column, whole: Column) -> Column:
 
 
 class Neighbourhood:
-    """The streets of a block and its ring. What lies beyond is known only by the arcs that lead there and back."""
-
-    def __init__(self, arcs: Iterable[tuple], inside: Callable[[int], bool]):
-        """``arcs`` are (src, dst, weight, length, tile, dst_tile); ``inside`` tells which tiles belong to it."""
-        self.leading, self.tile, self._before = defaultdict(list), {}, None
-        within: dict[int, bool] = {}
-        self.outside = set()
-        for src, dst, weight, length, tile, dst_tile in arcs:
-            for vertex, at in ((src, tile), (dst, dst_tile)):
-                if vertex not in self.tile:
-                    self.tile[vertex] = at
-                    if at not in within:
-                        within[at] = inside(at)
-                    if not within[at]:
-                        self.outside.add(vertex)
-            self.leading[src].append((dst, weight, length))
-
-    def search(self, starts: list, ends: list) -> Iterator[tuple]:
-        """(target, vertex, weight, length, way) of each target, where ``way`` lists the vertices passed.
+    """The streets of a block and its ring. What lies beyond is known only by the arcs that lead there and back.
+
+    Vertices go by their place in ``vertices``. A label is one number, weight first: ``weight * 2**40 + length``.
+    """
+
+    def __init__(self, arcs: dict[str, np.ndarray], inside: Callable[[int], bool]):
+        """``arcs`` has src, dst, weight, length, tile and dst_tile; ``inside`` tells which tiles belong to it."""
+        size = len(arcs["src"])
+        self.vertices, ends = np.unique(np.concatenate([arcs["src"], arcs["dst"]]), return_inverse=True)
+        self.tile = np.zeros(len(self.vertices), np.int64)
+        self.tile[ends] = np.concatenate([arcs["tile"], arcs["dst_tile"]])
+        tiles, at = np.unique(self.tile, return_inverse=True)
+        self._outside = ~np.array([inside(tile) for tile in tiles.tolist()], bool)[at]
+        self.outside = set(np.flatnonzero(self._outside).tolist())
+        self._src, self._dst = ends[:size], ends[size:]
+        order = np.argsort(self._src, kind="stable")
+        self._arcs = [column[order] for column in (self._dst, arcs["weight"], arcs["length"])]
+        self._first = np.searchsorted(self._src[order], np.arange(len(self.vertices) + 1))
+        self._leading: dict[int, list] = {}
+        self._before: tuple[np.ndarray, np.ndarray] | None = None
+
+    def places(self, vertices: np.ndarray) -> np.ndarray:
+        """Where the vertices stand; -1 for one that no arc here meets, which lies beyond."""
+        if not len(self.vertices):
+            return np.full(len(vertices), -1)
+        at = np.minimum(np.searchsorted(self.vertices, vertices), len(self.vertices) - 1)
+        return np.where(self.vertices[at] == vertices, at, -1)
+
+    def leading(self, vertex: int) -> list:
+        """The vertices that arcs lead to from here, each with its label."""
+        arcs = self._leading.get(vertex)
+        if arcs is None:
+            some = slice(self._first[vertex], self._first[vertex + 1])
+            arcs = [(dst, (weight << 40) + length) for dst, weight, length in zip(*(column[some].tolist() for column in self._arcs))]
+            self._leading[vertex] = arcs
+        return arcs
+
+    def search(self, starts: list, ends: list, spelt: bool = True) -> Iterator[tuple]:
+        """(target, vertex, weight, length, way) of each target, where ``way`` lists the vertices passed if ``spelt``.
 
         ``starts`` are (vertex, weight, length), ``ends`` (target, vertex, weight, length). A target that may have
         a better way through the streets beyond has no vertex; one that no walk leads to is left out.
         """
-        best: dict[int, tuple] = {}
+        best: dict[int, int] = {}
         before: dict[int, int] = {}
-        heap = []
         for vertex, weight, length in starts:
-            if vertex not in best or (weight, length) < best[vertex]:
-                best[vertex] = weight, length
-                heap.append((weight, length, vertex))
+            label = (weight << 40) + length
+            if vertex not in best or label < best[vertex]:
+                best[vertex] = label
+        heap = [(label, vertex) for vertex, label in best.items()]
         heapq.heapify(heap)
-        wanted, limit = {end[1] for end in ends}, (math.inf,)
-        leading, outside = self.leading, self.outside
+        wanted, limit = {end[1] for end in ends}, math.inf
+        leading, outside, push, pop = self.leading, self.outside, heapq.heappush, heapq.heappop
         while heap and wanted:
-            weight, length, vertex = heapq.heappop(heap)
-            if (weight, length) != best[vertex]:
+            label, vertex = pop(heap)
+            if label != best[vertex]:
                 continue
-            if vertex in outside or vertex not in self.tile:
-                limit = weight, length
+            if vertex < 0 or vertex in outside:
+                limit = label
                 break
             wanted.discard(vertex)
-            for other, more, further in leading.get(vertex, ()):
-                label = weight + more, length + further
-                if other not in best or label < best[other]:
-                    best[other], before[other] = label, vertex
-                    heapq.heappush(heap, (*label, other))
+            for other, more in leading(vertex):
+                reached = label + more
+                if other not in best or reached < best[other]:
+                    best[other] = reached
+                    push(heap, (reached, other))
+                    if spelt:
+                        before[other] = vertex
         found: dict[int, tuple] = {}
         entries = defaultdict(list)
         for target, vertex, weight, length in ends:
             entries[target].append(vertex)
             if vertex in best:
-                option = best[vertex][0] + weight, best[vertex][1] + length, vertex
+                option = best[vertex] + (weight << 40) + length, vertex
                 found[target] = min(found.get(target, option), option)
         for target, vertices in entries.items():
-            if target in found and found[target][:2] <= limit:
-                weight, length, vertex = found[target]
-                way = [vertex]
-                while way[-1] in before:
+            if target in found and found[target][0] <= limit:
+                label, vertex = found[target]
+                way = [vertex] if spelt else None
+                while spelt and way[-1] in before:
                     way.append(before[way[-1]])
-                yield target, vertex, weight, length, way[::-1]
-            elif limit != (math.inf,) and not self._closed(vertices, {start[0] for start in starts}):
+                yield target, vertex, label >> 40, label & ((1 << 40) - 1), way and way[::-1]
+            elif limit != math.inf and not self._closed(vertices, {start[0] for start in starts}):
                 yield target, None, None, None, None
 
     def _closed(self, ends: list, starts: set) -> bool:
         """Whether all vertices from which ``ends`` can be reached lie inside, and none of ``starts`` is among them."""
         if self._before is None:
-            self._before = defaultdict(list)
-            for src, arcs in self.leading.items():
-                for arc in arcs:
-                    self._before[arc[0]].append(src)
+            order = np.argsort(self._dst, kind="stable")
+            self._before = self._src[order], np.searchsorted(self._dst[order], np.arange(len(self.vertices) + 1))
+        sources, first = self._before
         seen, stack = set(ends), list(ends)
         while stack:
             vertex = stack.pop()
-            if vertex in starts or vertex in self.outside or vertex not in self.tile:
+            if vertex < 0 or vertex in starts or vertex in self.outside:
                 return False
-            fresh = set(self._before.get(vertex, ())) - seen
+            fresh = set(sources[first[vertex] : first[vertex + 1]].tolist()) - seen
             seen |= fresh
             stack += fresh
         return True
@@ -187,7 +209,8 @@ def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, wait_ms: int, with_p
 
     signals = set(edges.loc[edges["src_signal"], "src"])
     cost = edges["weight_ms"] + edges["src_signal"] * wait_ms
-    streets = Neighbourhood(zip(*(c.tolist() for c in (edges["src"], edges["dst"], cost, edges["length_mm"], edges["src_in"], edges["dst_in"]))), bool)
+    columns = {"src": edges["src"], "dst": edges["dst"], "weight": cost, "length": edges["length_mm"], "tile": edges["src_in"], "dst_tile": edges["dst_in"]}
+    streets = Neighbourhood({name: column.to_numpy(np.int64) for name, column in columns.items()}, bool)
     houses = targets.to_dict("records")
     starts, ends, direct = [], [], {}
     for h in houses:
@@ -202,7 +225,10 @@ def search_stop(edges: pd.DataFrame, targets: pd.DataFrame, wait_ms: int, with_p
                 ends.append((h["house_id"], h[f"h_v{e}"], wait + part(share, h["h_weight_ms"]), part(share, h["h_length_mm"])))
         if (h["s_way_id"], h["s_pos"]) == (h["h_way_id"], h["h_pos"]) and (f == g or h["h_fwd" if g > f else "h_bwd"]):
             direct[h["house_id"]] = part(abs(g - f), h["h_weight_ms"]), part(abs(g - f), h["h_length_mm"]), []
-    found = {target: (weight, length, way) for target, _, weight, length, way in streets.search(starts, ends)}
+    starts = [(at, *cost) for at, (_, *cost) in zip(streets.places(np.array([start[0] for start in starts], np.int64)).tolist(), starts)]
+    ends = [(house, at, *cost) for at, (house, _, *cost) in zip(streets.places(np.array([end[1] for end in ends], np.int64)).tolist(), ends)]
+    names = streets.vertices.tolist()
+    found = {target: (weight, length, way and [names[v] for v in way]) for target, _, weight, length, way in streets.search(starts, ends)}
     rows = []
     for house in (h["house_id"] for h in houses):
         options = [way for way in (found.get(house), direct.get(house)) if way and way[0] is not None]
@@ -232,25 +258,27 @@ def _search_block(key: tuple[pa.Scalar, ...], arcs: pa.Table, asked: pa.Table) -
         x, y = _place(tile)
         return -1 <= x - left * BLOCK <= BLOCK and -1 <= y - low * BLOCK <= BLOCK
 
-    streets = Neighbourhood(zip(*(arcs[c].to_pylist() for c in ("src", "dst", "weight", "length", "tile", "dst_tile"))), inside)
-    starts, ends, tiles, spelt = defaultdict(list), defaultdict(list), dict(streets.tile), set()
-    columns = (asked[c].to_pylist() for c in ("source", "target", "vertex", "tile", "weight", "length", "spelt"))
-    for source, target, vertex, tile, weight, length, spell in zip(*columns):
-        tiles[vertex] = tile
+    streets = Neighbourhood({c: arcs[c].to_numpy() for c in ("src", "dst", "weight", "length", "tile", "dst_tile")}, inside)
+    starts, ends, spelt = defaultdict(list), defaultdict(list), set()
+    places = streets.places(asked["vertex"].to_numpy()).tolist()
+    columns = (asked[c].to_pylist() for c in ("source", "target", "weight", "length", "spelt"))
+    for vertex, source, target, weight, length, spell in zip(places, *columns):
         if target is None:
             starts[source].append((vertex, weight, length))
             if spell:
                 spelt.add(source)
         else:
             ends[source].append((target, vertex, weight, length))
+    names, tiles = streets.vertices, streets.tile
     rows = []
     for source, labels in starts.items():
-        for target, vertex, weight, length, way in streets.search(labels, ends[source]):
-            via = None
-            if vertex is not None and source in spelt:
-                entered = [v for i, v in enumerate(way) if not i or tiles[v] != tiles[way[i - 1]]]
-                via = [{"vertex": v, "tile": tiles[v]} for v in entered]
-            rows.append((source, target, vertex, tiles.get(vertex), weight, length, via))
+        for target, vertex, weight, length, way in streets.search(labels, ends[source], source in spelt):
+            if vertex is None:
+                rows.append((source, target, None, None, None, None, None))
+                continue
+            entered = [v for i, v in enumerate(way) if not i or tiles[v] != tiles[way[i - 1]]] if way else None
+            via = entered and [{"vertex": int(names[v]), "tile": int(tiles[v])} for v in entered]
+            rows.append((source, target, int(names[vertex]), int(tiles[vertex]), weight, length, via))
     return _table(rows)
 
 

@@ -6,6 +6,7 @@ import heapq
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,14 @@ def test_paths_follow_their_edges(spark, data_dir, monkeypatch):
             assert abs(walked + ends - 1000 * r.route_m) < 5, r
     some = spark.createDataFrame([(routes[0].stop_id, routes[0].house_id)], "stop_id long, house_id long")
     assert [r.path for r in walking.route_paths(spark, base, some).collect()] == [routes[0].path]
+
+
+def test_only_streets_that_a_search_enters_are_unpacked():
+    """A block's streets stay in arrays, so that a short walk doesn't cost more in a larger block."""
+    size = 100_000
+    line = np.arange(size, dtype=np.int64)
+    arcs = {"src": line, "dst": line + 1, "weight": np.full(size, 7), "length": np.full(size, 5), "tile": line // 1000, "dst_tile": (line + 1) // 1000}
+    streets = routing.Neighbourhood(arcs, lambda tile: tile < 90)
+    assert list(streets.search([(10, -2, 0)], [(1, 13, 1, 1), (2, 14, 0, 0)])) == [(1, 13, 20, 16, [10, 11, 12, 13]), (2, 14, 26, 20, [10, 11, 12, 13, 14])]
+    assert len(streets._leading) < 10
+    assert list(streets.search([(89_990, 0, 0)], [(1, 90_005, 0, 0), (2, 89_995, 0, 0)], False)) == [(1, None, None, None, None), (2, 89_995, 35, 25, None)]
