@@ -2,7 +2,8 @@
 
 The route minimises cost (milliseconds) and reports its length (millimetres), so a longer way round can
 win when it is faster. Routes run from the stop to the house, respect one-way directions and pay for the
-signals they pass and for the turns that a profile puts a price on.
+signals they pass and for the turns that a profile puts a price on. Only where the price depends on the direction
+are routes searched from edge to edge.
 
 The network is cut into square tiles. Nearly every route stays near its stop, so a first pass searches blocks
 of tiles: a task takes a block's stops, with the streets of the block and of a ring of tiles round it. A route
@@ -451,11 +452,44 @@ def _far(arcs: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     return ahead.found().select("source", "target", "weight", "length", F.concat("via", F.array(last)).alias("via"))
 
 
-def street_arcs(net: Network, profile: FootProfile = DEFAULT_PROFILE) -> DataFrame:
-    """The network's edges; leaving a vertex with a signal costs the wait there."""
-    wait = F.when(F.col("src_signal"), F.lit(int(profile.traffic_light_penalty_ms))).otherwise(0)
-    return net.edges.select(
-        "src", "dst", (F.col("weight_ms") + wait).alias("weight"), F.col("length_mm").alias("length"),
+def crossing_waits(net: Network, profile: FootProfile) -> DataFrame | None:
+    """(vertex, wait) where each vertex costs the same in whatever direction it is passed; None if one doesn't.
+
+    Turning back may have a price of its own: where all other turns cost the same, it makes no walk faster.
+    """
+    turns = turn_penalties(net, profile)
+    if "via" not in turns.columns:
+        return None
+    same = [F.col(f"from_edge.{c}") == F.col(f"to_edge.{c}") for c in ("way_id", "pos", "forward")]
+    price = F.when(~(same[0] & same[1] & ~same[2]), F.col("penalty_ms"))
+    prices = turns.groupBy(F.col("via").alias("vertex")).agg(
+        F.count(price).alias("priced"), F.min(price).alias("wait"), F.max(price).alias("most"), F.min("penalty_ms").alias("least")
+    )
+    fwd, bwd = (F.col(c).cast("long") for c in ("fwd", "bwd"))
+    ends = F.array(*(F.struct(F.col(v).alias("vertex"), out.alias("out"), into.alias("into"), (fwd * bwd).alias("back")) for v, out, into in (("va", fwd, bwd), ("vb", bwd, fwd))))
+    turnings = net.segments.select(F.explode(ends).alias("e")).select("e.*").groupBy("vertex").agg((F.sum("out") * F.sum("into") - F.sum("back")).alias("turnings"))
+    passed = cut_lineage(turnings.join(prices, "vertex", "left"))
+    # A turn that the rules leave out, or name twice, also makes a vertex differ by direction.
+    if not passed.where("coalesce(priced, 0) != turnings or wait != most or least < 0").isEmpty():
+        return None
+    return cut_lineage(passed.where("wait > 0").select("vertex", F.col("wait").cast("long").alias("wait")))
+
+
+def _with_waits(table: DataFrame, waits: DataFrame | None, profile: FootProfile, ends: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add the wait at the vertices of ``table``; ``ends`` gives each new column its vertex and signal columns."""
+    for name, (vertex, signal) in ends.items():
+        if waits is None:
+            table = table.withColumn(name, F.when(F.col(signal), F.lit(int(profile.traffic_light_penalty_ms))).otherwise(0))
+        else:
+            found = waits.select(F.col("vertex").alias(vertex), F.col("wait").alias("_wait"))
+            table = table.join(found, vertex, "left").withColumn(name, F.coalesce("_wait", F.lit(0))).drop("_wait")
+    return table
+
+
+def street_arcs(net: Network, profile: FootProfile = DEFAULT_PROFILE, waits: DataFrame | None = None) -> DataFrame:
+    """The network's edges; leaving a vertex costs the wait there, by ``waits`` or else at signals."""
+    return _with_waits(net.edges, waits, profile, {"wait": ("src", "src_signal")}).select(
+        "src", "dst", (F.col("weight_ms") + F.col("wait")).alias("weight"), F.col("length_mm").alias("length"),
         tile_of(F.col("src_x"), F.col("src_y")).alias("tile"), tile_of(F.col("dst_x"), F.col("dst_y")).alias("dst_tile"),
         "src_node", "dst_node",
     )
@@ -476,10 +510,11 @@ def _ways(snaps: DataFrame, name: str, options: list[tuple]) -> DataFrame:
     return snaps.select(F.col(name), F.explode(F.filter(F.array(*made), lambda way: way.isNotNull())).alias("way")).select(name, "way.*")
 
 
-def _street_ends(stops: DataFrame, houses: DataFrame, profile: FootProfile) -> tuple[DataFrame, DataFrame]:
+def _street_ends(stops: DataFrame, houses: DataFrame, profile: FootProfile, waits: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Ways onto the streets from stops, and off them to houses, where vertices are nodes."""
+    stops, houses = (_with_waits(t, waits, profile, {f"{e}_wait": (f"v{e}", f"{e}_signal") for e in "ab"}) for t in (stops, houses))
     f, nothing = F.col("fraction"), F.lit(0)
-    wait = {end: F.when(F.col(f"{end}_signal"), F.lit(int(profile.traffic_light_penalty_ms))).otherwise(0) for end in "ab"}
+    wait = {end: F.col(f"{end}_wait") for end in "ab"}
     parts = {"a": f, "b": 1 - f}
     cost = {end: (_part(parts[end], F.col("weight_ms")), _part(parts[end], F.col("length_mm"))) for end in "ab"}
     # A walk that starts at a signal doesn't wait there, so its start takes the wait off again.
@@ -574,8 +609,9 @@ def route_distances(
         both = both.withColumn("joined", F.lit(True))
     both = cut_lineage(both)
     wanted = both.where("joined").select("stop_id", "house_id")
-    if profile.turn_hook is None:
-        arcs, (onto, off) = street_arcs(net, profile), _street_ends(stop_snaps, house_snaps, profile)
+    waits = None if profile.turn_hook is None else crossing_waits(net, profile)
+    if profile.turn_hook is None or waits is not None:
+        arcs, (onto, off) = street_arcs(net, profile, waits), _street_ends(stop_snaps, house_snaps, profile, waits)
     else:
         arcs, onto, off = turn_graph(net, stop_snaps, house_snaps, profile)
     via = F.array().cast(f"array<{_STEP}>") if with_paths else F.lit(None).cast(f"array<{_STEP}>")

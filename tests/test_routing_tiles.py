@@ -55,6 +55,7 @@ def whole_search(edges: list, stop, house) -> tuple[float, float]:
 def test_tiles_equal_the_whole_network(spark, data_dir, monkeypatch, tile, hook):
     """Small tiles force many rounds; a turn hook that changes nothing sends the search over turns."""
     monkeypatch.setattr(routing, "TILE_M", tile)
+    monkeypatch.setattr(routing, "crossing_waits", lambda net, profile: None)
     base = str(data_dir / "sf0.001")
     net = walking.walking_network(common.extract(spark, base))
     houses, stops = common.houses_xy(spark, base), common.stops_xy(spark, base)
@@ -141,3 +142,28 @@ def test_only_streets_that_a_search_enters_are_unpacked():
     assert list(streets.search([(10, -2, 0)], [(1, 13, 1, 1), (2, 14, 0, 0)])) == [(1, 13, 20, 16, [10, 11, 12, 13]), (2, 14, 26, 20, [10, 11, 12, 13, 14])]
     assert len(streets._leading) < 10
     assert list(streets.search([(89_990, 0, 0)], [(1, 90_005, 0, 0), (2, 89_995, 0, 0)], False)) == [(1, None, None, None, None), (2, 89_995, 35, 25, None)]
+
+
+def test_waits_at_crossings_need_no_search_over_turns(spark, monkeypatch):
+    """Prices that don't depend on the direction give the same routes on the streets as over turns."""
+    m = Map()
+    for i in range(5):
+        line_way(m, 0, 400, 100) if not i else m.way([(100 * x, 100 * i) for x in range(5)])
+        m.way([(100 * i, 100 * y) for y in range(5)])
+    net = walking.materialise(build_network(m.extract(spark)))
+    slow = lambda turns: turns.withColumn("penalty_ms", F.when(F.col("via") % 3 == 0, 45_000).otherwise(F.col("penalty_ms")))
+    straight = lambda turns: turns.withColumn("penalty_ms", F.when(F.col("from_edge.way_id") != F.col("to_edge.way_id"), 9_000).otherwise(0))
+    houses, stops = points(spark, "house_id", [(130, 210), (400, 290), (300, 400), (20, 100)]), points(spark, "stop_id", [(0, 30), (200, 200)])
+    named = houses.select("house_id").crossJoin(stops.select("stop_id"))
+    assert routing.crossing_waits(net, FootProfile(turn_hook=straight)) is None
+    assert routing.crossing_waits(net, FootProfile(turn_hook=lambda turns: slow(turns).where("to_edge.pos != 2"))) is None
+
+    def routes() -> list:
+        made = walking.routed_pairs(houses, stops, net, pairs=named, profile=FootProfile(turn_hook=slow))
+        return [(r.duration_s, r.route_m) for r in made.orderBy("stop_id", "house_id").collect()]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(routing, "turn_graph", None)
+        on_streets = routes()
+    monkeypatch.setattr(routing, "crossing_waits", lambda net, profile: None)
+    assert on_streets == routes() and any(seconds and seconds > 300 for seconds, _ in on_streets)
