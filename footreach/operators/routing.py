@@ -34,6 +34,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +53,19 @@ BLOCK = 4
 #: Labels and targets of a tile or block that one task takes; one with more is searched in several tasks.
 ASKED_PER_TASK = 50_000
 
+#: Labels that a task keeps at once while it searches a block, and how much further, in milliseconds, it looks in each step.
+LABELS_AT_ONCE, STEP_MS = 8_000_000, 120_000
+
+#: The label of what isn't reached.
+FAR = np.iinfo(np.int64).max
+
 #: Rounds before open pairs are searched backwards too.
 PATIENCE = 3
 
 _STEP = "struct<vertex:bigint,tile:bigint>"
 _FOUND = f"source bigint, target bigint, vertex bigint, tile bigint, weight bigint, length bigint, via array<{_STEP}>"
+_FOUND_COLS = ["source", "target", "vertex", "tile", "weight", "length", "via"]
+_VIA = pa.list_(pa.struct([("vertex", pa.int64()), ("tile", pa.int64())]))
 _SNAP_COLS = [
     "way_id", "pos", "va", "vb", "fraction", "length_mm", "weight_ms", "fwd", "bwd", "a_signal", "b_signal", "ax", "ay", "bx", "by",
 ]
@@ -86,9 +95,8 @@ def tile_of(x: Column, y: Column) -> Column:
 
 
 def _table(rows: list[tuple]) -> pa.Table:
-    names = ["source", "target", "vertex", "tile", "weight", "length", "via"]
-    kinds = [pa.int64()] * 6 + [pa.list_(pa.struct([("vertex", pa.int64()), ("tile", pa.int64())]))]
-    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=names)
+    kinds = [pa.int64()] * 6 + [_VIA]
+    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names=_FOUND_COLS)
 
 
 def _part(share: Column, whole: Column) -> Column:
@@ -98,23 +106,22 @@ def _part(share: Column, whole: Column) -> Column:
 class Neighbourhood:
     """The streets of a block and its ring. What lies beyond is known only by the arcs that lead there and back.
 
-    Vertices go by their place in ``vertices``. A label is one number, weight first: ``weight * 2**40 + length``.
+    Vertices go by their place in ``vertices``. A label is one number, the weight in its upper bits and the length
+    in its lower ones. Many sources are searched side by side, so that each step is a few operations on arrays.
     """
 
     def __init__(self, arcs: dict[str, np.ndarray], inside: Callable[[int], bool]):
         """``arcs`` has src, dst, weight, length, tile and dst_tile; ``inside`` tells which tiles belong to it."""
-        size = len(arcs["src"])
         self.vertices, ends = np.unique(np.concatenate([arcs["src"], arcs["dst"]]), return_inverse=True)
         self.tile = np.zeros(len(self.vertices), np.int64)
         self.tile[ends] = np.concatenate([arcs["tile"], arcs["dst_tile"]])
         tiles, at = np.unique(self.tile, return_inverse=True)
-        self._outside = ~np.array([inside(tile) for tile in tiles.tolist()], bool)[at]
-        self.outside = set(np.flatnonzero(self._outside).tolist())
-        self._src, self._dst = ends[:size], ends[size:]
-        order = np.argsort(self._src, kind="stable")
-        self._arcs = [column[order] for column in (self._dst, arcs["weight"], arcs["length"])]
-        self._first = np.searchsorted(self._src[order], np.arange(len(self.vertices) + 1))
-        self._leading: dict[int, list] = {}
+        self.outside = ~np.array([inside(tile) for tile in tiles.tolist()], bool)[at]
+        self._src, self._dst = np.split(ends, 2)
+        onward = np.flatnonzero(~self.outside[self._src])
+        onward = onward[np.argsort(self._src[onward], kind="stable")]
+        self._leading = [column[onward] for column in (self._dst, arcs["weight"], arcs["length"])]
+        self._first = np.searchsorted(self._src[onward], np.arange(len(self.vertices) + 1))
         self._before: tuple[np.ndarray, np.ndarray] | None = None
 
     def places(self, vertices: np.ndarray) -> np.ndarray:
@@ -124,62 +131,122 @@ class Neighbourhood:
         at = np.minimum(np.searchsorted(self.vertices, vertices), len(self.vertices) - 1)
         return np.where(self.vertices[at] == vertices, at, -1)
 
-    def leading(self, vertex: int) -> list:
-        """The vertices that arcs lead to from here, each with its label."""
-        arcs = self._leading.get(vertex)
-        if arcs is None:
-            some = slice(self._first[vertex], self._first[vertex + 1])
-            arcs = [(dst, (weight << 40) + length) for dst, weight, length in zip(*(column[some].tolist() for column in self._arcs))]
-            self._leading[vertex] = arcs
-        return arcs
-
     def search(self, starts: list, ends: list, spelt: bool = True) -> Iterator[tuple]:
-        """(target, vertex, weight, length, way) of each target, where ``way`` lists the vertices passed if ``spelt``.
+        """(target, vertex, weight, length, way) of one source's targets, where ``way`` lists the vertices passed if ``spelt``.
 
         ``starts`` are (vertex, weight, length), ``ends`` (target, vertex, weight, length). A target that may have
         a better way through the streets beyond has no vertex; one that no walk leads to is left out.
         """
-        best: dict[int, int] = {}
-        before: dict[int, int] = {}
-        for vertex, weight, length in starts:
-            label = (weight << 40) + length
-            if vertex not in best or label < best[vertex]:
-                best[vertex] = label
-        heap = [(label, vertex) for vertex, label in best.items()]
-        heapq.heapify(heap)
-        wanted, limit = {end[1] for end in ends}, math.inf
-        leading, outside, push, pop = self.leading, self.outside, heapq.heappush, heapq.heappop
-        while heap and wanted:
-            label, vertex = pop(heap)
-            if label != best[vertex]:
-                continue
-            if vertex < 0 or vertex in outside:
-                limit = label
-                break
-            wanted.discard(vertex)
-            for other, more in leading(vertex):
-                reached = label + more
-                if other not in best or reached < best[other]:
-                    best[other] = reached
-                    push(heap, (reached, other))
-                    if spelt:
-                        before[other] = vertex
-        found: dict[int, tuple] = {}
-        entries = defaultdict(list)
-        for target, vertex, weight, length in ends:
-            entries[target].append(vertex)
-            if vertex in best:
-                option = best[vertex] + (weight << 40) + length, vertex
-                found[target] = min(found.get(target, option), option)
-        for target, vertices in entries.items():
-            if target in found and found[target][0] <= limit:
-                label, vertex = found[target]
-                way = [vertex] if spelt else None
-                while spelt and way[-1] in before:
-                    way.append(before[way[-1]])
-                yield target, vertex, label >> 40, label & ((1 << 40) - 1), way and way[::-1]
-            elif limit != math.inf and not self._closed(vertices, {start[0] for start in starts}):
-                yield target, None, None, None, None
+        tables = []
+        for rows, names in (starts, ["vertex", "weight", "length"]), (ends, ["target", "vertex", "weight", "length"]):
+            columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+            tables.append(dict(zip(names, columns)) | {"source": np.zeros(len(rows), np.int64)})
+        for _, *columns, ways in self.search_all(*tables, spelt):
+            walks = defaultdict(list)
+            for row, _, vertex in reversed(list(zip(*(column.tolist() for column in ways or ())))):
+                walks[row].append(vertex)
+            for row, (target, vertex, weight, length) in enumerate(zip(*(column.tolist() for column in columns))):
+                yield (target, None, None, None, None) if vertex < 0 else (target, vertex, weight, length, walks[row] if spelt else None)
+
+    def search_all(self, starts: dict[str, np.ndarray], ends: dict[str, np.ndarray], spelt: bool = True) -> Iterator[tuple]:
+        """Arrays (source, target, vertex, weight, length, ways) of the targets that are reached, or may be through the streets beyond.
+
+        ``starts`` has source, vertex, weight and length, ``ends`` also target. A target that may have a better way
+        through the streets beyond has the vertex -1; one that no walk leads to is left out. ``ways`` are the vertices
+        passed, as (number of the row, steps to the target, vertex), if ``spelt``.
+        """
+        # No walk passes an arc twice, so lengths never reach the bits of the weight.
+        bits = int(self._leading[2].sum() + starts["length"].max(initial=0) + ends["length"].max(initial=0)).bit_length()
+        sources = np.unique(starts["source"])
+        at_once = max(1, LABELS_AT_ONCE // max(1, len(self.vertices)))
+        by = {"starts": np.searchsorted(sources, starts["source"]), "ends": np.searchsorted(sources, ends["source"])}
+        order = {name: np.argsort(numbers, kind="stable") for name, numbers in by.items()}
+        for first in range(0, len(sources), at_once):
+            some = {}
+            for name, table in (("starts", starts), ("ends", ends)):
+                rows = order[name][slice(*np.searchsorted(by[name], [first, first + at_once], sorter=order[name]))]
+                some[name] = {column: values[rows] for column, values in table.items()} | {"source": by[name][rows] - first}
+            source, *found = self._search(some["starts"], some["ends"], min(at_once, len(sources) - first), bits, spelt)
+            yield sources[first + source], *found
+
+    def _search(self, starts: dict[str, np.ndarray], ends: dict[str, np.ndarray], n: int, bits: int, spelt: bool) -> tuple:
+        size, most = len(self.vertices), 1 << (61 - bits)
+        to, weight, length = self._leading
+        costs = (np.minimum(weight, most) << bits) + length
+        labels, before, turn = np.full(n * size, FAR), np.full(n * size if spelt else 0, -1, np.int32), np.empty(n * size, np.int32)
+        # The cheapest way out; what costs more than a label can say counts as beyond, too.
+        limit = np.full(n, FAR)
+        at, label = starts["source"] * size + starts["vertex"], (np.minimum(starts["weight"], most) << bits) + starts["length"]
+        known = (starts["vertex"] >= 0) & (label < most << bits)
+        known[known] = ~self.outside[starts["vertex"][known]]
+        np.minimum.at(limit, starts["source"][~known], label[~known])
+        np.minimum.at(labels, at[known], label[known])
+        waiting = np.unique(at[known])
+        goal = ends["source"] * size + ends["vertex"]
+        within = ends["vertex"] >= 0
+        wanted, bound = np.unique(goal[within]), STEP_MS << bits
+        nowhere = np.bincount(ends["source"][~within], minlength=n) > 0
+        while len(waiting):
+            near = labels[waiting] < bound
+            now, waiting = waiting[near], [waiting[~near]]
+            while len(now):
+                vertex = now % size
+                fan = self._first[vertex + 1] - self._first[vertex]
+                arc = np.repeat(self._first[vertex] - np.cumsum(fan) + fan, fan) + np.arange(fan.sum())
+                reached, label = np.repeat(now - vertex, fan) + to[arc], np.repeat(labels[now], fan) + costs[arc]
+                better = np.flatnonzero(label < labels[reached])
+                reached, label = reached[better], label[better]
+                np.minimum.at(labels, reached, label)
+                best = np.flatnonzero(label == labels[reached])
+                turn[reached[best]] = best
+                best = best[turn[reached[best]] == best]
+                reached, label = reached[best], label[best]
+                if spelt:
+                    before[reached] = np.repeat(vertex, fan)[better[best]]
+                out = self.outside[reached % size] | (label >= most << bits)
+                np.minimum.at(limit, reached[out] // size, label[out])
+                near = label < bound
+                waiting.append(reached[~out & ~near])
+                now = reached[~out & near]
+            # All labels below the bound are final. A source goes on while it misses a target and has met no way out.
+            wanted = wanted[labels[wanted] >= bound]
+            going = (nowhere | (np.bincount(wanted // size, minlength=n) > 0)) & (limit >= bound)
+            waiting = np.unique(np.concatenate(waiting))
+            waiting = waiting[going[waiting // size] & (labels[waiting] >= bound)]
+            bound = max(bound, int(labels[waiting].min(initial=FAR)) if len(waiting) else 0) + (STEP_MS << bits)
+        return self._reached(starts, ends, labels, before, limit, goal, bits, spelt)
+
+    def _reached(self, starts: dict[str, np.ndarray], ends: dict[str, np.ndarray], labels: np.ndarray, before: np.ndarray, limit: np.ndarray, goal: np.ndarray, bits: int, spelt: bool) -> tuple:
+        """The best way into each target, from the labels of the vertices that lead to it."""
+        size = len(self.vertices)
+        label = np.where(ends["vertex"] >= 0, labels[goal] if len(labels) else FAR, FAR)
+        whole = np.where(label < FAR, label + (np.minimum(ends["weight"], 1 << (61 - bits)) << bits) + ends["length"], FAR)
+        order = np.lexsort((self.vertices[ends["vertex"]] if size else ends["vertex"], whole, ends["target"], ends["source"]))
+        source, target = ends["source"][order], ends["target"][order]
+        first = np.flatnonzero(np.concatenate([[True], (source[1:] != source[:-1]) | (target[1:] != target[:-1])])[: len(order)])
+        best, until = order[first], limit[source[first]]
+        # A way is the best if it costs no more than the way out, or if all vertices into the target do.
+        last = np.maximum.reduceat(label[order], first) if len(first) else label[:0]
+        final = (whole[best] < FAR) & ((whole[best] <= until) | (last <= until))
+        is_open = ~final & (until < FAR)
+        for i in np.flatnonzero(is_open).tolist():
+            into = ends["vertex"][order[first[i] : first[i + 1] if i + 1 < len(first) else None]]
+            is_open[i] = not self._closed(into.tolist(), set(starts["vertex"][starts["source"] == source[first[i]]].tolist()))
+        kept = final | is_open
+        best, final = best[kept], final[kept]
+        vertex = np.where(final, ends["vertex"][best], -1)
+        ways = self._ways(goal[best], final, before) if spelt else None
+        return ends["source"][best], ends["target"][best], vertex, whole[best] >> bits, whole[best] & ((1 << bits) - 1), ways
+
+    def _ways(self, at: np.ndarray, final: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        size, row, steps = len(self.vertices), np.flatnonzero(final), []
+        at = at[row]
+        while len(row):
+            vertex = at % size
+            steps.append((row, np.full(len(row), len(steps)), vertex))
+            more = before[at] >= 0
+            at, row = (at - vertex + before[at])[more], row[more]
+        return tuple(np.concatenate(column) for column in zip(*steps)) if steps else (row, row, row)
 
     def _closed(self, ends: list, starts: set) -> bool:
         """Whether all vertices from which ``ends`` can be reached lie inside, and none of ``starts`` is among them."""
@@ -190,7 +257,7 @@ class Neighbourhood:
         seen, stack = set(ends), list(ends)
         while stack:
             vertex = stack.pop()
-            if vertex < 0 or vertex in starts or vertex in self.outside:
+            if vertex < 0 or vertex in starts or self.outside[vertex]:
                 return False
             fresh = set(sources[first[vertex] : first[vertex + 1]].tolist()) - seen
             seen |= fresh
@@ -243,12 +310,12 @@ def _block_of(tile: Column) -> Column:
     return _number(F.floor(_column(tile) / BLOCK), F.floor(_row(tile) / BLOCK))
 
 
-def _blocks_round(tile: Column) -> Column:
-    """The numbers of all blocks whose ring or inside holds a tile."""
-    def near(place: Column) -> Column:
-        return F.sequence(F.floor((place - 1) / BLOCK), F.floor((place + 1) / BLOCK))
+def _blocks_round(*tiles: Column) -> Column:
+    """The numbers of all blocks whose ring or inside holds one of the tiles."""
+    def near(place: Column) -> list[Column]:
+        return [F.floor((place + step) / BLOCK) for step in (-1, 1)]
 
-    return F.flatten(F.transform(near(_column(tile)), lambda x: F.transform(near(_row(tile)), lambda y: _number(x, y))))
+    return F.array_distinct(F.array(*(_number(x, y) for tile in tiles for x in near(_column(tile)) for y in near(_row(tile)))))
 
 
 def _search_block(key: tuple[pa.Scalar, ...], arcs: pa.Table, asked: pa.Table) -> pa.Table:
@@ -260,27 +327,29 @@ def _search_block(key: tuple[pa.Scalar, ...], arcs: pa.Table, asked: pa.Table) -
         return -1 <= x - left * BLOCK <= BLOCK and -1 <= y - low * BLOCK <= BLOCK
 
     streets = Neighbourhood({c: arcs[c].to_numpy() for c in ("src", "dst", "weight", "length", "tile", "dst_tile")}, inside)
-    starts, ends, spelt = defaultdict(list), defaultdict(list), set()
-    places = streets.places(asked["vertex"].to_numpy()).tolist()
-    columns = (asked[c].to_pylist() for c in ("source", "target", "weight", "length", "spelt"))
-    for vertex, source, target, weight, length, spell in zip(places, *columns):
-        if target is None:
-            starts[source].append((vertex, weight, length))
-            if spell:
-                spelt.add(source)
-        else:
-            ends[source].append((target, vertex, weight, length))
-    names, tiles = streets.vertices, streets.tile
-    rows = []
-    for source, labels in starts.items():
-        for target, vertex, weight, length, way in streets.search(labels, ends[source], source in spelt):
-            if vertex is None:
-                rows.append((source, target, None, None, None, None, None))
-                continue
-            entered = [v for i, v in enumerate(way) if not i or tiles[v] != tiles[way[i - 1]]] if way else None
-            via = entered and [{"vertex": int(names[v]), "tile": int(tiles[v])} for v in entered]
-            rows.append((source, target, int(names[vertex]), int(tiles[vertex]), weight, length, via))
-    return _table(rows)
+    asked = asked.set_column(asked.schema.get_field_index("vertex"), "vertex", pa.array(streets.places(asked["vertex"].to_numpy())))
+    is_end, columns = asked["target"].is_valid(), ["source", "vertex", "weight", "length"]
+    starts, ends = asked.filter(pc.invert(is_end)), asked.filter(is_end)
+    spelt = bool(pc.any(starts["spelt"]).as_py())
+    found = streets.search_all({c: starts[c].to_numpy() for c in columns}, {c: ends[c].to_numpy() for c in [*columns, "target"]}, spelt)
+    made = [_block_rows(streets, *rows) for rows in found]
+    return pa.concat_tables(made) if made else _table([])
+
+
+def _block_rows(streets: Neighbourhood, source: np.ndarray, target: np.ndarray, vertex: np.ndarray, weight: np.ndarray, length: np.ndarray, ways: tuple | None) -> pa.Table:
+    """What a search found, with the vertices at which each way enters a tile, from its start on."""
+    is_open = vertex < 0
+    names, tiles = (column[vertex] if len(column) else vertex for column in (streets.vertices, streets.tile))
+    columns = [pa.array(source), pa.array(target), *(pa.array(column, mask=is_open) for column in (names, tiles, weight, length))]
+    if ways is None:
+        return pa.table([*columns, pa.nulls(len(source), _VIA)], names=_FOUND_COLS)
+    order = np.lexsort((-ways[1], ways[0]))
+    row, passed = ways[0][order], ways[2][order]
+    entered = np.concatenate([[True], (row[1:] != row[:-1]) | (streets.tile[passed[1:]] != streets.tile[passed[:-1]])])[: len(row)]
+    row, passed = row[entered], passed[entered]
+    steps = pa.StructArray.from_arrays([streets.vertices[passed], streets.tile[passed]], fields=list(_VIA.value_type))
+    offsets = pa.array(np.searchsorted(row, np.arange(len(source) + 1)).astype(np.int32), mask=np.append(is_open, False))
+    return pa.table([*columns, pa.ListArray.from_arrays(offsets, steps).cast(_VIA)], names=_FOUND_COLS)
 
 
 def _search(arcs: dict[int, list], starts: list, ends: list, bound: float) -> tuple[list, list]:
@@ -398,7 +467,7 @@ def _nearby(arcs: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     asked = cut_lineage(asked.join(home, "source"))
     shares = F.broadcast(cut_lineage(asked.groupBy("block").agg(F.ceil(F.count("*") / ASKED_PER_TASK).cast("int").alias("shares"))))
     asked = asked.join(shares, "block").withColumn("share", F.pmod(F.xxhash64("source"), "shares").cast("int")).drop("shares")
-    around = F.array_union(_blocks_round(F.col("tile")), _blocks_round(F.col("dst_tile")))
+    around = _blocks_round(F.col("tile"), F.col("dst_tile"))
     streets = arcs.select("src", "dst", "weight", "length", "tile", "dst_tile", F.explode(around).alias("block")).join(shares, "block")
     streets = streets.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
     return cut_lineage(streets.groupBy("block", "share").cogroup(asked.groupBy("block", "share")).applyInArrow(_search_block, _FOUND))

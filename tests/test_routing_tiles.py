@@ -167,3 +167,34 @@ def test_waits_at_crossings_need_no_search_over_turns(spark, monkeypatch):
         on_streets = routes()
     monkeypatch.setattr(routing, "crossing_waits", lambda net, profile: None)
     assert on_streets == routes() and any(seconds and seconds > 300 for seconds, _ in on_streets)
+
+
+def test_stops_searched_side_by_side_match_searches_one_by_one(monkeypatch):
+    """Costs, lengths and ways of many stops at once are those of a plain search for each, also in several groups."""
+    rng = np.random.default_rng(5)
+    size = 300
+    src, dst = (np.concatenate(ends) for ends in zip((np.arange(size - 1), np.arange(1, size)), rng.integers(0, size, (2, 500))))
+    arcs = {"src": src, "dst": dst, "weight": rng.integers(0, 90_000, len(src)), "length": rng.integers(1, 900, len(src)), "tile": src // 100, "dst_tile": dst // 100}
+    leading = {}
+    for a, b, weight, length in zip(*(arcs[c].tolist() for c in ("src", "dst", "weight", "length"))):
+        leading.setdefault(a, []).append((b, weight, length, None))
+    starts = {"source": np.arange(40), "vertex": rng.integers(0, size, 40), "weight": rng.integers(-5, 50, 40), "length": np.arange(40)}
+    ends = {"source": np.repeat(np.arange(40), 6), "target": np.tile(np.arange(3), 80), "vertex": rng.integers(0, size, 240), "weight": np.arange(240), "length": np.arange(240)}
+    best = {}
+    for source, vertex, weight, length in zip(*(column.tolist() for column in starts.values())):
+        asked = [row[1:] for row in zip(*(column.tolist() for column in ends.values())) if row[0] == source]
+        for target, _, weight, length, _ in routing._search(leading, [(vertex, weight, length, None)], asked, float("inf"))[0]:
+            best[source, target] = min(best.get((source, target), (weight, length)), (weight, length))
+
+    def found(inside) -> dict:
+        made = {}
+        for *columns, _ in routing.Neighbourhood(arcs, inside).search_all(starts, ends):
+            made |= {(source, target): (weight, length) if vertex >= 0 else None for source, target, vertex, weight, length in zip(*(c.tolist() for c in columns))}
+        return made
+
+    assert found(lambda tile: True) == best
+    monkeypatch.setattr(routing, "LABELS_AT_ONCE", 7 * size)
+    assert found(lambda tile: True) == best
+    near = found(lambda tile: tile < 2)
+    assert all(way is None or way == best[pair] for pair, way in near.items()) and {None} < set(near.values())
+    assert all(pair in near for pair in best)
