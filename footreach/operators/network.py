@@ -51,18 +51,11 @@ def build_network(ex: Extract, profile: FootProfile = DEFAULT_PROFILE, albers: A
     """Profile the extract and build its segments and edges."""
     carry = ["fwd", "bwd", "weight_per_m", "mode", "duration_s", "snappable", "highway"]
     ways = walkable_ways(ex.ways, profile).where(F.col("fwd") | F.col("bwd")).select("way_id", "node_ids", *carry)
-    segs = way_segments(ways, ex.nodes, carry)
     flags = profile_nodes(ex.nodes, profile).where(F.col("is_barrier") | F.col("has_signal"))
-    for end in ("a", "b"):
-        segs = segs.join(
-            flags.select(
-                F.col("node_id").alias(end),
-                F.col("is_barrier").alias(f"{end}_barrier"),
-                F.col("has_signal").alias(f"{end}_signal"),
-            ),
-            end,
-            "left",
-        )
+    flags = flags.select("node_id", F.col("is_barrier").alias("barrier"), F.col("has_signal").alias("signal"))
+    # Nodes get their flags first: there are fewer of them than ends of segments, and they lie by id already.
+    nodes = ex.nodes.select("node_id", "lon", "lat").join(flags, "node_id", "left")
+    segs = way_segments(ways, nodes, carry, ("barrier", "signal"))
     # A ferry with a stated duration spends it in proportion to each segment's share of the way.
     # Ferry lengths come from a separate plan over the (few) ferry ways only.
     ferries = ways.where(F.col("duration_s").isNotNull()).select("way_id", "node_ids")

@@ -104,3 +104,13 @@ def test_only_edges_between_regions_are_joined_in_rounds(spark, monkeypatch):
     nodes, low = components.local_components(*np.array(edges).T)
     assert found == dict(zip(nodes.tolist(), low.tolist()))
     assert 0 < joined[0] < len(edges) / 10
+
+
+def test_segments_bring_columns_of_their_nodes_along(spark):
+    """What is known of the nodes comes with the segments' positions, without another join for each end."""
+    from footreach.operators.osm import way_segments
+
+    nodes = spark.createDataFrame([(1, 8.0, 50.0, True), (2, 8.1, 50.0, None)], "node_id long, lon double, lat double, signal boolean")
+    ways = spark.createDataFrame([(7, [1, 2, 1])], "way_id long, node_ids array<long>")
+    made = way_segments(ways, nodes, of_nodes=("signal",)).orderBy("pos").select("a", "b", "a_signal", "b_signal").collect()
+    assert [tuple(row) for row in made] == [(1, 2, True, None), (2, 1, None, True)]
