@@ -8,7 +8,8 @@ target model less that under the background model; lower is closer to the target
 Counts cover every document and every word and bigram, and no task or driver holds them all. The corpus is
 cut into blocks of documents. Each block counts its own distinct entries and sends them, in order, to shards
 of the hash range; a shard adds up what all blocks sent and answers each with the sums in the same order. So
-entries travel once, as sorted numbers that pack well, and answers need no keys.
+entries travel once, as sorted numbers that pack well, and answers need no keys. Texts travel compressed, a
+block at a time; which of them are target documents is found from their ids alone.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ BLOCK_BYTES = 8 << 20
 #: Bytes of text for each shard, whose distinct entries one task adds up.
 SHARD_BYTES = 4 << 20
 
+TEXTS = "block bigint, data binary"
 MESSAGES = "shard bigint, block bigint, keys binary, target binary, every binary"
 ANSWERS = "shard bigint, block bigint, target binary, every binary, totals array<bigint>"
 
@@ -102,13 +104,39 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _count(blocks: DataFrame, shard_bits: int) -> DataFrame:
-    """Messages with the counts of each block's distinct entries, one for each shard that has some of them."""
+def _travelling(blocks: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the documents, compressed: a row holds documents of one block that lie side by side."""
 
-    def message(number: int, parts: list[tuple[pa.Array, pa.Array]]) -> pa.RecordBatch:
-        block = Block(run for texts, _ in parts for run in slices(texts))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+        for batch in batches:
+            ids, documents = batch.column(0).to_numpy(), batch.select(list(columns))
+            edges = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]])) if len(ids) else []
+            for start, stop in zip(edges[:-1], edges[1:]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, documents.schema, options=options) as stream:
+                    stream.write_batch(documents.slice(start, stop - start))
+                yield pa.RecordBatch.from_arrays([pa.array([ids[start]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "data"])
+
+    return blocks.select("block", *columns).mapInArrow(pack, TEXTS)
+
+
+def _arrived(texts: pa.Table) -> pa.Table:
+    """The documents of a block, from what ``_travelling`` made of them."""
+    return pa.concat_tables(pa.ipc.open_stream(data.as_buffer()).read_all() for data in texts["data"])
+
+
+def _count(blocks: DataFrame, targets: DataFrame, shard_bits: int) -> DataFrame:
+    """Messages with the counts of each block's distinct entries, one for each shard that has some of them.
+
+    ``targets`` has the ``block`` and ``place`` of every target document.
+    """
+
+    def count(key: tuple[pa.Scalar, ...], texts: pa.Table, targets: pa.Table) -> pa.Table:
+        documents = _arrived(texts)
+        block = Block(run for chunk in documents["text"].chunks for run in slices(chunk))
         order, first = _grouped(block.keys)
-        wanted = np.concatenate([w.to_numpy(zero_copy_only=False) for _, w in parts])
+        wanted = np.isin(documents["place"].to_numpy(), targets["place"].to_numpy())
         target, every = (np.add.reduceat(block.counts(w)[order], first) for w in (wanted, np.ones_like(wanted)))
         keys = block.keys[order[first]]
         shard = (keys >> np.uint64(64 - shard_bits)).astype(np.int64)
@@ -116,27 +144,13 @@ def _count(blocks: DataFrame, shard_bits: int) -> DataFrame:
         runs = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
         columns = [
             pa.array(shard[edges[:-1]]),
-            pa.array(np.full(len(runs), number)),
+            pa.array([key[0].as_py()] * len(runs), pa.int64()),
             pa.array([_packed(np.diff(keys[r], prepend=np.uint64(0))) for r in runs], pa.binary()),
             *(pa.array([_packed(c[r]) for r in runs], pa.binary()) for c in (target, every)),
         ]
-        return pa.RecordBatch.from_arrays(columns, names=["shard", "block", "keys", "target", "every"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, current = [], None
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            edges = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]])) if len(ids) else []
-            for start, stop in zip(edges[:-1], edges[1:]):
-                if parts and ids[start] != current:
-                    yield message(current, parts)
-                    parts = []
-                current = ids[start]
-                parts.append(tuple(batch.column(c).slice(start, stop - start) for c in (1, 2)))
-        if parts:
-            yield message(current, parts)
+        return pa.table(columns, names=["shard", "block", "keys", "target", "every"])
 
-    return blocks.select("block", "text", "is_target").mapInArrow(count, MESSAGES)
+    return _travelling(blocks, "place", "text").groupBy("block").cogroup(targets.groupBy("block")).applyInArrow(count, MESSAGES)
 
 
 def _add_up(messages: pa.Table) -> pa.Table:
@@ -146,7 +160,7 @@ def _add_up(messages: pa.Table) -> pa.Table:
     all documents, and the number of distinct words.
     """
     keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in messages["keys"].to_pylist()]
-    block, sizes = messages["block"].to_numpy(), [len(k) for k in keys]
+    sizes = [len(k) for k in keys]
     keys = np.concatenate(keys)
     order, first = _grouped(keys)
     sums = [np.add.reduceat(np.concatenate([_unpacked(v) for v in messages[c].to_pylist()])[order], first) for c in ("target", "every")]
@@ -154,53 +168,52 @@ def _add_up(messages: pa.Table) -> pa.Table:
     distinct = keys[order[first]]
     words = distinct & np.uint64(3) == WORD
     totals = [int(s[which].sum()) for which in (distinct == START, words) for s in sums] + [int(words.sum())]
-    rows: dict[int, list[np.ndarray]] = {}
-    for b, n in zip(block.tolist(), numbers):
-        rows.setdefault(b, []).append(n)
-    # A block that was read by several tasks sent several messages; it gets one answer.
-    asked = [n[0] if len(n) == 1 else np.unique(np.concatenate(n)) for n in rows.values()]
     columns = [
-        pa.array([messages["shard"][0].as_py()] * len(rows), pa.int64()),
-        pa.array(list(rows), pa.int64()),
-        *(pa.array([_packed(s[n]) for n in asked], pa.binary()) for s in sums),
-        pa.array([totals] + [None] * (len(rows) - 1), pa.list_(pa.int64())),
+        messages["shard"],
+        messages["block"],
+        *(pa.array([_packed(s[n]) for n in numbers], pa.binary()) for s in sums),
+        pa.array([totals] + [None] * (len(numbers) - 1), pa.list_(pa.int64())),
     ]
     return pa.table(columns, names=["shard", "block", "target", "every", "totals"])
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """The documents in a table, with the ``block`` of each and its ``size`` in bytes."""
+    """The documents in a table, with the ``block`` of each, its ``place`` there and its ``size`` in bytes."""
 
     @F.arrow_udf("bigint")
-    def part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def end(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         before = 0
         for sizes in batches:
             ends = before + np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
             before = ends[-1] if len(ends) else before
-            yield pa.array(ends // block_bytes, pa.int64())
+            yield pa.array(ends, pa.int64())
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16
-    block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + part(size)
-    target = F.coalesce("is_target", F.lit(False)).alias("is_target")
-    return cut_lineage(docs.select(block.alias("block"), "doc_id", "text", target, size.alias("size")))
+    placed = docs.withColumn("size", size).withColumn("place", end("size"))
+    block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.floor(F.col("place") / block_bytes)
+    return cut_lineage(placed.withColumn("block", block))
 
 
-def score_documents(docs: DataFrame, pull: float = 50.0, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, targets: DataFrame | None = None, pull: float = 50.0, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and their difference ``score``, per word.
 
-    ``docs`` has ``doc_id``, ``text`` and a boolean ``is_target``, where null counts as false. Bigrams are
-    smoothed towards word frequencies with the weight of ``pull`` words. A text without words, or null, has
-    null losses and a null score. Repeated rows count and score alike. The sizes of blocks and shards change
-    no score.
+    ``docs`` has ``doc_id`` and ``text``. Target documents are those whose ``doc_id`` is in ``targets`` or, without
+    it, those with a true ``is_target``. Bigrams are smoothed towards word frequencies with the weight of ``pull``
+    words. A text without words, or null, has null losses and a null score. Repeated rows count and score alike.
+    The sizes of blocks and shards change no score.
     """
-    blocks = _blocks(docs, block_bytes)
+    blocks = _blocks(docs.select("doc_id", "text", *(["is_target"] if targets is None else [])), block_bytes)
+    wanted = blocks.where("is_target") if targets is None else blocks.join(targets.select("doc_id"), "doc_id", "left_semi")
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    answers = cut_lineage(_count(blocks, max(1, (size // shard_bytes).bit_length())).groupBy("shard").applyInArrow(_add_up, ANSWERS))
+    answers = cut_lineage(_count(blocks, wanted.select("block", "place"), max(1, (size // shard_bytes).bit_length())).groupBy("shard").applyInArrow(_add_up, ANSWERS))
     sums = answers.where("totals is not null").agg(*(F.sum(F.col("totals")[i]) for i in range(5))).first()
     n_texts, n_words, vocabulary = np.array([sums[0] or 0, sums[1] or 0]), np.array([sums[2] or 0, sums[3] or 0]), sums[4] or 0
 
     def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(run for chunk in texts["text"].chunks for run in slices(chunk))
+        documents = _arrived(texts)
+        block = Block(run for chunk in documents["text"].chunks for run in slices(chunk))
         numbers = _group_numbers(*_grouped(block.keys))
         answers = answers.sort_by("shard")
         counts = np.stack([np.concatenate([_unpacked(v) for v in answers[c].to_pylist()]) for c in ("target", "every")], axis=1).astype(np.float64)
@@ -215,9 +228,9 @@ def score_documents(docs: DataFrame, pull: float = 50.0, block_bytes: int = BLOC
         sums = np.concatenate([np.zeros((1, 2)), np.cumsum(each, axis=0)])
         means = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(n, 1)[:, None]
         losses = [pa.array(means[:, j], mask=n == 0) for j in (0, 1)]
-        return pa.table([texts["doc_id"], pa.array(n), *losses], names=["doc_id", "n_words", "target_loss", "background_loss"])
+        return pa.table([documents["doc_id"], pa.array(n), *losses], names=["doc_id", "n_words", "target_loss", "background_loss"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, target_loss double, background_loss double"
-    texts = blocks.select("block", "doc_id", "text").groupBy("block")
+    texts = _travelling(blocks, "doc_id", "text").groupBy("block")
     made = texts.cogroup(answers.select("block", "shard", "target", "every").groupBy("block")).applyInArrow(scored, schema)
     return made.withColumn("score", F.col("target_loss") - F.col("background_loss"))

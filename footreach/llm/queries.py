@@ -44,10 +44,8 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def domain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much closer each document is to the documents labelled good than to the corpus as a whole."""
-    docs = read(spark, base_dir, "documents")
-    good = read(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    marked = docs.select("doc_id", "text").join(good.withColumn("is_target", F.lit(True)), "doc_id", "left")
-    return domain_score.score_documents(marked)
+    good = read(spark, base_dir, "labels").where("quality = 1")
+    return domain_score.score_documents(read(spark, base_dir, "documents"), good)
 
 
 def generated_hosts(pages: DataFrame, share: float = 0.5) -> DataFrame:
