@@ -32,19 +32,20 @@ from footreach.session import cut_lineage, fresh_output_path, run_concurrently
 
 
 def materialise(net: Network) -> Network:
-    """Write the segments once and derive the edges from the written table, so later rounds read both."""
+    """Write the segments once and derive the edges from the written table whenever they are read."""
     segments = cut_lineage(net.segments)
-    return Network(segments, cut_lineage(edges_of(segments)))
+    return Network(segments, edges_of(segments))
 
 
 def walking_network(ex: osm.Extract, profile: FootProfile = DEFAULT_PROFILE, key: str = "highway") -> Network:
     """The walking network of the objects that carry ``key`` (and what they refer to)."""
-    return materialise(build_network(osm.filter_extract_by_tag(ex, key), profile))
+    # Only nodes that these ways list get into the network, so the nodes aren't reduced first.
+    return materialise(build_network(ex._replace(ways=osm.ways_by_tag(ex, key)), profile))
 
 
 def line_network(ex: osm.Extract, profile: FootProfile = DEFAULT_PROFILE) -> Network:
     """The walking network of highway objects without segments of no length."""
-    segments = build_network(osm.filter_extract_by_tag(ex), profile).segments.where("length_m > 0")
+    segments = build_network(ex._replace(ways=osm.ways_by_tag(ex)), profile).segments.where("length_m > 0")
     return materialise(Network(segments, edges_of(segments)))
 
 

@@ -6,8 +6,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from footreach.operators import osm
+from footreach.operators.network import build_network
 from footreach.operators.profile import FootProfile
 from footreach.plans import common, extract, profile, walking
+from tests.test_routing_cases import Map, line_way
 
 
 def test_networks_are_stored_once(spark, data_dir, monkeypatch):
@@ -56,3 +59,19 @@ def test_rerun_replaces_an_areas_extract(spark, data_dir):
     newest = common.published(spark, f"street_objects_{extract.DEFAULT_AREA}", made.schema)
     assert newest.count() == again.count() == made.count() > 0
     assert newest.inputFiles() == again.inputFiles() != made.inputFiles()
+
+
+def test_network_needs_no_reduced_nodes_and_one_table(spark):
+    """A ferry without the key belongs to the network through its relation; edges are read from the segments' files."""
+    m = Map()
+    line_way(m, 0, 300, 50)
+    m.way([(300, 0), (900, 0)], {"route": "ferry"})
+    m.way([(300, 0), (300, 900)], {"route": "ferry"})
+    ex = m.extract(spark)
+    members = [{"type": "way", "ref": m.ways[-1][0], "role": ""}]
+    relation = (7, members, {"highway": "footway"}, *ex.ways.drop("way_id", "node_ids", "tags").first())
+    ex = ex._replace(relations=spark.createDataFrame([relation], ex.relations.schema))
+    net, reduced = walking.walking_network(ex), osm.filter_extract_by_tag(ex)
+    assert sorted(net.segments.collect()) == sorted(build_network(reduced).segments.collect())
+    assert {r.way_id for r in osm.ways_by_tag(ex).collect()} == {r.way_id for r in reduced.ways.collect()} == {m.ways[0][0], m.ways[2][0]}
+    assert net.edges.inputFiles() == net.segments.inputFiles()
